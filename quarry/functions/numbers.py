@@ -39,7 +39,7 @@ def strict_long(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     src, dst = _decimal_digit_map()
     ascii_digits = F.translate(c, src, dst)
-    return F.when(c.rlike(r"^[+-]?\p{Nd}+$"), ascii_digits.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?\p{Nd}+\z"), ascii_digits.try_cast("bigint"))
 
 
 _RANGES = {"tinyint", "smallint", "int", "bigint"}
@@ -50,4 +50,4 @@ def lenient_int(c: Column | str, sql_type: str) -> Column:
     if sql_type not in _RANGES:
         raise ValueError(f"not an integer type: {sql_type}")
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast(sql_type))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast(sql_type))

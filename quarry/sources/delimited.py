@@ -115,7 +115,7 @@ def register_text_tables(spark: SparkSession, database: str, locations: dict[str
                     text = raw if f.max_chars is None else f"substring({raw}, 1, {f.max_chars})"
                     expr = f"CASE WHEN {raw} != '\\\\N' THEN {text} END"
                 else:
-                    expr = f"CASE WHEN {raw} RLIKE '^[+-]?[0-9]+$' THEN try_cast({raw} AS {f.sql_type.upper()}) END"
+                    expr = f"CASE WHEN {raw} RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast({raw} AS {f.sql_type.upper()}) END"
                 exprs.append(f"{expr} AS `{f.name}` ")
             col_comments = ", ".join(f"`{f.name}` COMMENT '{f.comment}'" for f in fields)
             spark.sql(
