@@ -131,6 +131,10 @@ def write_version(spark: SparkSession, name: str, n: int, new_cells: DataFrame,
             marks.select("row_key", "deleted_upto").write.mode("overwrite").parquet(f"{path}/_tombstones")
     finally:
         data.unpersist()
+    # Partitions of the previous version keep their own locations; forget them before moving.
+    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        value = row[0].split("=", 1)[1].replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (family = '{value}')")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{PROP_VERSION}' = '{n}')")
