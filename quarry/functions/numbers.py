@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 
 @lru_cache(maxsize=1)
-def _decimal_digit_map() -> tuple[str, str]:
+def decimal_digit_map() -> tuple[str, str]:
     """Every Unicode decimal digit (category Nd) and its ASCII value, as translate() arguments."""
     src, dst = [], []
     for code in range(sys.maxunicode + 1):
@@ -37,7 +37,7 @@ def _decimal_digit_map() -> tuple[str, str]:
 def strict_long(c: Column | str) -> Column:
     """BIGINT of an optionally signed run of decimal digits (any script); NULL otherwise or on overflow."""
     c = F.col(c) if isinstance(c, str) else c
-    src, dst = _decimal_digit_map()
+    src, dst = decimal_digit_map()
     ascii_digits = F.translate(c, src, dst)
     return F.when(c.rlike(r"^[+-]?\p{Nd}+\z"), ascii_digits.try_cast("bigint"))
 
