@@ -16,6 +16,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 # A side is broadcast only when its row count is known to be at most this.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -37,17 +39,23 @@ def fit_baselines(ratings: DataFrame, passes: int = 10, movie_reg: float = 25.0,
 
     Each pass sets b_i = sum(rate - mu - b_u) / (movie_reg + n_i) over a
     movie's rows, then b_u = sum(rate - mu - b_i) / (user_reg + n_u) over a
-    user's rows. Every pass is checkpointed, so the lineage stays one pass
-    deep however many passes run. Returns (mu, rows, movie biases, user biases).
+    user's rows; the movie biases of a pass are broadcast to the user step
+    when their count (distinct movies, known up front) is small. Returns
+    (mu, rows, movie biases, user biases).
     """
-    r = complete_ratings(ratings).persist()
-    stats = r.agg(F.avg("rate").alias("mu"), F.count(F.lit(1)).alias("n")).first()
+    # Partitioned by user once, so the per-pass join with the user biases
+    # (grouped by user) and the user aggregation need not shuffle the ratings.
+    r = complete_ratings(ratings).repartition("user_id").persist()
+    stats = r.agg(F.avg("rate").alias("mu"), F.count(F.lit(1)).alias("n"),
+                  F.count_distinct("movie_id").alias("movies")).first()
     if stats["n"] == 0:
         r.unpersist()
         empty_m = r.sparkSession.createDataFrame([], "movie_id int, b_i double, n_i bigint")
         empty_u = r.sparkSession.createDataFrame([], "user_id bigint, b_u double, n_u bigint")
         return float("nan"), 0, empty_m, empty_u
     mu, n = float(stats["mu"]), int(stats["n"])
+    # Movie biases have one row per distinct movie, a count known before the first pass.
+    small_movies = stats["movies"] <= BROADCAST_MAX_ROWS
     user_bias = None
     movie_bias = None
     for _ in range(passes):
@@ -56,12 +64,16 @@ def fit_baselines(ratings: DataFrame, passes: int = 10, movie_reg: float = 25.0,
         movie_bias = with_bu.groupBy("movie_id").agg(
             (F.sum(F.col("rate") - mu - F.col("b_u")) / (movie_reg + F.count(F.lit(1)))).alias("b_i"),
             F.count(F.lit(1)).alias("n_i"),
-        ).checkpoint()
-        with_bi = r.join(broadcast_if_small(movie_bias.select("movie_id", "b_i")), "movie_id")
-        user_bias = with_bi.groupBy("user_id").agg(
+        )
+        bi = movie_bias.select("movie_id", "b_i")
+        with_bi = r.join(F.broadcast(bi) if small_movies else bi, "movie_id")
+        # Only the user biases are materialized: each pass reads the previous
+        # checkpoint, so lineage stays one pass deep.
+        user_bias = materialize(with_bi.groupBy("user_id").agg(
             (F.sum(F.col("rate") - mu - F.col("b_i")) / (user_reg + F.count(F.lit(1)))).alias("b_u"),
             F.count(F.lit(1)).alias("n_u"),
-        ).checkpoint()
+        ), "user_bias")
+    movie_bias = materialize(movie_bias, "movie_bias")
     r.unpersist()
     return mu, n, movie_bias, user_bias
 
@@ -118,13 +130,13 @@ class FactorModel:
         return p.withColumn("prediction", pred).drop("b_u", "b_i", "uf", "mf")
 
 
-def fit_factor_model(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg: float = 0.5,
+def fit_factor_model(ratings: DataFrame, rank: int = 8, max_iter: int = 5, reg: float = 0.5,
                      baseline_passes: int = 10, seed: int = 7) -> FactorModel:
     """Baselines, then ALS on the residuals (ids re-indexed to ints for ALS)."""
     r = complete_ratings(ratings)
     mu, _, movie_bias, user_bias = fit_baselines(r, baseline_passes)
-    users = dense_index(r, "user_id", "u").checkpoint()
-    movies = dense_index(r, "movie_id", "m").checkpoint()
+    users = materialize(dense_index(r, "user_id", "u"), "user_index")
+    movies = materialize(dense_index(r, "movie_id", "m"), "movie_index")
     resid = (r.join(user_bias.select("user_id", "b_u"), "user_id")
              .join(broadcast_if_small(movie_bias.select("movie_id", "b_i")), "movie_id")
              .join(users, "user_id").join(broadcast_if_small(movies), "movie_id")
@@ -134,7 +146,8 @@ def fit_factor_model(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg:
     model = als.fit(resid)
     uf = model.userFactors.join(users, F.col("id") == F.col("u")).select("user_id", F.col("features").alias("uf"))
     mf = model.itemFactors.join(movies, F.col("id") == F.col("m")).select("movie_id", F.col("features").alias("mf"))
-    return FactorModel(mu, movie_bias, user_bias, uf.checkpoint(), mf.checkpoint(), rank)
+    return FactorModel(mu, movie_bias, user_bias, materialize(uf, "user_factors"), materialize(mf, "movie_factors"),
+                       rank)
 
 
 # The candidate catalogue is broadcast to every scoring task; this bounds it.

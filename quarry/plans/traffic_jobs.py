@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import traffic as T
-from quarry.session import read_table, work_dir
+from quarry.session import materialize, read_table, work_dir
 from quarry.sources import sinks
 from quarry.sources.traffic_log import parse_lines, with_event_reason
 
@@ -26,12 +26,11 @@ def flow_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 def write_totals_text(lines: DataFrame, out_dir: str) -> DataFrame:
     """Strict totals job: any invalid line or overflow fails it before anything is written.
 
-    The totals (one row per phone) are checkpointed first, so every check runs
+    The totals (one row per phone) are materialized first, so every check runs
     before the output folder is touched; the sorted text is then written from
-    the checkpoint.
+    them.
     """
-    totals = T.phone_totals(T.require_valid(parse_lines(lines)))
-    totals = totals.checkpoint(eager=True)
+    totals = materialize(T.phone_totals(T.require_valid(parse_lines(lines))), "traffic_totals")
     ordered = totals.orderBy("phone")
     sinks.write_tsv(ordered, out_dir, TOTAL_COLUMNS)
     return ordered

@@ -73,3 +73,16 @@ def table_path(sf_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, sf_dir: str, name: str):
     """Read one Parquet table of an input folder."""
     return spark.read.parquet(table_path(sf_dir, name))
+
+
+def materialize(df, job: str):
+    """Cut the lineage of ``df`` by writing it once as Parquet under the shared checkpoint folder.
+
+    Unlike ``DataFrame.checkpoint`` (which computes its input once for the
+    action and again for the checkpoint files unless it is cached) this runs
+    one job, and the read-back carries file statistics for adaptive planning.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, f"stage/{job}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

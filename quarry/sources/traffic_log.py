@@ -64,3 +64,17 @@ def with_event_reason(parsed: DataFrame) -> DataFrame:
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("event_ms").isNull(), F.lit(BAD_EVENT_TIME)),
     )
+
+
+def read_log_files(spark, root: str):
+    """Raw log files under ``root`` (subfolders included) as ``(file_name, arrived_at, line)`` rows.
+
+    Each file's name and modification time stand for the log file and its
+    arrival; lines keep their bytes (only the line break is removed).
+    """
+    df = spark.read.text(root, recursiveFileLookup=True, lineSep="\n")
+    return df.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
