@@ -45,3 +45,21 @@ LIST_CORPUS_FILES_SQL = """
 SELECT path, regexp_extract(path, '[^/]*$') AS file_name,
        regexp_extract(regexp_extract(path, '[^/]*$'), '^[^.]*') AS doc_id, CAST(octet_length(encode(content)) AS BIGINT) AS bytes
 FROM corpus_files"""
+
+INVERTED_INDEX_INCREMENTAL_SQL = TERM_FREQUENCY_SQL
+
+# Whole-file mode: every LF becomes a space, CR stays, then one split at single spaces.
+WHOLE_FILE_TERM_FREQUENCY_SQL = f"""
+WITH docs AS ({DOCS_SQL}),
+flat AS (SELECT doc_id, replace(content, chr(10), ' ') AS body FROM docs),
+toks AS (SELECT doc_id, unnest(CASE WHEN body = '' THEN [''] WHEN rtrim(body, ' ') = '' THEN []::VARCHAR[]
+                                    ELSE string_split(rtrim(body, ' '), ' ') END) AS term FROM flat)
+SELECT term, doc_id, count(*) AS tf FROM toks GROUP BY term, doc_id"""
+
+INVERTED_INDEX_WHOLE_FILES_SQL = f"""
+SELECT term, '"' || term || '":{{' || string_agg('(' || doc_id || ',' || tf || ')', ', ' ORDER BY doc_id) || '}}' AS line
+FROM ({WHOLE_FILE_TERM_FREQUENCY_SQL}) GROUP BY term"""
+
+INDEX_LOOKUP_ALL_TERMS_SQL = f"""
+SELECT doc_id, CAST(sum(tf) AS BIGINT) AS hits FROM ({TERM_FREQUENCY_SQL})
+WHERE term IN ('xi', 'so', 'velvel') GROUP BY doc_id HAVING count(*) = 3"""

@@ -113,3 +113,11 @@ SELECT user_id, movie_id, rate, times FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY times DESC, rate DESC NULLS LAST) AS rn
   FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND times IS NOT NULL)
 WHERE rn = 1"""
+
+RATINGS_RUNNING_AVG_STREAM_SQL = _WITH + """
+SELECT movie_id, count(*) AS rate_cnt, avg(rate) AS avg_rate FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id"""
+
+RATINGS_DAILY_STREAM_SQL = _WITH + """
+SELECT movie_id, CAST(DATE '1970-01-01' + CAST(floor(times / 86400) AS INTEGER) AS DATE) AS day,
+       count(*) AS rate_cnt, avg(rate) AS avg_rate
+FROM ratings WHERE movie_id IS NOT NULL AND times IS NOT NULL GROUP BY 1, 2"""

@@ -2,13 +2,15 @@
 
 import pytest
 
+from quarry.plans import cells_jobs as K
+from quarry.plans import cells_sql as KS
 from quarry.plans import index_jobs as X
 from quarry.plans import index_sql as XS
 from quarry.plans import ratings_jobs as J
 from quarry.plans import ratings_sql as S
 from quarry.plans import traffic_jobs as T
 from quarry.plans import traffic_sql as TS
-from quarry.streaming import traffic_stream
+from quarry.streaming import cells_stream, index_stream, ratings_stream, traffic_stream
 from tests.oracle import duck_rows, same_bag
 
 CASES = [
@@ -40,6 +42,25 @@ CASES = [
     ("tfidf_weights", X.tfidf_weights, XS.TFIDF_WEIGHTS_SQL),
     ("corpus_stats", X.corpus_stats, XS.CORPUS_STATS_SQL),
     ("list_corpus_files", X.list_corpus_files, XS.LIST_CORPUS_FILES_SQL),
+    ("cells_apply_mutations", K.cells_apply_mutations, KS.CELLS_APPLY_MUTATIONS_SQL),
+    ("cells_upsert_stream", cells_stream.cells_upsert_stream, KS.CELLS_UPSERT_STREAM_SQL),
+    ("cells_put", K.cells_put, KS.CELLS_PUT_SQL),
+    ("cells_set_max_versions", K.cells_set_max_versions, KS.CELLS_SET_MAX_VERSIONS_SQL),
+    ("cells_scan", K.cells_scan, KS.CELLS_SCAN_SQL),
+    ("cells_get", K.cells_get, KS.CELLS_GET_SQL),
+    ("cells_delete_rows", K.cells_delete_rows, KS.CELLS_DELETE_ROWS_SQL),
+    ("cells_drop_family", K.cells_drop_family, KS.CELLS_DROP_FAMILY_SQL),
+    ("cells_format", K.cells_format, KS.CELLS_FORMAT_SQL),
+    ("cells_invalid_mutations", K.cells_invalid_mutations, KS.CELLS_INVALID_MUTATIONS_SQL),
+    ("cells_create_table", K.cells_create_table, KS.CELLS_CREATE_TABLE_SQL),
+    ("cells_add_family", K.cells_add_family, KS.CELLS_ADD_FAMILY_SQL),
+    ("cells_lifecycle", K.cells_lifecycle, KS.CELLS_LIFECYCLE_SQL),
+    ("cells_put_rows", K.cells_put_rows, KS.CELLS_PUT_ROWS_SQL),
+    ("ratings_running_avg_stream", ratings_stream.ratings_running_avg_stream, S.RATINGS_RUNNING_AVG_STREAM_SQL),
+    ("ratings_daily_stream", ratings_stream.ratings_daily_stream, S.RATINGS_DAILY_STREAM_SQL),
+    ("inverted_index_incremental", index_stream.inverted_index_incremental, XS.INVERTED_INDEX_INCREMENTAL_SQL),
+    ("inverted_index_whole_files", X.inverted_index_whole_files, XS.INVERTED_INDEX_WHOLE_FILES_SQL),
+    ("index_lookup_all_terms", X.index_lookup_all_terms, XS.INDEX_LOOKUP_ALL_TERMS_SQL),
 ]
 
 
