@@ -42,11 +42,24 @@ def term_frequency_from_lines(lines: DataFrame) -> DataFrame:
     return toks.groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def nested_postings(tf: DataFrame) -> DataFrame:
+# Postings of one term are gathered in chunks keyed by the first characters of
+# the doc_id. Chunk keys sort like the doc_ids they hold (a prefix order is
+# consistent with the full byte order), so chunks are sorted in parallel and
+# then concatenated in key order; a term found in most documents is not sorted
+# in one task.
+CHUNK_PREFIX = 2
+
+
+def _chunked(tf: DataFrame, element, prefix: int) -> DataFrame:
+    chunk = F.substring("doc_id", 1, prefix)
+    parts = tf.groupBy("term", chunk.alias("_chunk")).agg(F.array_sort(F.collect_list(element)).alias("_part"))
+    whole = parts.groupBy("term").agg(F.array_sort(F.collect_list(F.struct("_chunk", "_part"))).alias("_parts"))
+    return whole.select("term", F.flatten(F.transform("_parts", lambda x: x["_part"])).alias("_all"))
+
+
+def nested_postings(tf: DataFrame, prefix: int = CHUNK_PREFIX) -> DataFrame:
     """One row per term with its ``(doc_id, tf)`` postings ordered by doc_id in byte order."""
-    return tf.groupBy("term").agg(
-        F.array_sort(F.collect_list(F.struct("doc_id", "tf"))).alias("postings")
-    )
+    return _chunked(tf, F.struct("doc_id", "tf"), prefix).withColumnRenamed("_all", "postings")
 
 
 def format_postings(nested: DataFrame) -> DataFrame:
@@ -57,9 +70,9 @@ def format_postings(nested: DataFrame) -> DataFrame:
     return nested.select("term", line.alias("line"))
 
 
-def doc_sets(tf: DataFrame) -> DataFrame:
+def doc_sets(tf: DataFrame, prefix: int = CHUNK_PREFIX) -> DataFrame:
     """One row per term with the sorted documents that contain it."""
-    return tf.groupBy("term").agg(F.array_sort(F.collect_list("doc_id")).alias("doc_ids"))
+    return _chunked(tf, F.col("doc_id"), prefix).withColumnRenamed("_all", "doc_ids")
 
 
 def doc_id_collisions(docs: DataFrame) -> DataFrame:
