@@ -177,3 +177,26 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     keyed = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("times").isNotNull())
     best = keyed.groupBy("user_id", "movie_id").agg(F.max(F.struct("times", "rate")).alias("b"))
     return best.select("user_id", "movie_id", F.col("b.rate").alias("rate"), F.col("b.times").alias("times"))
+
+
+def movie_genres(movies: DataFrame) -> DataFrame:
+    """Distinct ``(movie_id, genre)`` pairs; genres are the '|'-separated parts of movie_type, empty ones dropped."""
+    g = movies.where(F.col("movie_id").isNotNull()).select(
+        "movie_id", F.explode(F.split(F.col("movie_type"), r"\|", -1)).alias("genre"))
+    return g.where(F.col("genre") != "").distinct()
+
+
+def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre: rated movies, rating rows (NULL rates included) and mean of non-NULL rates.
+
+    The genre table has at most one row per movie and genre, so a repeated
+    movie line does not count a rating twice; it is catalogue-sized and joins
+    map-side when small.
+    """
+    rated = ratings.where(F.col("movie_id").isNotNull()).select("movie_id", "rate")
+    joined = rated.join(movie_genres(movies), "movie_id")
+    return joined.groupBy("genre").agg(
+        F.count_distinct("movie_id").alias("movies"),
+        F.count(F.lit(1)).alias("rate_cnt"),
+        F.avg("rate").alias("avg_rate"),
+    )

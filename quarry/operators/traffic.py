@@ -144,3 +144,14 @@ def bytes_quantiles(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
     q = F.percentile_approx(checked_add("upload", "download"), [0.5, 0.95], accuracy)
     out = valid.groupBy("category").agg(F.count(F.lit(1)).alias("lines"), q.alias("q"))
     return out.select("category", "lines", F.get("q", 0).alias("p50"), F.get("q", 1).alias("p95"))
+
+
+def category_daily(valid: DataFrame) -> DataFrame:
+    """Per UTC event day and site category: lines and byte totals."""
+    out = valid.withColumn("day", event_day()).groupBy("day", "category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        checked_sum("upload").alias("upload"),
+        checked_sum("download").alias("download"),
+    )
+    return out.select("day", "category", "lines", "upload", "download",
+                      checked_add("upload", "download").alias("total"))

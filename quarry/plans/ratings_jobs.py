@@ -112,3 +112,7 @@ def upsert_latest_ratings(batch: DataFrame, table_root: str, batch_no: int) -> D
 
 def ratings_upsert_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return upsert_latest_ratings(load_ratings(spark, sf_dir), work_dir(spark, "ratings_upsert_latest"), 0)
+
+
+def genre_rating_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return R.genre_rating_stats(load_ratings(spark, sf_dir), load_movies(spark, sf_dir))

@@ -121,3 +121,10 @@ RATINGS_DAILY_STREAM_SQL = _WITH + """
 SELECT movie_id, CAST(DATE '1970-01-01' + CAST(floor(times / 86400) AS INTEGER) AS DATE) AS day,
        count(*) AS rate_cnt, avg(rate) AS avg_rate
 FROM ratings WHERE movie_id IS NOT NULL AND times IS NOT NULL GROUP BY 1, 2"""
+
+GENRE_RATING_STATS_SQL = _WITH + """,
+genres AS (SELECT DISTINCT movie_id, genre FROM (
+             SELECT movie_id, unnest(string_split(movie_type, '|')) AS genre FROM movies WHERE movie_id IS NOT NULL)
+           WHERE genre <> '')
+SELECT g.genre, count(DISTINCT r.movie_id) AS movies, count(*) AS rate_cnt, avg(r.rate) AS avg_rate
+FROM ratings r JOIN genres g ON r.movie_id = g.movie_id GROUP BY g.genre"""

@@ -106,3 +106,7 @@ def traffic_distinct_phones_approx(spark: SparkSession, sf_dir: str) -> DataFram
 
 def traffic_bytes_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     return T.bytes_quantiles(T.valid_only(parse_lines(flow_log(spark, sf_dir))))
+
+
+def traffic_category_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return T.category_daily(event_lines(spark, sf_dir))

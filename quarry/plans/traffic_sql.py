@@ -61,3 +61,8 @@ SELECT phone, epoch_ms(event_ms // 3600000 * 3600000) AS window_start, CAST(sum(
        CAST(sum(download) AS BIGINT) AS download, CAST(sum(upload) + sum(download) AS BIGINT) AS total,
        count(*) AS lines
 FROM {_EVENT_VALID} WHERE epoch_ms(arrived_at) - event_ms <= 172800000 GROUP BY 1, 2"""
+
+TRAFFIC_CATEGORY_DAILY_SQL = f"""
+SELECT CAST(epoch_ms(event_ms) AS DATE) AS day, category, count(*) AS lines, CAST(sum(upload) AS BIGINT) AS upload,
+       CAST(sum(download) AS BIGINT) AS download, CAST(sum(upload) + sum(download) AS BIGINT) AS total
+FROM {_EVENT_VALID} GROUP BY 1, 2"""

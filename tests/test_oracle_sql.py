@@ -61,6 +61,8 @@ CASES = [
     ("inverted_index_incremental", index_stream.inverted_index_incremental, XS.INVERTED_INDEX_INCREMENTAL_SQL),
     ("inverted_index_whole_files", X.inverted_index_whole_files, XS.INVERTED_INDEX_WHOLE_FILES_SQL),
     ("index_lookup_all_terms", X.index_lookup_all_terms, XS.INDEX_LOOKUP_ALL_TERMS_SQL),
+    ("genre_rating_stats", J.genre_rating_stats, S.GENRE_RATING_STATS_SQL),
+    ("traffic_category_daily", T.traffic_category_daily, TS.TRAFFIC_CATEGORY_DAILY_SQL),
 ]
 
 
