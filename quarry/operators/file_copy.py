@@ -30,24 +30,47 @@ def _normalize(uri: str) -> str:
     return uri
 
 
-def _write_partition(physical_root: str | None, logical_root: str):
+def _filesystem(root: str):
+    from pyarrow import fs as pafs
+
+    root = _normalize(root)
+    if "://" in root:
+        filesystem, base = pafs.FileSystem.from_uri(root)
+    else:
+        filesystem, base = pafs.LocalFileSystem(), root
+    return filesystem, base.rstrip("/")
+
+
+def _existing_targets(physical_root: str | None, logical_root: str):
+    """Per partition, the target paths that already exist."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        root = _normalize(physical_root if physical_root is not None else logical_root)
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-        base = base.rstrip("/")
+        filesystem, base = _filesystem(physical_root if physical_root is not None else logical_root)
+        for pdf in batches:
+            found = [t for t in pdf["target_path"]
+                     if filesystem.get_file_info(f"{base}/{t[len(logical_root):]}").type != pafs.FileType.NotFound]
+            yield pd.DataFrame({"target_path": pd.Series(found, dtype="object")})
+    return run
+
+
+def _write_partition(physical_root: str | None, logical_root: str):
+    """Write each file through a temporary name and a rename, so a retried task replaces its own partial output."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import uuid
+
+        filesystem, base = _filesystem(physical_root if physical_root is not None else logical_root)
         for pdf in batches:
             written = []
             for target, content in zip(pdf["target_path"], pdf["content"]):
-                rel = target[len(logical_root):]
-                dest = f"{base}/{rel}"
-                if filesystem.get_file_info(dest).type != pafs.FileType.NotFound:
-                    raise FileExistsError(f"target exists: {target}")
-                filesystem.create_dir(dest.rsplit("/", 1)[0], recursive=True)
+                dest = f"{base}/{target[len(logical_root):]}"
+                parent, name = dest.rsplit("/", 1)
+                filesystem.create_dir(parent, recursive=True)
+                tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
                 data = content.encode("utf-8")
-                with filesystem.open_output_stream(dest) as out:
+                with filesystem.open_output_stream(tmp) as out:
                     out.write(data)
+                filesystem.move(tmp, dest)
                 with filesystem.open_input_stream(dest) as src:
                     back = src.read()
                 written.append((target, len(back), back.decode("utf-8")))
@@ -58,6 +81,9 @@ def _write_partition(physical_root: str | None, logical_root: str):
 def copy_tree(files: DataFrame, source_root: str, target_root: str, physical_target: str | None = None) -> DataFrame:
     """Copy every ``(path, content)`` row below ``source_root`` to ``target_root`` + its relative path.
 
+    A first job checks, in parallel, that no target exists and fails the copy
+    if one does; the copy job then writes every file, so a task retried after
+    losing an executor rewrites its files instead of failing on them.
     ``physical_target`` optionally places the copy somewhere other than the
     logical ``target_root`` (for example a mounted or test location); the
     returned ``target_path`` is always the logical one. The returned bytes and
@@ -65,4 +91,8 @@ def copy_tree(files: DataFrame, source_root: str, target_root: str, physical_tar
     """
     todo = files.select(rebase("path", source_root, target_root).alias("target_path"), "content") \
         .where(F.col("target_path").isNotNull())
+    clash = todo.select("target_path").mapInPandas(_existing_targets(physical_target, target_root),
+                                                   "target_path string").limit(5).collect()
+    if clash:
+        raise FileExistsError(f"targets exist: {[r['target_path'] for r in clash]}")
     return todo.mapInPandas(_write_partition(physical_target, target_root), COPY_SCHEMA)
