@@ -121,31 +121,32 @@ def tfidf(tf: DataFrame, n_docs) -> DataFrame:
     return out.select("term", "doc_id", "tf", "df", (F.col("tf") * F.log(n / F.col("df"))).alias("weight"))
 
 
-def per_file_counts(docs: DataFrame) -> DataFrame:
-    """Per file: doc_id, lines and tokens (line mode)."""
-    return docs.select("doc_id", F.size(split_lines("content")).alias("lines"),
-                       F.size(line_tokens("content")).alias("tokens"))
-
-
 def corpus_stats(docs: DataFrame, tf: DataFrame) -> DataFrame:
-    """Per document: files, lines, tokens (empty ones included) and distinct terms."""
-    per_doc = per_file_counts(docs).groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"), F.sum("tokens").alias("tokens"))
-    terms = tf.groupBy("doc_id").agg(F.count(F.lit(1)).alias("terms"))
+    """Per document: files, lines, tokens (empty ones included) and distinct terms.
+
+    Tokens and terms come from the index itself (sum and count of its
+    postings), so the text is tokenized once; files and lines need only the
+    line split.
+    """
+    per_doc = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("files"),
+                                         F.sum(F.size(split_lines("content"))).cast("bigint").alias("lines"))
+    terms = tf.groupBy("doc_id").agg(F.sum("tf").alias("tokens"), F.count(F.lit(1)).alias("terms"))
     out = per_doc.join(terms, "doc_id", "left")
-    return out.select("doc_id", "files", "lines", "tokens", F.coalesce("terms", F.lit(0)).alias("terms"))
+    return out.select("doc_id", "files", "lines", F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
+                      F.coalesce("terms", F.lit(0)).alias("terms"))
 
 
 def corpus_size_approx(docs: DataFrame, lg_k: int = 14) -> DataFrame:
-    """One row: distinct documents, tokens, and an HLL sketch estimate of distinct terms."""
-    sizes = per_file_counts(docs).agg(F.count_distinct("doc_id").alias("documents"),
-                                      F.sum("tokens").alias("tokens"))
-    terms = tokens(docs).agg(F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_k)).alias("terms_est"))
-    return sizes.select(
-        F.col("documents").cast("bigint"),
-        F.coalesce(F.col("tokens"), F.lit(0)).cast("bigint").alias("tokens"),
-        terms.scalar().alias("terms_est"),
-    )
+    """One row: distinct documents, tokens, and an HLL sketch estimate of distinct terms.
+
+    One pass over the tokens gives both the token count and the sketch; the
+    document count needs only the file rows.
+    """
+    toks = tokens(docs).agg(F.count(F.lit(1)).alias("tokens"),
+                            F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_k)).alias("terms_est"))
+    n_docs = docs.agg(F.count_distinct("doc_id")).scalar()
+    return toks.select(n_docs.cast("bigint").alias("documents"), F.col("tokens").cast("bigint"),
+                       F.coalesce(F.col("terms_est"), F.lit(0)).cast("bigint").alias("terms_est"))
 
 
 def heavy_hitters(tf: DataFrame, share: float = 0.001) -> DataFrame:
