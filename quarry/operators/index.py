@@ -116,7 +116,11 @@ def tfidf(tf: DataFrame, n_docs) -> DataFrame:
     term otherwise.
     """
     n = F.lit(n_docs) if isinstance(n_docs, (int, float)) else n_docs
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # Counting postings through their tf value (every tf is at least 1) keeps
+    # both branches on the same tf aggregate, so its shuffle is computed once
+    # and reused; a plain row count would let the optimizer prune the counts
+    # and tokenize the corpus a second time.
+    df = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
     out = tf.join(df, "term")
     return out.select("term", "doc_id", "tf", "df", (F.col("tf") * F.log(n / F.col("df"))).alias("weight"))
 
