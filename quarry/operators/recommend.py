@@ -131,23 +131,39 @@ class FactorModel:
 
 
 def fit_factor_model(ratings: DataFrame, rank: int = 8, max_iter: int = 5, reg: float = 0.5,
-                     baseline_passes: int = 10, seed: int = 7) -> FactorModel:
-    """Baselines, then ALS on the residuals (ids re-indexed to ints for ALS)."""
-    r = complete_ratings(ratings)
-    mu, _, movie_bias, user_bias = fit_baselines(r, baseline_passes)
-    users = materialize(dense_index(r, "user_id", "u"), "user_index")
-    movies = materialize(dense_index(r, "movie_id", "m"), "movie_index")
-    resid = (r.join(user_bias.select("user_id", "b_u"), "user_id")
-             .join(broadcast_if_small(movie_bias.select("movie_id", "b_i")), "movie_id")
-             .join(users, "user_id").join(broadcast_if_small(movies), "movie_id")
-             .select("u", "m", (F.col("rate") - mu - F.col("b_u") - F.col("b_i")).alias("resid")))
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="u", itemCol="m", ratingCol="resid",
-              coldStartStrategy="nan", seed=seed, checkpointInterval=5)
-    model = als.fit(resid)
-    uf = model.userFactors.join(users, F.col("id") == F.col("u")).select("user_id", F.col("features").alias("uf"))
-    mf = model.itemFactors.join(movies, F.col("id") == F.col("m")).select("movie_id", F.col("features").alias("mf"))
-    return FactorModel(mu, movie_bias, user_bias, materialize(uf, "user_factors"), materialize(mf, "movie_factors"),
-                       rank)
+                     baseline_passes: int = 5, seed: int = 7) -> FactorModel:
+    """Baselines, then ALS on the residuals.
+
+    ALS needs int ids: ids already within int range are used as they are
+    (checked with one min/max aggregate); otherwise they are re-indexed with
+    ``dense_index``.
+    """
+    r = complete_ratings(ratings).persist()
+    try:
+        mu, _, movie_bias, user_bias = fit_baselines(r, baseline_passes)
+        bounds = r.agg(F.min("user_id"), F.max("user_id")).first()
+        int_users = bounds[0] is not None and -(2 ** 31) <= bounds[0] and bounds[1] < 2 ** 31
+        if int_users:
+            users = r.select("user_id").distinct().select("user_id", F.col("user_id").cast("int").alias("u"))
+        else:
+            users = materialize(dense_index(r, "user_id", "u"), "user_index")
+        movies = r.select("movie_id").distinct().select("movie_id", F.col("movie_id").alias("m"))
+        resid = (r.join(user_bias.select("user_id", "b_u"), "user_id")
+                 .join(broadcast_if_small(movie_bias.select("movie_id", "b_i")), "movie_id")
+                 .select(F.col("user_id"), F.col("movie_id").alias("m"),
+                         (F.col("rate") - mu - F.col("b_u") - F.col("b_i")).alias("resid")))
+        resid = resid.join(users, "user_id").select("u", "m", "resid") if not int_users else \
+            resid.select(F.col("user_id").cast("int").alias("u"), "m", "resid")
+        als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="u", itemCol="m", ratingCol="resid",
+                  coldStartStrategy="nan", seed=seed, checkpointInterval=5)
+        model = als.fit(materialize(resid, "residuals"))
+        uf = model.userFactors.join(users, F.col("id") == F.col("u")).select("user_id", F.col("features").alias("uf"))
+        mf = model.itemFactors.join(movies, F.col("id") == F.col("m")).select("movie_id",
+                                                                            F.col("features").alias("mf"))
+        return FactorModel(mu, movie_bias, user_bias, materialize(uf, "user_factors"),
+                           materialize(mf, "movie_factors"), rank)
+    finally:
+        r.unpersist()
 
 
 # The candidate catalogue is broadcast to every scoring task; this bounds it.
