@@ -90,8 +90,14 @@ def traffic_top_phones(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFra
 
 
 def write_daily_totals(valid: DataFrame, table_path: str) -> None:
-    """Replace the days present in ``valid`` in a table partitioned by day."""
-    sinks.replace_partitions(T.daily_totals(valid), table_path, ["day"])
+    """Replace the days present in ``valid`` in a table partitioned by day.
+
+    Rows are range-partitioned on (day, phone) before the write, so each task
+    writes one or a few days (few files per day) while a day holding many
+    phones is still split across tasks.
+    """
+    daily = T.daily_totals(valid)
+    sinks.replace_partitions(daily.repartitionByRange("day", "phone"), table_path, ["day"])
 
 
 def traffic_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
