@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the cell jobs return over ``cell_mutations`` and ``cell_families``."""
+"""SQL (DuckDB dialect) stating what the cell jobs return over ``cell_mutations`` and ``cell_families``."""
 
 from quarry.plans.ratings_sql import USERS_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the index jobs return over ``corpus_files``."""
+"""SQL (DuckDB dialect) stating what the index jobs return over ``corpus_files``."""
 
 DOCS_SQL = """
 SELECT regexp_extract(regexp_extract(path, '[^/]*$'), '^[^.]*') AS doc_id, path, content

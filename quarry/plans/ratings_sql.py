@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the ratings jobs return.
+"""SQL (DuckDB dialect) stating what the ratings jobs return.
 
 Each constant reads the raw line tables ``t_user``, ``t_movie`` and
 ``t_rating`` and applies the same lenient typing as ``quarry.sources.delimited``.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the traffic jobs return over ``flow_log``."""
+"""SQL (DuckDB dialect) stating what the traffic jobs return over ``flow_log``."""
 
 from quarry.functions.numbers import decimal_digit_map
 

@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over the Parquet tables of a folder and compare with Spark rows."""
+"""Run SQL with DuckDB over the Parquet tables of a folder and compare with Spark rows."""
 
 from __future__ import annotations
 

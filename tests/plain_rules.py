@@ -1,4 +1,4 @@
-"""Plain-Python statements of the rules, used as brute-force references by the tests."""
+"""Plain-Python statements of the rules, used as brute-force answers by the tests."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ import pytest
 from quarry.operators import cells as C
 from quarry.plans import cells_jobs as J
 from quarry.sources import cell_store as store
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 
 def model(log, families):

@@ -9,7 +9,7 @@ import pytest
 from quarry.operators import index as I
 from quarry.plans import index_jobs as J
 from quarry.sources import corpus
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import recommend as M
 from quarry.plans import ratings_jobs, recommend_jobs
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 
 def _complete(folder):

@@ -1,4 +1,4 @@
-"""The Spark jobs against their reference SQL, run by DuckDB on the same tables."""
+"""The Spark jobs against SQL statements of the same results, run by DuckDB on the same tables."""
 
 import pytest
 

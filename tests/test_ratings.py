@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators import ratings as R
 from quarry.plans import ratings_jobs as J
 from quarry.sources import delimited
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ import pytest
 from quarry.operators import cells as C
 from quarry.plans import cells_jobs, traffic_jobs
 from quarry.streaming import cells_stream, index_stream, ratings_stream, traffic_stream
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 
 def land(table: pa.Table, order: list[str], folder: str, pieces: int) -> list[list[str]]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators import traffic as T
 from quarry.plans import traffic_jobs as J
 from quarry.sources.traffic_log import parse_lines
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 DIRS = ["odd_dir", "sf_dir"]
 
