@@ -28,7 +28,6 @@ WHERE r.rn <= f.max_versions"""
 FAMILIES = "SELECT family, max_versions, compression FROM cell_families"
 
 CELLS_APPLY_MUTATIONS_SQL = _stored(FAMILIES)
-CELLS_UPSERT_STREAM_SQL = CELLS_APPLY_MUTATIONS_SQL
 CELLS_PUT_SQL = _stored(FAMILIES, with_deletes=False)
 CELLS_SET_MAX_VERSIONS_SQL = (
     "SELECT * FROM (" + _stored("SELECT family, CASE WHEN family = 'info' THEN 2147483647 ELSE max_versions END "

@@ -46,7 +46,6 @@ SELECT path, regexp_extract(path, '[^/]*$') AS file_name,
        regexp_extract(regexp_extract(path, '[^/]*$'), '^[^.]*') AS doc_id, CAST(octet_length(encode(content)) AS BIGINT) AS bytes
 FROM corpus_files"""
 
-INVERTED_INDEX_INCREMENTAL_SQL = TERM_FREQUENCY_SQL
 
 # Whole-file mode: every LF becomes a space, CR stays, then one split at single spaces.
 WHOLE_FILE_TERM_FREQUENCY_SQL = f"""

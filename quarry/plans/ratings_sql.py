@@ -28,7 +28,8 @@ RATINGS_SQL = (
     f"{_int('f[3]', 'TINYINT')} AS rate, {_int('f[4]', 'INTEGER')} AS times, line "
     f"FROM (SELECT string_split(line, '::') AS f, line FROM t_rating)"
 )
-_WITH = f"WITH users AS ({USERS_SQL}), movies AS ({MOVIES_SQL}), ratings AS ({RATINGS_SQL}) "
+WITH_TYPED = f"WITH users AS ({USERS_SQL}), movies AS ({MOVIES_SQL}), ratings AS ({RATINGS_SQL}) "
+_WITH = WITH_TYPED
 
 LOAD_T_USER_SQL = USERS_SQL
 LOAD_T_MOVIE_SQL = MOVIES_SQL
@@ -114,13 +115,7 @@ SELECT user_id, movie_id, rate, times FROM (
   FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND times IS NOT NULL)
 WHERE rn = 1"""
 
-RATINGS_RUNNING_AVG_STREAM_SQL = _WITH + """
-SELECT movie_id, count(*) AS rate_cnt, avg(rate) AS avg_rate FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id"""
 
-RATINGS_DAILY_STREAM_SQL = _WITH + """
-SELECT movie_id, CAST(DATE '1970-01-01' + CAST(floor(times / 86400) AS INTEGER) AS DATE) AS day,
-       count(*) AS rate_cnt, avg(rate) AS avg_rate
-FROM ratings WHERE movie_id IS NOT NULL AND times IS NOT NULL GROUP BY 1, 2"""
 
 GENRE_RATING_STATS_SQL = _WITH + """,
 genres AS (SELECT DISTINCT movie_id, genre FROM (

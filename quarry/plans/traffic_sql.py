@@ -22,14 +22,14 @@ FROM (SELECT *, string_split(line, chr(9)) AS f,
              len(string_split(regexp_replace(line, '\\t+$', ''), chr(9))) AS n FROM flow_log)"""
 
 _VALID = f"(SELECT * FROM ({PARSED_SQL}) WHERE reason IS NULL)"
-_EVENT_VALID = f"(SELECT * FROM {_VALID} WHERE event_ms IS NOT NULL)"
+EVENT_VALID_SQL = f"(SELECT * FROM {_VALID} WHERE event_ms IS NOT NULL)"
+_EVENT_VALID = EVENT_VALID_SQL
 
 TRAFFIC_TOTALS_CHECKED_SQL = f"""
 SELECT phone, CAST(sum(upload) AS BIGINT) AS upload, CAST(sum(download) AS BIGINT) AS download,
        CAST(sum(upload) + sum(download) AS BIGINT) AS total
 FROM {_VALID} GROUP BY phone"""
 
-TRAFFIC_TOTALS_STREAM_SQL = TRAFFIC_TOTALS_CHECKED_SQL
 
 TRAFFIC_BAD_LINES_SQL = f"SELECT file_name, arrived_at, line, reason FROM ({PARSED_SQL}) WHERE reason IS NOT NULL"
 
@@ -56,11 +56,6 @@ SELECT CAST(epoch_ms(event_ms) AS DATE) AS day, phone, CAST(sum(upload) AS BIGIN
        count(*) AS lines
 FROM {_EVENT_VALID} GROUP BY 1, 2"""
 
-TRAFFIC_HOURLY_STREAM_SQL = f"""
-SELECT phone, epoch_ms(event_ms // 3600000 * 3600000) AS window_start, CAST(sum(upload) AS BIGINT) AS upload,
-       CAST(sum(download) AS BIGINT) AS download, CAST(sum(upload) + sum(download) AS BIGINT) AS total,
-       count(*) AS lines
-FROM {_EVENT_VALID} WHERE epoch_ms(arrived_at) - event_ms <= 172800000 GROUP BY 1, 2"""
 
 TRAFFIC_CATEGORY_DAILY_SQL = f"""
 SELECT CAST(epoch_ms(event_ms) AS DATE) AS day, category, count(*) AS lines, CAST(sum(upload) AS BIGINT) AS upload,

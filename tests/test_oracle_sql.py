@@ -10,7 +10,7 @@ from quarry.plans import ratings_jobs as J
 from quarry.plans import ratings_sql as S
 from quarry.plans import traffic_jobs as T
 from quarry.plans import traffic_sql as TS
-from quarry.streaming import cells_stream, index_stream, ratings_stream, traffic_stream
+from quarry.streaming import cells_stream, index_stream, ratings_stream, stream_sql, traffic_stream
 from tests.oracle import duck_rows, same_bag
 
 CASES = [
@@ -34,8 +34,8 @@ CASES = [
     ("traffic_late_lines", T.traffic_late_lines, TS.TRAFFIC_LATE_LINES_SQL),
     ("traffic_top_phones", T.traffic_top_phones, TS.TRAFFIC_TOP_PHONES_SQL),
     ("traffic_daily_totals", T.traffic_daily_totals, TS.TRAFFIC_DAILY_TOTALS_SQL),
-    ("traffic_hourly_stream", traffic_stream.traffic_hourly_stream, TS.TRAFFIC_HOURLY_STREAM_SQL),
-    ("traffic_totals_stream", traffic_stream.traffic_totals_stream, TS.TRAFFIC_TOTALS_STREAM_SQL),
+    ("traffic_hourly_stream", traffic_stream.traffic_hourly_stream, stream_sql.TRAFFIC_HOURLY_STREAM_SQL),
+    ("traffic_totals_stream", traffic_stream.traffic_totals_stream, stream_sql.TRAFFIC_TOTALS_STREAM_SQL),
     ("term_frequency", X.term_frequency, XS.TERM_FREQUENCY_SQL),
     ("inverted_index_lines", X.inverted_index_lines, XS.INVERTED_INDEX_LINES_SQL),
     ("top_terms_by_document_frequency", X.top_terms_by_document_frequency, XS.TOP_TERMS_BY_DOCUMENT_FREQUENCY_SQL),
@@ -43,7 +43,7 @@ CASES = [
     ("corpus_stats", X.corpus_stats, XS.CORPUS_STATS_SQL),
     ("list_corpus_files", X.list_corpus_files, XS.LIST_CORPUS_FILES_SQL),
     ("cells_apply_mutations", K.cells_apply_mutations, KS.CELLS_APPLY_MUTATIONS_SQL),
-    ("cells_upsert_stream", cells_stream.cells_upsert_stream, KS.CELLS_UPSERT_STREAM_SQL),
+    ("cells_upsert_stream", cells_stream.cells_upsert_stream, stream_sql.CELLS_UPSERT_STREAM_SQL),
     ("cells_put", K.cells_put, KS.CELLS_PUT_SQL),
     ("cells_set_max_versions", K.cells_set_max_versions, KS.CELLS_SET_MAX_VERSIONS_SQL),
     ("cells_scan", K.cells_scan, KS.CELLS_SCAN_SQL),
@@ -56,9 +56,9 @@ CASES = [
     ("cells_add_family", K.cells_add_family, KS.CELLS_ADD_FAMILY_SQL),
     ("cells_lifecycle", K.cells_lifecycle, KS.CELLS_LIFECYCLE_SQL),
     ("cells_put_rows", K.cells_put_rows, KS.CELLS_PUT_ROWS_SQL),
-    ("ratings_running_avg_stream", ratings_stream.ratings_running_avg_stream, S.RATINGS_RUNNING_AVG_STREAM_SQL),
-    ("ratings_daily_stream", ratings_stream.ratings_daily_stream, S.RATINGS_DAILY_STREAM_SQL),
-    ("inverted_index_incremental", index_stream.inverted_index_incremental, XS.INVERTED_INDEX_INCREMENTAL_SQL),
+    ("ratings_running_avg_stream", ratings_stream.ratings_running_avg_stream, stream_sql.RATINGS_RUNNING_AVG_STREAM_SQL),
+    ("ratings_daily_stream", ratings_stream.ratings_daily_stream, stream_sql.RATINGS_DAILY_STREAM_SQL),
+    ("inverted_index_incremental", index_stream.inverted_index_incremental, stream_sql.INVERTED_INDEX_INCREMENTAL_SQL),
     ("inverted_index_whole_files", X.inverted_index_whole_files, XS.INVERTED_INDEX_WHOLE_FILES_SQL),
     ("index_lookup_all_terms", X.index_lookup_all_terms, XS.INDEX_LOOKUP_ALL_TERMS_SQL),
     ("genre_rating_stats", J.genre_rating_stats, S.GENRE_RATING_STATS_SQL),
