@@ -153,3 +153,20 @@ def test_six_writes(spark, tmp_root):
     keep_all, _ = C.apply_mutations(log, [C.Family("info", C.ALL_VERSIONS, "SNAPPY"), fams[1]])
     assert keep_all.count() == 6 and C.scan(keep_all).count() == 5
     assert C.scan(C.drop_family(stored, "score")).count() == 3
+
+
+def test_put_reports_rejected(spark, tmp_root):
+    # Made-up puts: one to a declared family, one to an undeclared family, one with a NULL value.
+    log = spark.createDataFrame(
+        [(1, "put", "r1", "info", "name", "a", 1), (2, "put", "r1", "Info", "name", "b", 2),
+         (3, "put", "r2", "info", "name", None, 3)],
+        "mutation_id bigint, op string, row_key string, family string, qualifier string, value string, version bigint")
+    name = J.new_table(spark, "put_test", [C.Family("info", 1, "SNAPPY")])
+    stored = J.put_cells(spark, name, log, f"{tmp_root}/rejected")
+    assert [(r["row_key"], r["value"]) for r in stored.collect()] == [("r1", "a")]
+    assert {(r["mutation_id"], r["reason"]) for r in spark.read.parquet(f"{tmp_root}/rejected").collect()} == {
+        (2, "undeclared_family"), (3, "null_field")}
+    name = J.new_table(spark, "put_test_strict", [C.Family("info", 1, "SNAPPY")])
+    with pytest.raises(J.RejectedPuts):
+        J.put_cells(spark, name, log, f"{tmp_root}/rejected2", strict=True)
+    assert store.cells(spark, name).count() == 1
