@@ -56,3 +56,15 @@ def update_sink(table: str) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
     return sink
+
+
+def compact_updates(spark: SparkSession, table: str, keys: list[str], out: str) -> DataFrame:
+    """Write the current state of an update table as a plain keyed table at ``out`` (one row per key)."""
+    read_updates(spark, table, keys).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def compact_partials(spark: SparkSession, table: str, keys: list[str], sums: list[str], out: str) -> DataFrame:
+    """Write the summed state of a partial table as a plain keyed table at ``out`` (one row per key)."""
+    read_partials(spark, table, keys, sums).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -21,7 +21,9 @@ def file_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_
     """A stream of the files landing under ``path`` (a folder, a glob or one file); each file is read once."""
     if schema is None:
         schema = spark.read.format(fmt).load(path).schema
-    reader = spark.readStream.format(fmt).schema(schema)
+    # Files are picked up however old their modification time is: a late file
+    # copied in with its original time must still be processed.
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(_stream_path(spark, path))

@@ -22,9 +22,12 @@ TOTALS_SCHEMA = "phone string, upload bigint, download bigint, total bigint"
 HOURLY_SCHEMA = ("phone string, window_start timestamp, upload bigint, download bigint, total bigint, "
                  "lines bigint")
 LATE_CUTOFF_MS = 48 * T.MS_PER_HOUR
-# Slack for event times that run ahead of their file's arrival; it bounds how
-# long window state is kept, never which lines count.
-WATERMARK_DELAY = "50 hours"
+# The watermark trails the newest event time by the lateness cut plus a slack
+# for event times that run ahead of their file's arrival. It only bounds how
+# long window state is kept: with files arriving in order, a line the cut keeps
+# is never behind the watermark unless some earlier event ran more than the
+# slack ahead of a later file's arrival.
+WATERMARK_SLACK_HOURS = 2
 
 
 def _quarantine(parsed: DataFrame, path: str, checkpoint: str):
@@ -58,12 +61,13 @@ def traffic_totals_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_hourly_stream(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None,
+                      watermark_slack_hours: int = WATERMARK_SLACK_HOURS) -> None:
     """Per phone and event hour totals; lines more than 48 hours late (by their file's arrival) are left out."""
     parsed = with_event_reason(parse_lines(file_stream(spark, source, max_files_per_trigger=max_files_per_trigger)))
     valid = T.valid_only(parsed).where(T.lateness_ms() <= LATE_CUTOFF_MS)
-    timed = valid.withColumn("event_time", F.timestamp_millis("event_ms")).withWatermark("event_time",
-                                                                                        WATERMARK_DELAY)
+    delay = f"{LATE_CUTOFF_MS // T.MS_PER_HOUR + watermark_slack_hours} hours"
+    timed = valid.withColumn("event_time", F.timestamp_millis("event_ms")).withWatermark("event_time", delay)
     sums = timed.groupBy("phone", F.window("event_time", "1 hour")).agg(
         T.checked_sum("upload").alias("upload"), T.checked_sum("download").alias("download"),
         F.count(F.lit(1)).alias("lines"))

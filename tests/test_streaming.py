@@ -106,6 +106,8 @@ def test_incremental_index(spark, odd_dir, tmp_root):
         index_stream.run_incremental_index(spark, src, f"{base}/index", f"{base}/ckpt", 2)
     got = {(r["term"], r["doc_id"]): r["tf"] for r in index_stream.read_index(spark, f"{base}/index").collect()}
     assert got == ref.term_frequency(ref.rows(odd_dir, "corpus_files"))
+    snap = index_stream.changelog.compact_partials(spark, f"{base}/index", ["term", "doc_id"], ["tf"], f"{base}/snap")
+    assert {(r["term"], r["doc_id"]): r["tf"] for r in snap.collect()} == got
 
 
 @pytest.mark.parametrize("order", ["mutation_id", "version"])
