@@ -12,7 +12,7 @@ from quarry.sources import corpus, sinks
 
 
 def corpus_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "corpus_files")
+    return read_table(spark, sf_dir, "corpus_files", spread_out=True)
 
 
 def docs(spark: SparkSession, sf_dir: str) -> DataFrame:

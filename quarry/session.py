@@ -70,9 +70,25 @@ def table_path(sf_dir: str, name: str) -> str:
     return os.path.join(sf_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, sf_dir: str, name: str):
-    """Read one Parquet table of an input folder."""
-    return spark.read.parquet(table_path(sf_dir, name))
+def spread(df):
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions than cores.
+
+    Tokenizing whole files runs per scan task, so a corpus stored as one large
+    row group would otherwise be tokenized by one task; the round-robin
+    exchange costs less than the tokenizing it spreads. Large inputs split
+    into many partitions already and are returned unchanged. (Light per-row
+    parsing does not pay for the extra exchange and is not spread.)
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, sf_dir: str, name: str, spread_out: bool = False):
+    """Read one Parquet table of an input folder, optionally spread over the cores (see ``spread``)."""
+    df = spark.read.parquet(table_path(sf_dir, name))
+    return spread(df) if spread_out else df
 
 
 def materialize(df, job: str):
