@@ -217,3 +217,24 @@ def wide_to_puts(wide: DataFrame, key_col: str, family: str, version: int, colum
     long = text.unpivot("row_key", columns, "qualifier", "value").where(F.col("value").isNotNull())
     return long.select("row_key", F.lit(family).alias("family"), "qualifier", "value",
                        F.lit(version).cast("bigint").alias("version"))
+
+
+def family_stats(stored: DataFrame, families: list[Family]) -> DataFrame:
+    """Per declared family: rows holding a cell, cells, stored versions and UTF-8 bytes of stored values.
+
+    A declared family without cells has zeros. Row and cell counts are
+    distinct counts over the family's versions (two-level aggregation, so a hot
+    row is pre-aggregated before it is shuffled).
+    """
+    spark = stored.sparkSession
+    per = stored.groupBy("family").agg(
+        F.count_distinct("row_key").alias("rows"),
+        F.count_distinct("row_key", "qualifier").alias("cells"),
+        F.count(F.lit(1)).alias("versions"),
+        F.sum(F.octet_length("value")).cast("bigint").alias("value_bytes"),
+    )
+    declared = spark.createDataFrame([(f.family, f.max_versions) for f in families],
+                                     "family string, max_versions int")
+    out = declared.join(per, "family", "left")
+    return out.select("family", "max_versions", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                                  for c in ("rows", "cells", "versions", "value_bytes")])

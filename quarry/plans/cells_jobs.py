@@ -190,3 +190,9 @@ def lifecycle(spark: SparkSession, name: str, fams: list[C.Family], log_df: Data
 def cells_lifecycle(spark: SparkSession, sf_dir: str, key: str = "demo_student") -> DataFrame:
     return lifecycle(spark, f"{DATABASE}.cells_lifecycle", declared_families(spark, sf_dir),
                      mutations(spark, sf_dir), key, work_dir(spark, "cells_lifecycle"))
+
+
+def cells_family_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Storage statistics per declared family after applying the log."""
+    name = applied(spark, sf_dir, "cells_family_stats")
+    return C.family_stats(store.cells(spark, name), store.families(spark, name))

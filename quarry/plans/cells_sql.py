@@ -77,3 +77,12 @@ cells AS (
   UNION ALL SELECT CAST(user_id AS VARCHAR), 'zipcode', zipcode FROM u)
 SELECT row_key, 'info' AS family, qualifier, max(value) AS value, CAST(0 AS BIGINT) AS version
 FROM cells WHERE row_key IS NOT NULL AND value IS NOT NULL GROUP BY row_key, qualifier"""
+
+CELLS_FAMILY_STATS_SQL = f"""
+WITH stored AS ({CELLS_APPLY_MUTATIONS_SQL}),
+per AS (SELECT family, count(DISTINCT row_key) AS rows, count(DISTINCT (row_key, qualifier)) AS cells,
+               count(*) AS versions, CAST(sum(octet_length(encode(value))) AS BIGINT) AS value_bytes
+        FROM stored GROUP BY family)
+SELECT f.family, f.max_versions, coalesce(p.rows, 0) AS rows, coalesce(p.cells, 0) AS cells,
+       coalesce(p.versions, 0) AS versions, coalesce(p.value_bytes, 0) AS value_bytes
+FROM cell_families f LEFT JOIN per p ON f.family = p.family"""

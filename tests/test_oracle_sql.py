@@ -56,6 +56,7 @@ CASES = [
     ("cells_add_family", K.cells_add_family, KS.CELLS_ADD_FAMILY_SQL),
     ("cells_lifecycle", K.cells_lifecycle, KS.CELLS_LIFECYCLE_SQL),
     ("cells_put_rows", K.cells_put_rows, KS.CELLS_PUT_ROWS_SQL),
+    ("cells_family_stats", K.cells_family_stats, KS.CELLS_FAMILY_STATS_SQL),
     ("ratings_running_avg_stream", ratings_stream.ratings_running_avg_stream, stream_sql.RATINGS_RUNNING_AVG_STREAM_SQL),
     ("ratings_daily_stream", ratings_stream.ratings_daily_stream, stream_sql.RATINGS_DAILY_STREAM_SQL),
     ("inverted_index_incremental", index_stream.inverted_index_incremental, stream_sql.INVERTED_INDEX_INCREMENTAL_SQL),
