@@ -39,7 +39,10 @@ def load_log(spark: SparkSession, name: str, log_df: DataFrame, quarantine: str
     """Apply a mutation log to the table as its next version; rejected mutations go to ``quarantine``."""
     fams = store.families(spark, name)
     stored, marks = store.read_version(spark, name, store.current_version(spark, name))
-    new_cells, new_marks = C.apply_mutations(log_df, fams, stored, marks)
+    if store.current_version(spark, name) == 0:
+        new_cells, new_marks = C.apply_mutations(log_df, fams)
+    else:
+        new_cells, new_marks = C.apply_to_touched_rows(log_df, fams, stored, marks)
     if quarantine:
         sinks.write_table(C.invalid_mutations(log_df, fams), quarantine)
     return store.commit(spark, name, new_cells, new_marks)

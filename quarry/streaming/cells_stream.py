@@ -2,7 +2,8 @@
 
 Each micro-batch b applies its mutations to version b of the table (cells
 plus row tombstones) and writes version b+1; a replay of batch b after a
-restart recomputes the same version b+1. Because deletes apply by version
+restart recomputes the same version b+1. Only rows the batch mentions are
+re-derived; the others are copied through a broadcast anti join. Because deletes apply by version
 and tombstones persist, the final table does not depend on batch sizes or
 arrival order: a late put older than a row delete stays deleted and a late
 put older than the retained versions is discarded by retention.
@@ -33,13 +34,15 @@ def _merge_batch(root: str, quarantine: str, families: list[C.Family]):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored, marks = _read_state(spark, root, batch_id)
-        new_cells, new_marks = C.apply_mutations(batch, families, stored, marks)
+        batch = batch.persist()
+        new_cells, new_marks = C.apply_to_touched_rows(batch, families, stored, marks)
         C.invalid_mutations(batch, families).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         path = versioned.version_path(root, batch_id + 1)
         new_cells.write.mode("overwrite").partitionBy("family").parquet(f"{path}/cells")
         new_marks.write.mode("overwrite").parquet(f"{path}/tombstones")
         # The version counts as complete once its marker exists.
         _mark_done(spark, path)
+        batch.unpersist()
     return sink
 
 
