@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import ratings as R
 from quarry.session import read_table, table_path, work_dir
@@ -102,10 +103,20 @@ def upsert_latest_ratings(batch: DataFrame, table_root: str, batch_no: int) -> D
 
     The new version is the latest-rating rule over the previous version plus
     the batch; writing the same batch number again recomputes the same version.
+    Only the (user, movie) pairs the batch mentions are re-derived; the other
+    rows pass through an anti join against the batch's keys (broadcast when
+    the batch is small) without being shuffled.
     """
     spark = batch.sparkSession
     current = versioned.read_before(spark, table_root, batch_no, LATEST_SCHEMA)
-    merged = R.latest_ratings(current.unionByName(batch.select("user_id", "movie_id", "rate", "times")))
+    rows = batch.select("user_id", "movie_id", "rate", "times")
+    keys = rows.select("user_id", "movie_id").where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()) \
+        .distinct()
+    if keys.count() <= R.KEYS_BROADCAST_MAX:
+        keys = F.broadcast(keys)
+    kept = current.join(keys, ["user_id", "movie_id"], "left_anti")
+    redo = current.join(keys, ["user_id", "movie_id"], "left_semi")
+    merged = kept.unionByName(R.latest_ratings(redo.unionByName(rows)))
     path = versioned.write_version(merged, table_root, batch_no)
     return spark.read.parquet(path)
 
