@@ -107,3 +107,21 @@ def distributed_file_copy(spark: SparkSession, sf_dir: str, source_root: str = S
     out = f"{physical}/_manifest"
     sinks.write_table(copied, out)
     return spark.read.parquet(out)
+
+
+def index_text_folder(spark: SparkSession, root: str, out_dir: str, mode: str = I.LINE_MODE) -> DataFrame:
+    """Formatted index of the text files under ``root`` (subfolders included), written to ``out_dir``.
+
+    Line mode reads the files a line at a time, so a large file is split
+    across tasks; whole-file mode reads each file as one record.
+    """
+    from quarry.functions.text import doc_id
+
+    if mode == I.LINE_MODE:
+        lines = corpus.read_file_lines(spark, root).select(doc_id("path").alias("doc_id"), "line")
+        tf = I.term_frequency_from_lines(lines)
+    else:
+        tf = I.term_frequency(corpus.documents(corpus.read_whole_files(spark, root)), mode)
+    formatted = I.format_postings(I.nested_postings(tf))
+    sinks.write_text(formatted, out_dir)
+    return spark.read.text(out_dir, lineSep="\n")

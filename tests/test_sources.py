@@ -54,3 +54,19 @@ def test_text_tables_in_place(spark, tmp_root):
     spark.sql("DROP VIEW text_db.t_user_typed")
     spark.sql("DROP TABLE text_db.t_user")
     assert os.path.exists(f"{tmp_root}/users/part-0")
+
+
+def test_index_text_folder(spark, tmp_root):
+    from quarry.plans.index_jobs import index_text_folder
+
+    _write(f"{tmp_root}/c/1.txt", b"it is what it is\nrun run very run\r\nCandy are you ok\n")
+    _write(f"{tmp_root}/c/2.txt", b"what is it")
+    _write(f"{tmp_root}/c/deep/3.txt", b"it is a banana")
+    got = sorted(r["value"] for r in index_text_folder(spark, f"{tmp_root}/c", f"{tmp_root}/out").collect())
+    assert got == sorted(['"a":{(3,1)}', '"banana":{(3,1)}', '"is":{(1,2), (2,1), (3,1)}',
+                          '"it":{(1,2), (2,1), (3,1)}', '"what":{(1,1), (2,1)}', '"Candy":{(1,1)}',
+                          '"are":{(1,1)}', '"ok":{(1,1)}', '"run":{(1,3)}', '"very":{(1,1)}', '"you":{(1,1)}'])
+    whole = sorted(r["value"] for r in index_text_folder(spark, f"{tmp_root}/c", f"{tmp_root}/out2", "whole_file")
+                   .collect())
+    assert '"run":{(1,2)}' in whole and '"run\r":{(1,1)}' in whole
+    assert os.path.exists(f"{tmp_root}/out/_SUCCESS")
