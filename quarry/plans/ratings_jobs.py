@@ -108,8 +108,11 @@ def upsert_latest_ratings(batch: DataFrame, table_root: str, batch_no: int) -> D
     the batch is small) without being shuffled.
     """
     spark = batch.sparkSession
-    current = versioned.read_before(spark, table_root, batch_no, LATEST_SCHEMA)
     rows = batch.select("user_id", "movie_id", "rate", "times")
+    if not [v for v in versioned.versions(spark, table_root) if v < batch_no]:
+        path = versioned.write_version(R.latest_ratings(rows), table_root, batch_no)
+        return spark.read.parquet(path)
+    current = versioned.read_before(spark, table_root, batch_no, LATEST_SCHEMA)
     keys = rows.select("user_id", "movie_id").where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()) \
         .distinct()
     if keys.count() <= R.KEYS_BROADCAST_MAX:
