@@ -22,7 +22,8 @@ FROM (SELECT *, string_split(line, chr(9)) AS f,
              len(string_split(regexp_replace(line, '\\t+$', ''), chr(9))) AS n FROM flow_log)"""
 
 _VALID = f"(SELECT * FROM ({PARSED_SQL}) WHERE reason IS NULL)"
-EVENT_VALID_SQL = f"(SELECT * FROM {_VALID} WHERE event_ms IS NOT NULL)"
+EVENT_VALID_SQL = (f"(SELECT * FROM {_VALID} WHERE event_ms IS NOT NULL "
+                   f"AND event_ms BETWEEN -62135596800000 AND 253402300799999)")
 _EVENT_VALID = EVENT_VALID_SQL
 
 TRAFFIC_TOTALS_CHECKED_SQL = f"""

@@ -58,11 +58,17 @@ def event_time(event_ms: Column | str = "event_ms") -> Column:
     return F.timestamp_millis(c)
 
 
+# Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z, the timestamp range.
+MIN_EVENT_MS, MAX_EVENT_MS = -62135596800000, 253402300799999
+
+
 def with_event_reason(parsed: DataFrame) -> DataFrame:
-    """Also reject lines whose field 0 is not epoch milliseconds (for event-time jobs)."""
+    """Also reject lines whose field 0 is not epoch milliseconds within the timestamp range (event-time jobs)."""
+    ms = F.col("event_ms")
+    bad = ms.isNull() | (ms < MIN_EVENT_MS) | (ms > MAX_EVENT_MS)
     return parsed.withColumn(
         "reason",
-        F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("event_ms").isNull(), F.lit(BAD_EVENT_TIME)),
+        F.when(F.col("reason").isNotNull(), F.col("reason")).when(bad, F.lit(BAD_EVENT_TIME)),
     )
 
 

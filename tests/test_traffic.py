@@ -175,3 +175,12 @@ def test_unicode_digits_count_by_value(spark):
                                "file_name string, arrived_at timestamp, line string")
     r = T.phone_totals(T.valid_only(parse_lines(df))).first()
     assert (r["upload"], r["download"], r["total"]) == (12, 1, 13)
+
+
+def test_event_time_out_of_range_is_rejected(spark):
+    # Made-up lines: an event time far beyond the timestamp range, and a normal one.
+    lines = ["99999999999999999\t1\tx\tx\tx\tx\tx\tx\t5\t5", "1646096855932\t1\tx\tx\tx\tx\tx\tx\t1\t1"]
+    df = spark.createDataFrame([("f", dt.datetime(2022, 3, 1), s) for s in lines],
+                               "file_name string, arrived_at timestamp, line string")
+    valid = T.valid_only(J.with_event_reason(parse_lines(df)))
+    assert [r["lines"] for r in T.daily_totals(valid).collect()] == [1]
