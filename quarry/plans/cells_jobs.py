@@ -21,12 +21,12 @@ log = logging.getLogger(__name__)
 DATABASE = "quarry_cells"
 
 
-def declared_families(spark: SparkSession, sf_dir: str) -> list[C.Family]:
-    return C.family_settings(read_table(spark, sf_dir, "cell_families"))
+def declared_families(spark: SparkSession, input_dir: str) -> list[C.Family]:
+    return C.family_settings(read_table(spark, input_dir, "cell_families"))
 
 
-def mutations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "cell_mutations")
+def mutations(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "cell_mutations")
 
 
 def new_table(spark: SparkSession, job: str, fams: list[C.Family]) -> str:
@@ -48,20 +48,20 @@ def load_log(spark: SparkSession, name: str, log_df: DataFrame, quarantine: str
     return store.commit(spark, name, new_cells, new_marks)
 
 
-def cells_apply_mutations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    name = new_table(spark, "cells_apply_mutations", declared_families(spark, sf_dir))
-    load_log(spark, name, mutations(spark, sf_dir), quarantine=work_dir(spark, "cells_quarantine"))
+def cells_apply_mutations(spark: SparkSession, input_dir: str) -> DataFrame:
+    name = new_table(spark, "cells_apply_mutations", declared_families(spark, input_dir))
+    load_log(spark, name, mutations(spark, input_dir), quarantine=work_dir(spark, "cells_quarantine"))
     return store.cells(spark, name)
 
 
-def cells_invalid_mutations(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cells_invalid_mutations(spark: SparkSession, input_dir: str) -> DataFrame:
     out = work_dir(spark, "cells_invalid_mutations")
-    sinks.write_table(C.invalid_mutations(mutations(spark, sf_dir), declared_families(spark, sf_dir)), out)
+    sinks.write_table(C.invalid_mutations(mutations(spark, input_dir), declared_families(spark, input_dir)), out)
     return spark.read.parquet(out)
 
 
-def cells_create_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    name = new_table(spark, "cells_create_table", declared_families(spark, sf_dir))
+def cells_create_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    name = new_table(spark, "cells_create_table", declared_families(spark, input_dir))
     return store.families_frame(spark, store.families(spark, name))
 
 
@@ -89,9 +89,9 @@ def put_cells(spark: SparkSession, name: str, puts: DataFrame, quarantine: str,
     return store.cells(spark, name)
 
 
-def cells_put(spark: SparkSession, sf_dir: str) -> DataFrame:
-    name = new_table(spark, "cells_put", declared_families(spark, sf_dir))
-    return put_cells(spark, name, mutations(spark, sf_dir), work_dir(spark, "cells_put_rejected"))
+def cells_put(spark: SparkSession, input_dir: str) -> DataFrame:
+    name = new_table(spark, "cells_put", declared_families(spark, input_dir))
+    return put_cells(spark, name, mutations(spark, input_dir), work_dir(spark, "cells_put_rejected"))
 
 
 # The family user records are written to: one version per cell.
@@ -99,9 +99,9 @@ USER_FAMILY = C.Family("info", 1, "SNAPPY")
 USER_COLUMNS = ["sex", "age", "occupation", "zipcode"]
 
 
-def cells_put_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cells_put_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Typed user rows written as cells of the info family, one per non-NULL column, at version 0."""
-    users = delimited.users(read_table(spark, sf_dir, "t_user"))
+    users = delimited.users(read_table(spark, input_dir, "t_user"))
     puts = C.wide_to_puts(users, "user_id", USER_FAMILY.family, 0, USER_COLUMNS)
     log_df = puts.select(F.lit(None).cast("bigint").alias("mutation_id"), F.lit(C.PUT).alias("op"), *C.CELL_COLUMNS)
     name = new_table(spark, "cells_put_rows", [USER_FAMILY])
@@ -109,68 +109,68 @@ def cells_put_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.cells(spark, name)
 
 
-def applied(spark: SparkSession, sf_dir: str, job: str) -> str:
-    name = new_table(spark, job, declared_families(spark, sf_dir))
-    load_log(spark, name, mutations(spark, sf_dir))
+def applied(spark: SparkSession, input_dir: str, job: str) -> str:
+    name = new_table(spark, job, declared_families(spark, input_dir))
+    load_log(spark, name, mutations(spark, input_dir))
     return name
 
 
-def cells_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return C.sorted_scan(store.cells(spark, applied(spark, sf_dir, "cells_scan")))
+def cells_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    return C.sorted_scan(store.cells(spark, applied(spark, input_dir, "cells_scan")))
 
 
 DEFAULT_GET_KEYS = ("demo_student", "no_such_row")
 
 
-def cells_get(spark: SparkSession, sf_dir: str, keys=DEFAULT_GET_KEYS) -> DataFrame:
-    return C.get(store.cells(spark, applied(spark, sf_dir, "cells_get")), list(keys))
+def cells_get(spark: SparkSession, input_dir: str, keys=DEFAULT_GET_KEYS) -> DataFrame:
+    return C.get(store.cells(spark, applied(spark, input_dir, "cells_get")), list(keys))
 
 
-def cells_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    name = applied(spark, sf_dir, "cells_rows")
+def cells_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    name = applied(spark, input_dir, "cells_rows")
     fams = [f.family for f in store.families(spark, name)]
     return C.logical_rows(C.scan(store.cells(spark, name)), fams)
 
 
-def cells_delete_rows(spark: SparkSession, sf_dir: str, keys=("demo_student",)) -> DataFrame:
-    name = applied(spark, sf_dir, "cells_delete_rows")
+def cells_delete_rows(spark: SparkSession, input_dir: str, keys=("demo_student",)) -> DataFrame:
+    name = applied(spark, input_dir, "cells_delete_rows")
     remaining = C.delete_rows(store.cells(spark, name), list(keys))
     store.commit(spark, name, remaining, store.tombstones(spark, name))
     return store.cells(spark, name)
 
 
-def cells_add_family(spark: SparkSession, sf_dir: str, family: str = "history",
+def cells_add_family(spark: SparkSession, input_dir: str, family: str = "history",
                      max_versions: int = C.ALL_VERSIONS, compression: str = "GZ") -> DataFrame:
-    name = new_table(spark, "cells_add_family", declared_families(spark, sf_dir))
+    name = new_table(spark, "cells_add_family", declared_families(spark, input_dir))
     fams = store.add_family(spark, name, C.Family(family, max_versions, compression))
     return store.families_frame(spark, fams)
 
 
-def cells_set_max_versions(spark: SparkSession, sf_dir: str, family: str = "info",
+def cells_set_max_versions(spark: SparkSession, input_dir: str, family: str = "info",
                            versions: int = C.ALL_VERSIONS) -> DataFrame:
-    name = new_table(spark, "cells_set_max_versions", declared_families(spark, sf_dir))
+    name = new_table(spark, "cells_set_max_versions", declared_families(spark, input_dir))
     store.set_max_versions(spark, name, family, versions)
-    load_log(spark, name, mutations(spark, sf_dir))
+    load_log(spark, name, mutations(spark, input_dir))
     return store.cells(spark, name).where(F.col("family") == family)
 
 
-def cells_drop_family(spark: SparkSession, sf_dir: str, family: str = "notes") -> DataFrame:
-    name = applied(spark, sf_dir, "cells_drop_family")
+def cells_drop_family(spark: SparkSession, input_dir: str, family: str = "notes") -> DataFrame:
+    name = applied(spark, input_dir, "cells_drop_family")
     store.drop_family(spark, name, family)
     return C.scan(store.cells(spark, name))
 
 
-def cells_drop_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cells_drop_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Create the table, drop it, and report each declared family with whether the table still exists."""
-    name = new_table(spark, "cells_drop_table", declared_families(spark, sf_dir))
+    name = new_table(spark, "cells_drop_table", declared_families(spark, input_dir))
     fams = store.families(spark, name)
     store.drop_table(spark, name)
     exists = spark.catalog.tableExists(name)
     return store.families_frame(spark, fams).withColumn("table_exists", F.lit(exists))
 
 
-def cells_format(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return C.format_cells(C.scan(store.cells(spark, applied(spark, sf_dir, "cells_format"))))
+def cells_format(spark: SparkSession, input_dir: str) -> DataFrame:
+    return C.format_cells(C.scan(store.cells(spark, applied(spark, input_dir, "cells_format"))))
 
 
 def lifecycle(spark: SparkSession, name: str, fams: list[C.Family], log_df: DataFrame, key: str,
@@ -190,12 +190,12 @@ def lifecycle(spark: SparkSession, name: str, fams: list[C.Family], log_df: Data
     return spark.read.parquet(f"{result_path}/scan", f"{result_path}/get", f"{result_path}/scan_after_delete")
 
 
-def cells_lifecycle(spark: SparkSession, sf_dir: str, key: str = "demo_student") -> DataFrame:
-    return lifecycle(spark, f"{DATABASE}.cells_lifecycle", declared_families(spark, sf_dir),
-                     mutations(spark, sf_dir), key, work_dir(spark, "cells_lifecycle"))
+def cells_lifecycle(spark: SparkSession, input_dir: str, key: str = "demo_student") -> DataFrame:
+    return lifecycle(spark, f"{DATABASE}.cells_lifecycle", declared_families(spark, input_dir),
+                     mutations(spark, input_dir), key, work_dir(spark, "cells_lifecycle"))
 
 
-def cells_family_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cells_family_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Storage statistics per declared family after applying the log."""
-    name = applied(spark, sf_dir, "cells_family_stats")
+    name = applied(spark, input_dir, "cells_family_stats")
     return C.family_stats(store.cells(spark, name), store.families(spark, name))

@@ -11,16 +11,16 @@ from quarry.session import read_table, work_dir
 from quarry.sources import corpus, sinks
 
 
-def corpus_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "corpus_files", spread_out=True)
+def corpus_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "corpus_files", spread_out=True)
 
 
-def docs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return corpus.documents(corpus_files(spark, sf_dir))
+def docs(spark: SparkSession, input_dir: str) -> DataFrame:
+    return corpus.documents(corpus_files(spark, input_dir))
 
 
-def term_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return I.term_frequency(docs(spark, sf_dir))
+def term_frequency(spark: SparkSession, input_dir: str) -> DataFrame:
+    return I.term_frequency(docs(spark, input_dir))
 
 
 def write_formatted_index(files: DataFrame, out_dir: str, mode: str) -> DataFrame:
@@ -30,15 +30,15 @@ def write_formatted_index(files: DataFrame, out_dir: str, mode: str) -> DataFram
     return lines
 
 
-def inverted_index_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def inverted_index_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     out = work_dir(spark, "inverted_index_lines")
-    write_formatted_index(corpus_files(spark, sf_dir), out, I.LINE_MODE)
+    write_formatted_index(corpus_files(spark, input_dir), out, I.LINE_MODE)
     return _read_back(spark, out)
 
 
-def inverted_index_whole_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def inverted_index_whole_files(spark: SparkSession, input_dir: str) -> DataFrame:
     out = work_dir(spark, "inverted_index_whole_files")
-    write_formatted_index(corpus_files(spark, sf_dir), out, I.WHOLE_FILE_MODE)
+    write_formatted_index(corpus_files(spark, input_dir), out, I.WHOLE_FILE_MODE)
     return _read_back(spark, out)
 
 
@@ -49,61 +49,61 @@ def _read_back(spark: SparkSession, out: str) -> DataFrame:
     return text.select(term.alias("term"), F.col("value").alias("line"))
 
 
-def inverted_index_docsets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return I.doc_sets(term_frequency(spark, sf_dir))
+def inverted_index_docsets(spark: SparkSession, input_dir: str) -> DataFrame:
+    return I.doc_sets(term_frequency(spark, input_dir))
 
 
-def inverted_index_nested(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return I.nested_postings(term_frequency(spark, sf_dir))
+def inverted_index_nested(spark: SparkSession, input_dir: str) -> DataFrame:
+    return I.nested_postings(term_frequency(spark, input_dir))
 
 
-def doc_id_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return I.doc_id_collisions(docs(spark, sf_dir))
+def doc_id_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    return I.doc_id_collisions(docs(spark, input_dir))
 
 
-def top_terms_by_document_frequency(spark: SparkSession, sf_dir: str, k: int = 100) -> DataFrame:
-    return I.top_terms_by_df(term_frequency(spark, sf_dir), k)
+def top_terms_by_document_frequency(spark: SparkSession, input_dir: str, k: int = 100) -> DataFrame:
+    return I.top_terms_by_df(term_frequency(spark, input_dir), k)
 
 
 DEFAULT_QUERY_TERMS = ("xi", "so", "velvel")
 
 
-def index_lookup_all_terms(spark: SparkSession, sf_dir: str, terms=DEFAULT_QUERY_TERMS) -> DataFrame:
-    return I.lookup_all_terms(term_frequency(spark, sf_dir), list(terms))
+def index_lookup_all_terms(spark: SparkSession, input_dir: str, terms=DEFAULT_QUERY_TERMS) -> DataFrame:
+    return I.lookup_all_terms(term_frequency(spark, input_dir), list(terms))
 
 
-def tfidf_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    d = docs(spark, sf_dir)
+def tfidf_weights(spark: SparkSession, input_dir: str) -> DataFrame:
+    d = docs(spark, input_dir)
     n_docs = d.agg(F.count_distinct("doc_id")).scalar()
     return I.tfidf(I.term_frequency(d), n_docs)
 
 
-def corpus_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    d = docs(spark, sf_dir)
+def corpus_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    d = docs(spark, input_dir)
     return I.corpus_stats(d, I.term_frequency(d))
 
 
-def corpus_distinct_terms_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return I.corpus_size_approx(docs(spark, sf_dir))
+def corpus_distinct_terms_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    return I.corpus_size_approx(docs(spark, input_dir))
 
 
-def term_heavy_hitters_approx(spark: SparkSession, sf_dir: str, share: float = 0.001) -> DataFrame:
-    return I.heavy_hitters(term_frequency(spark, sf_dir), share)
+def term_heavy_hitters_approx(spark: SparkSession, input_dir: str, share: float = 0.001) -> DataFrame:
+    return I.heavy_hitters(term_frequency(spark, input_dir), share)
 
 
-def list_corpus_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return corpus.list_files(corpus_files(spark, sf_dir))
+def list_corpus_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    return corpus.list_files(corpus_files(spark, input_dir))
 
 
 SOURCE_ROOT = "hdfs://namenode.corpus.test/corpus/"
 TARGET_ROOT = "hdfs://namenode.corpus.test/corpus_copy/"
 
 
-def distributed_file_copy(spark: SparkSession, sf_dir: str, source_root: str = SOURCE_ROOT,
+def distributed_file_copy(spark: SparkSession, input_dir: str, source_root: str = SOURCE_ROOT,
                           target_root: str = TARGET_ROOT) -> DataFrame:
     """Copy the corpus tree; the copy lands in a fresh work folder standing in for ``target_root``."""
     physical = work_dir(spark, "distributed_file_copy")
-    copied = file_copy.copy_tree(corpus_files(spark, sf_dir), source_root, target_root, physical)
+    copied = file_copy.copy_tree(corpus_files(spark, input_dir), source_root, target_root, physical)
     out = f"{physical}/_manifest"
     sinks.write_table(copied, out)
     return spark.read.parquet(out)

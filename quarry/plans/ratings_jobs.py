@@ -10,25 +10,25 @@ from quarry.session import read_table, table_path, work_dir
 from quarry.sources import delimited, sinks, versioned
 
 
-def load_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return delimited.users(read_table(spark, sf_dir, "t_user"))
+def load_users(spark: SparkSession, input_dir: str) -> DataFrame:
+    return delimited.users(read_table(spark, input_dir, "t_user"))
 
 
-def load_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return delimited.movies(read_table(spark, sf_dir, "t_movie"))
+def load_movies(spark: SparkSession, input_dir: str) -> DataFrame:
+    return delimited.movies(read_table(spark, input_dir, "t_movie"))
 
 
-def load_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return delimited.ratings(read_table(spark, sf_dir, "t_rating"))
+def load_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
+    return delimited.ratings(read_table(spark, input_dir, "t_rating"))
 
 
-def register_rating_tables(spark: SparkSession, sf_dir: str, database: str = "ratings") -> DataFrame:
+def register_rating_tables(spark: SparkSession, input_dir: str, database: str = "ratings") -> DataFrame:
     """Declare the three line tables in place as commented external tables plus typed views.
 
     Returns one row per declared table with its row count, read through the
     typed view, so the declaration is exercised over the whole data.
     """
-    locations = {name: table_path(sf_dir, name) for name in ("t_user", "t_movie", "t_rating")}
+    locations = {name: table_path(input_dir, name) for name in ("t_user", "t_movie", "t_rating")}
     delimited.register_text_tables(spark, database, locations, file_format="parquet",
                                    db_location=work_dir(spark, "register_rating_tables"))
     parts = [
@@ -39,59 +39,59 @@ def register_rating_tables(spark: SparkSession, sf_dir: str, database: str = "ra
     return spark.sql(" UNION ALL ".join(parts))
 
 
-def avg_rating_by_age(spark: SparkSession, sf_dir: str, movie: int = 2116) -> DataFrame:
-    return R.avg_rating_by_age(load_ratings(spark, sf_dir), load_users(spark, sf_dir), movie)
+def avg_rating_by_age(spark: SparkSession, input_dir: str, movie: int = 2116) -> DataFrame:
+    return R.avg_rating_by_age(load_ratings(spark, input_dir), load_users(spark, input_dir), movie)
 
 
-def top_rated_by_segment(spark: SparkSession, sf_dir: str, sex: str = "M", threshold: int = 50,
+def top_rated_by_segment(spark: SparkSession, input_dir: str, sex: str = "M", threshold: int = 50,
                          k: int = 10) -> DataFrame:
-    return R.top_rated_by_segment(load_ratings(spark, sf_dir), load_users(spark, sf_dir),
-                                  load_movies(spark, sf_dir), sex, threshold, k)
+    return R.top_rated_by_segment(load_ratings(spark, input_dir), load_users(spark, input_dir),
+                                  load_movies(spark, input_dir), sex, threshold, k)
 
 
-def top_rated_per_age(spark: SparkSession, sf_dir: str, k: int = 10, threshold: int = 50) -> DataFrame:
-    return R.top_rated_per_age(load_ratings(spark, sf_dir), load_users(spark, sf_dir), k, threshold)
+def top_rated_per_age(spark: SparkSession, input_dir: str, k: int = 10, threshold: int = 50) -> DataFrame:
+    return R.top_rated_per_age(load_ratings(spark, input_dir), load_users(spark, input_dir), k, threshold)
 
 
-def top_rater_favourites(spark: SparkSession, sf_dir: str, sex: str = "F", k: int = 10) -> DataFrame:
-    return R.top_rater_favourites(load_ratings(spark, sf_dir), load_users(spark, sf_dir),
-                                  load_movies(spark, sf_dir), sex, k)
+def top_rater_favourites(spark: SparkSession, input_dir: str, sex: str = "F", k: int = 10) -> DataFrame:
+    return R.top_rater_favourites(load_ratings(spark, input_dir), load_users(spark, input_dir),
+                                  load_movies(spark, input_dir), sex, k)
 
 
-def segment_favourites(spark: SparkSession, sf_dir: str, sex: str = "F", k: int = 10) -> DataFrame:
-    return R.segment_favourites(load_ratings(spark, sf_dir), load_users(spark, sf_dir),
-                                load_movies(spark, sf_dir), sex, k)
+def segment_favourites(spark: SparkSession, input_dir: str, sex: str = "F", k: int = 10) -> DataFrame:
+    return R.segment_favourites(load_ratings(spark, input_dir), load_users(spark, input_dir),
+                                load_movies(spark, input_dir), sex, k)
 
 
-def most_active_rater(spark: SparkSession, sf_dir: str, sex: str = "F") -> DataFrame:
-    return R.most_active_rater(load_ratings(spark, sf_dir), load_users(spark, sf_dir), sex)
+def most_active_rater(spark: SparkSession, input_dir: str, sex: str = "F") -> DataFrame:
+    return R.most_active_rater(load_ratings(spark, input_dir), load_users(spark, input_dir), sex)
 
 
-def movie_rating_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return R.movie_rating_stats(load_ratings(spark, sf_dir))
+def movie_rating_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.movie_rating_stats(load_ratings(spark, input_dir))
 
 
-def segment_rating_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return R.segment_rating_gap(load_ratings(spark, sf_dir), load_users(spark, sf_dir))
+def segment_rating_gap(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.segment_rating_gap(load_ratings(spark, input_dir), load_users(spark, input_dir))
 
 
-def movie_distinct_raters_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return R.movie_distinct_raters_approx(load_ratings(spark, sf_dir))
+def movie_distinct_raters_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.movie_distinct_raters_approx(load_ratings(spark, input_dir))
 
 
-def movie_rating_median_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return R.movie_rating_median_approx(load_ratings(spark, sf_dir))
+def movie_rating_median_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.movie_rating_median_approx(load_ratings(spark, input_dir))
 
 
-def rating_by_movie_age(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return R.rating_by_movie_age(load_ratings(spark, sf_dir), load_users(spark, sf_dir))
+def rating_by_movie_age(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.rating_by_movie_age(load_ratings(spark, input_dir), load_users(spark, input_dir))
 
 
-def ratings_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ratings_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
     """Unusable rating lines with their reason, written to a quarantine table."""
-    ratings = delimited.ratings(read_table(spark, sf_dir, "t_rating"), keep_line=True)
+    ratings = delimited.ratings(read_table(spark, input_dir, "t_rating"), keep_line=True)
     out = work_dir(spark, "ratings_orphans")
-    sinks.write_table(R.ratings_orphans(ratings, load_users(spark, sf_dir), load_movies(spark, sf_dir)), out)
+    sinks.write_table(R.ratings_orphans(ratings, load_users(spark, input_dir), load_movies(spark, input_dir)), out)
     return spark.read.parquet(out)
 
 
@@ -124,9 +124,9 @@ def upsert_latest_ratings(batch: DataFrame, table_root: str, batch_no: int) -> D
     return spark.read.parquet(path)
 
 
-def ratings_upsert_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return upsert_latest_ratings(load_ratings(spark, sf_dir), work_dir(spark, "ratings_upsert_latest"), 0)
+def ratings_upsert_latest(spark: SparkSession, input_dir: str) -> DataFrame:
+    return upsert_latest_ratings(load_ratings(spark, input_dir), work_dir(spark, "ratings_upsert_latest"), 0)
 
 
-def genre_rating_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return R.genre_rating_stats(load_ratings(spark, sf_dir), load_movies(spark, sf_dir))
+def genre_rating_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.genre_rating_stats(load_ratings(spark, input_dir), load_movies(spark, input_dir))

@@ -9,8 +9,8 @@ from quarry.operators import recommend as M
 from quarry.plans.ratings_jobs import load_movies, load_ratings, load_users
 
 
-def rating_baselines(spark: SparkSession, sf_dir: str, passes: int = 10) -> DataFrame:
-    mu, n, movie_bias, user_bias = M.fit_baselines(load_ratings(spark, sf_dir), passes)
+def rating_baselines(spark: SparkSession, input_dir: str, passes: int = 10) -> DataFrame:
+    mu, n, movie_bias, user_bias = M.fit_baselines(load_ratings(spark, input_dir), passes)
     return M.baselines_table(mu, n, movie_bias, user_bias)
 
 
@@ -19,17 +19,17 @@ def is_held_out():
     return (F.col("user_id") + F.col("movie_id")) % 10 == 0
 
 
-def rating_prediction_lowrank(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rating_prediction_lowrank(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit on the training split, predict every held-out row (repeats kept)."""
-    ratings = M.complete_ratings(load_ratings(spark, sf_dir)).withColumn("rate", F.col("rate").cast("tinyint"))
+    ratings = M.complete_ratings(load_ratings(spark, input_dir)).withColumn("rate", F.col("rate").cast("tinyint"))
     model = M.fit_factor_model(ratings.where(~is_held_out()))
     held = ratings.where(is_held_out())
     return model.predict(held).select("user_id", "movie_id", "rate", "prediction")
 
 
-def user_top_recommendations(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
-    ratings = load_ratings(spark, sf_dir)
-    users = load_users(spark, sf_dir).select("user_id").join(ratings.select("user_id"), "user_id",
+def user_top_recommendations(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
+    ratings = load_ratings(spark, input_dir)
+    users = load_users(spark, input_dir).select("user_id").join(ratings.select("user_id"), "user_id",
                                                              "left_semi")
     model = M.fit_factor_model(ratings)
-    return M.recommend_unrated(model, users, ratings, load_movies(spark, sf_dir), k)
+    return M.recommend_unrated(model, users, ratings, load_movies(spark, input_dir), k)

@@ -19,8 +19,8 @@ from quarry.sources.traffic_log import parse_lines, with_event_reason
 TOTAL_COLUMNS = ["phone", "upload", "download", "total"]
 
 
-def flow_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "flow_log")
+def flow_log(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "flow_log")
 
 
 def write_totals_text(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -36,9 +36,9 @@ def write_totals_text(lines: DataFrame, out_dir: str) -> DataFrame:
     return ordered
 
 
-def traffic_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def traffic_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per-phone totals as sorted tab-separated text; fails on any bad line."""
-    return write_totals_text(flow_log(spark, sf_dir), work_dir(spark, "traffic_totals"))
+    return write_totals_text(flow_log(spark, input_dir), work_dir(spark, "traffic_totals"))
 
 
 def checked_totals(lines: DataFrame, totals_path: str, quarantine_path: str) -> DataFrame:
@@ -59,34 +59,34 @@ def checked_totals(lines: DataFrame, totals_path: str, quarantine_path: str) ->
     return lines.sparkSession.read.parquet(totals_path)
 
 
-def traffic_totals_checked(spark: SparkSession, sf_dir: str) -> DataFrame:
+def traffic_totals_checked(spark: SparkSession, input_dir: str) -> DataFrame:
     out = work_dir(spark, "traffic_totals_checked")
-    return checked_totals(flow_log(spark, sf_dir), f"{out}/totals", f"{out}/quarantine")
+    return checked_totals(flow_log(spark, input_dir), f"{out}/totals", f"{out}/quarantine")
 
 
-def traffic_bad_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def traffic_bad_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rejected lines with the first failing reason, written to a quarantine table."""
     out = work_dir(spark, "traffic_bad_lines")
-    sinks.write_table(T.bad_lines(parse_lines(flow_log(spark, sf_dir))), out)
+    sinks.write_table(T.bad_lines(parse_lines(flow_log(spark, input_dir))), out)
     return spark.read.parquet(out)
 
 
-def traffic_totals_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lines = T.dedup_within_file(flow_log(spark, sf_dir))
+def traffic_totals_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    lines = T.dedup_within_file(flow_log(spark, input_dir))
     return T.phone_totals(T.valid_only(parse_lines(lines)), with_lines=True)
 
 
-def event_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def event_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Valid lines that also carry an epoch-millisecond event time."""
-    return T.valid_only(with_event_reason(parse_lines(flow_log(spark, sf_dir))))
+    return T.valid_only(with_event_reason(parse_lines(flow_log(spark, input_dir))))
 
 
-def traffic_late_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return T.late_lines(event_lines(spark, sf_dir))
+def traffic_late_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    return T.late_lines(event_lines(spark, input_dir))
 
 
-def traffic_top_phones(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
-    return T.top_phones(T.phone_totals(T.valid_only(parse_lines(flow_log(spark, sf_dir)))), k)
+def traffic_top_phones(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
+    return T.top_phones(T.phone_totals(T.valid_only(parse_lines(flow_log(spark, input_dir)))), k)
 
 
 def write_daily_totals(valid: DataFrame, table_path: str) -> None:
@@ -100,19 +100,19 @@ def write_daily_totals(valid: DataFrame, table_path: str) -> None:
     sinks.replace_partitions(daily.repartitionByRange("day", "phone"), table_path, ["day"])
 
 
-def traffic_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def traffic_daily_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     table = work_dir(spark, "traffic_daily_totals")
-    write_daily_totals(event_lines(spark, sf_dir), table)
+    write_daily_totals(event_lines(spark, input_dir), table)
     return spark.read.parquet(table).select("day", "phone", "upload", "download", "total", "lines")
 
 
-def traffic_distinct_phones_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return T.distinct_phones_per_day(event_lines(spark, sf_dir))
+def traffic_distinct_phones_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    return T.distinct_phones_per_day(event_lines(spark, input_dir))
 
 
-def traffic_bytes_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return T.bytes_quantiles(T.valid_only(parse_lines(flow_log(spark, sf_dir))))
+def traffic_bytes_quantiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    return T.bytes_quantiles(T.valid_only(parse_lines(flow_log(spark, input_dir))))
 
 
-def traffic_category_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return T.category_daily(event_lines(spark, sf_dir))
+def traffic_category_daily(spark: SparkSession, input_dir: str) -> DataFrame:
+    return T.category_daily(event_lines(spark, input_dir))

@@ -66,8 +66,8 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/quarry/{job}/{uuid.uuid4().hex}"
 
 
-def table_path(sf_dir: str, name: str) -> str:
-    return os.path.join(sf_dir, f"{name}.parquet")
+def table_path(input_dir: str, name: str) -> str:
+    return os.path.join(input_dir, f"{name}.parquet")
 
 
 def spread(df):
@@ -85,9 +85,9 @@ def spread(df):
     return df
 
 
-def read_table(spark: SparkSession, sf_dir: str, name: str, spread_out: bool = False):
+def read_table(spark: SparkSession, input_dir: str, name: str, spread_out: bool = False):
     """Read one Parquet table of an input folder, optionally spread over the cores (see ``spread``)."""
-    df = spark.read.parquet(table_path(sf_dir, name))
+    df = spark.read.parquet(table_path(input_dir, name))
     return spread(df) if spread_out else df
 
 

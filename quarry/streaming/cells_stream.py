@@ -65,9 +65,9 @@ def read_cells(spark: SparkSession, root: str) -> DataFrame:
     return _read_state(spark, root, n or 0)[0]
 
 
-def cells_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cells_upsert_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     base = work_dir(spark, "cells_upsert_stream")
-    families = C.family_settings(read_table(spark, sf_dir, "cell_families"))
-    run_cell_stream(spark, table_path(sf_dir, "cell_mutations"), f"{base}/cells", f"{base}/quarantine",
+    families = C.family_settings(read_table(spark, input_dir, "cell_families"))
+    run_cell_stream(spark, table_path(input_dir, "cell_mutations"), f"{base}/cells", f"{base}/quarantine",
                     f"{base}/_checkpoint", families)
     return read_cells(spark, f"{base}/cells")

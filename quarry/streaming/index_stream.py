@@ -38,7 +38,7 @@ def read_index(spark: SparkSession, table: str) -> DataFrame:
     return changelog.read_partials(spark, table, ["term", "doc_id"], ["tf"], INDEX_SCHEMA)
 
 
-def inverted_index_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+def inverted_index_incremental(spark: SparkSession, input_dir: str) -> DataFrame:
     base = work_dir(spark, "inverted_index_incremental")
-    run_incremental_index(spark, table_path(sf_dir, "corpus_files"), f"{base}/index", f"{base}/_checkpoint")
+    run_incremental_index(spark, table_path(input_dir, "corpus_files"), f"{base}/index", f"{base}/_checkpoint")
     return read_index(spark, f"{base}/index")

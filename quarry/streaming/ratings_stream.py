@@ -35,9 +35,9 @@ def run_running_avg(spark: SparkSession, source: str, table: str, checkpoint: st
     _start(per_movie, table, checkpoint)
 
 
-def ratings_running_avg_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ratings_running_avg_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     base = work_dir(spark, "ratings_running_avg_stream")
-    run_running_avg(spark, table_path(sf_dir, "t_rating"), f"{base}/per_movie", f"{base}/_checkpoint")
+    run_running_avg(spark, table_path(input_dir, "t_rating"), f"{base}/per_movie", f"{base}/_checkpoint")
     return changelog.read_updates(spark, f"{base}/per_movie", ["movie_id"], RUNNING_SCHEMA)
 
 
@@ -55,7 +55,7 @@ def run_daily(spark: SparkSession, source: str, table: str, checkpoint: str,
     _start(daily, table, checkpoint)
 
 
-def ratings_daily_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ratings_daily_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     base = work_dir(spark, "ratings_daily_stream")
-    run_daily(spark, table_path(sf_dir, "t_rating"), f"{base}/daily", f"{base}/_checkpoint")
+    run_daily(spark, table_path(input_dir, "t_rating"), f"{base}/daily", f"{base}/_checkpoint")
     return changelog.read_updates(spark, f"{base}/daily", ["movie_id", "day"], DAILY_SCHEMA)

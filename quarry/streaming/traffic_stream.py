@@ -53,9 +53,9 @@ def read_totals(spark: SparkSession, table: str) -> DataFrame:
     return changelog.read_updates(spark, table, ["phone"], TOTALS_SCHEMA)
 
 
-def traffic_totals_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def traffic_totals_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     base = work_dir(spark, "traffic_totals_stream")
-    run_totals_stream(spark, table_path(sf_dir, "flow_log"), f"{base}/totals", f"{base}/quarantine",
+    run_totals_stream(spark, table_path(input_dir, "flow_log"), f"{base}/totals", f"{base}/quarantine",
                       f"{base}/_checkpoint")
     return read_totals(spark, f"{base}/totals")
 
@@ -84,8 +84,8 @@ def read_hourly(spark: SparkSession, table: str) -> DataFrame:
     return changelog.read_updates(spark, table, ["phone", "window_start"], HOURLY_SCHEMA)
 
 
-def traffic_hourly_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def traffic_hourly_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     base = work_dir(spark, "traffic_hourly_stream")
-    run_hourly_stream(spark, table_path(sf_dir, "flow_log"), f"{base}/hourly", f"{base}/quarantine",
+    run_hourly_stream(spark, table_path(input_dir, "flow_log"), f"{base}/hourly", f"{base}/quarantine",
                       f"{base}/_checkpoint")
     return read_hourly(spark, f"{base}/hourly")
