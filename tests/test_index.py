@@ -148,3 +148,12 @@ def test_listing_and_copy(spark, odd_dir, files, tmp_root):
 def test_index_plan_has_no_python(spark, odd_dir):
     plan = J.term_frequency(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+def test_exchanges_do_not_grow_with_files(spark):
+    def exchanges(n):
+        docs = _docs(spark, [(f"/c/{i}.txt", f"w{i % 3} common") for i in range(n)])
+        df = I.format_postings(I.nested_postings(I.term_frequency(docs)))
+        df.collect()
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    assert exchanges(3) == exchanges(40)

@@ -184,3 +184,15 @@ def test_event_time_out_of_range_is_rejected(spark):
                                "file_name string, arrived_at timestamp, line string")
     valid = T.valid_only(J.with_event_reason(parse_lines(df)))
     assert [r["lines"] for r in T.daily_totals(valid).collect()] == [1]
+
+
+def test_hot_phone_is_pre_aggregated(spark):
+    # Made-up lines: one phone holds a third of all lines.
+    rows = [("f", dt.datetime(2022, 3, 1), f"t\t{'hot' if i % 3 == 0 else 'p%d' % i}\tx\tx\tx\tx\tx\tx\t{i}\t1")
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "file_name string, arrived_at timestamp, line string").repartition(6)
+    totals = T.phone_totals(T.valid_only(parse_lines(df)))
+    got = {r["phone"]: r["upload"] for r in totals.collect()}
+    assert got["hot"] == sum(range(0, 300, 3)) and len(got) == 201
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "partial_" in plan  # map-side combine before the shuffle
