@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rater_pairs(ratings: DataFrame, users: DataFrame, user_cols: tuple[str, ...] = ("sex", "age")) -> DataFrame:
-    """Ratings joined to their users' attributes; unknown users drop out, a repeated user line counts twice."""
+def rater_pairs(ratings: DataFrame, users: DataFrame, user_cols: tuple[str, ...] = ("sex", "age"),
+                broadcast_users: bool = False) -> DataFrame:
+    """Ratings joined to their users' attributes; unknown users drop out, a repeated user line counts twice.
+
+    The join strategy is left to Spark (a broadcast below its size threshold,
+    otherwise a shuffle join with adaptive skew splitting); ``broadcast_users``
+    forces the map-side join for callers who know the user table is small.
+    """
     u = users.where(F.col("user_id").isNotNull()).select("user_id", *user_cols)
-    return ratings.join(u, "user_id", "inner")
+    return ratings.join(F.broadcast(u) if broadcast_users else u, "user_id", "inner")
 
 
 def avg_rating_by_age(ratings: DataFrame, users: DataFrame, movie: int = 2116) -> DataFrame:
@@ -27,21 +33,22 @@ def avg_rating_by_age(ratings: DataFrame, users: DataFrame, movie: int = 2116) -
     return out.orderBy(F.col("age").asc_nulls_first())
 
 
-def segment_movie_stats(ratings: DataFrame, users: DataFrame, sex: str) -> DataFrame:
+def segment_movie_stats(ratings: DataFrame, users: DataFrame, sex: str, broadcast_users: bool = False) -> DataFrame:
     """Per movie, mean rating and number of rating pairs from users of one sex (compared exactly)."""
-    pairs = rater_pairs(ratings.select("user_id", "movie_id", "rate"), users, ("sex",)).where(F.col("sex") == sex)
+    pairs = rater_pairs(ratings.select("user_id", "movie_id", "rate"), users, ("sex",), broadcast_users) \
+        .where(F.col("sex") == sex)
     return pairs.groupBy("movie_id").agg(F.avg("rate").alias("avg_rate"), F.count(F.lit(1)).alias("rate_cnt"))
 
 
 def top_rated_by_segment(ratings: DataFrame, users: DataFrame, movies: DataFrame, sex: str = "M",
-                         threshold: int = 50, k: int = 10) -> DataFrame:
+                         threshold: int = 50, k: int = 10, broadcast_users: bool = False) -> DataFrame:
     """The k best-rated movies of one sex among movies it rated more than ``threshold`` times.
 
     Aggregation runs before titles are joined, so the join sees one row per
     qualifying movie; the limit runs after the join, so a movie without a
     title row takes no slot.
     """
-    stats = segment_movie_stats(ratings, users, sex).where(F.col("rate_cnt") > threshold)
+    stats = segment_movie_stats(ratings, users, sex, broadcast_users).where(F.col("rate_cnt") > threshold)
     titled = stats.join(movies.select("movie_id", "movie_name"), "movie_id", "inner")
     top = titled.orderBy(F.col("avg_rate").desc_nulls_last(), F.col("movie_id").asc(),
                          F.col("movie_name").asc()).limit(k)
