@@ -18,10 +18,10 @@ def _fail(message: Column | str) -> Column:
     return F.raise_error(message if isinstance(message, Column) else F.lit(message))
 
 
-def checked_sum(c: str) -> Column:
+def checked_sum(c: Column | str) -> Column:
     """Sum of a BIGINT column that fails the job instead of leaving BIGINT range."""
     s = F.try_sum(c)
-    return F.when(s.isNull() & (F.count(c) > 0), _fail(f"sum of {c} leaves BIGINT range")).otherwise(s)
+    return F.when(s.isNull() & (F.count(c) > 0), _fail("sum leaves BIGINT range")).otherwise(s)
 
 
 def checked_add(a: Column | str, b: Column | str) -> Column:
@@ -155,3 +155,17 @@ def category_daily(valid: DataFrame) -> DataFrame:
     )
     return out.select("day", "category", "lines", "upload", "download",
                       checked_add("upload", "download").alias("total"))
+
+
+def top_hosts_per_category(valid: DataFrame, k: int = 5) -> DataFrame:
+    """Per site category, the k hosts with the most bytes (ties by host in byte order), ranked 1..k.
+
+    Bytes are summed per (category, host) with map-side combining first; the
+    ranking window then sees one row per host, and its ``rank <= k`` filter
+    becomes a per-partition group limit ahead of the shuffle by category.
+    """
+    per_host = valid.groupBy("category", "host").agg(
+        checked_sum(checked_add("upload", "download")).alias("bytes"), F.count(F.lit(1)).alias("lines"))
+    w = Window.partitionBy("category").orderBy(F.col("bytes").desc(), F.col("host").asc())
+    ranked = per_host.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("category", F.col("rank").cast("int").alias("rank"), "host", "bytes", "lines")

@@ -116,3 +116,7 @@ def traffic_bytes_quantiles_approx(spark: SparkSession, input_dir: str) -> DataF
 
 def traffic_category_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     return T.category_daily(event_lines(spark, input_dir))
+
+
+def traffic_top_hosts(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
+    return T.top_hosts_per_category(T.valid_only(parse_lines(flow_log(spark, input_dir))), k)

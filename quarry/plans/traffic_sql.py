@@ -62,3 +62,10 @@ TRAFFIC_CATEGORY_DAILY_SQL = f"""
 SELECT CAST(epoch_ms(event_ms) AS DATE) AS day, category, count(*) AS lines, CAST(sum(upload) AS BIGINT) AS upload,
        CAST(sum(download) AS BIGINT) AS download, CAST(sum(upload) + sum(download) AS BIGINT) AS total
 FROM {_EVENT_VALID} GROUP BY 1, 2"""
+
+TRAFFIC_TOP_HOSTS_SQL = f"""
+SELECT category, CAST(rank AS INTEGER) AS rank, host, bytes, lines FROM (
+  SELECT category, host, bytes, lines, row_number() OVER (PARTITION BY category ORDER BY bytes DESC, host) AS rank
+  FROM (SELECT category, f_host AS host, CAST(sum(upload + download) AS BIGINT) AS bytes, count(*) AS lines
+        FROM (SELECT *, string_split(line, chr(9))[5] AS f_host FROM {_VALID}) GROUP BY category, f_host))
+WHERE rank <= 5"""

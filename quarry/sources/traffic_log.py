@@ -1,7 +1,7 @@
 """Gateway traffic log lines: tab-separated fields, read positionally.
 
 Field positions (zero-based): 0 event time in epoch milliseconds, 1 phone
-number, 5 site category, 8 upload bytes, 9 download bytes. Fields are split at
+number, 4 host, 5 site category, 8 upload bytes, 9 download bytes. Fields are split at
 every single tab; trailing empty fields are dropped before they are counted.
 """
 
@@ -24,7 +24,7 @@ BAD_EVENT_TIME = "bad_event_time"
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add typed fields and a rejection reason to each log line.
 
-    Adds ``phone``, ``category``, ``event_ms``, ``upload``, ``download`` and
+    Adds ``phone``, ``host``, ``category``, ``event_ms``, ``upload``, ``download`` and
     ``reason`` (NULL for a valid line). ``event_ms`` is NULL when field 0 is not
     an integer; it does not affect ``reason``.
     """
@@ -44,6 +44,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.select(
         "*",
         F.get(fields, 1).alias("phone"),
+        F.get(fields, 4).alias("host"),
         F.get(fields, 5).alias("category"),
         strict_long(F.get(fields, 0)).alias("event_ms"),
         F.when(reason.isNull(), upload).alias("upload"),

@@ -64,6 +64,7 @@ CASES = [
     ("index_lookup_all_terms", X.index_lookup_all_terms, XS.INDEX_LOOKUP_ALL_TERMS_SQL),
     ("genre_rating_stats", J.genre_rating_stats, S.GENRE_RATING_STATS_SQL),
     ("traffic_category_daily", T.traffic_category_daily, TS.TRAFFIC_CATEGORY_DAILY_SQL),
+    ("traffic_top_hosts", T.traffic_top_hosts, TS.TRAFFIC_TOP_HOSTS_SQL),
 ]
 
 
