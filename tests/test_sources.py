@@ -45,12 +45,12 @@ def test_text_corpus_folder(spark, tmp_root):
 
 
 def test_text_tables_in_place(spark, tmp_root):
-    _write(f"{tmp_root}/users/part-0", "1::F::25::4::01234\n2::f::abc::::98765-4321\n".encode())
+    _write(f"{tmp_root}/users/part-0", "1::F::25::4::01234\n2::f::abc::::98765-4321\n3::\\N::+7:: ::1\n".encode())
     delimited.register_text_tables(spark, "text_db", {"t_user": f"{tmp_root}/users"},
                                    db_location=f"{tmp_root}/db")
     rows = spark.table("text_db.t_user_typed").orderBy("user_id").collect()
     assert [(r["user_id"], r["sex"], r["age"], r["occupation"], r["zipcode"]) for r in rows] == [
-        (1, "F", 25, 4, "01234"), (2, "f", None, None, "98765")]
+        (1, "F", 25, 4, "01234"), (2, "f", None, None, "98765"), (3, None, 7, None, "1")]
     spark.sql("DROP VIEW text_db.t_user_typed")
     spark.sql("DROP TABLE text_db.t_user")
     assert os.path.exists(f"{tmp_root}/users/part-0")
