@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import line_tokens, split_lines, whole_file_tokens
+from quarry.functions.text import line_tokens, split_lines, split_tokens, whole_file_tokens
 
 LINE_MODE, WHOLE_FILE_MODE = "lines", "whole_file"
 
@@ -36,8 +36,6 @@ def term_frequency(docs: DataFrame, mode: str = LINE_MODE) -> DataFrame:
 
 def term_frequency_from_lines(lines: DataFrame) -> DataFrame:
     """The line-mode index from ``(doc_id, line)`` rows, as read from real files a line at a time."""
-    from quarry.functions.text import split_tokens
-
     toks = lines.select("doc_id", F.explode(split_tokens("line")).alias("term"))
     return toks.groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
 
