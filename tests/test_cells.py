@@ -170,3 +170,15 @@ def test_put_reports_rejected(spark, tmp_root):
     with pytest.raises(J.RejectedPuts):
         J.put_cells(spark, name, log, f"{tmp_root}/rejected2", strict=True)
     assert store.cells(spark, name).count() == 1
+
+
+def test_keys_as_dataframe(spark):
+    # Made-up cells: three rows, keys given as a DataFrame with a repeated and an absent key.
+    log = spark.createDataFrame(
+        [(i, "put", k, "info", "q", f"v{i}", i) for i, k in enumerate(["a", "b", "c"])],
+        "mutation_id bigint, op string, row_key string, family string, qualifier string, value string, version bigint")
+    stored, _ = C.apply_mutations(log, [C.Family("info", 1, "SNAPPY")])
+    keys = spark.createDataFrame([("a",), ("a",), ("zz",)], "k string")
+    assert [r["row_key"] for r in C.get(stored, keys).collect()] == ["a"]
+    assert sorted(r["row_key"] for r in C.delete_rows(stored, keys).collect()) == ["b", "c"]
+    assert C.get(stored, []).count() == 0
