@@ -33,3 +33,18 @@ def user_top_recommendations(spark: SparkSession, input_dir: str, k: int = 10) -
                                                              "left_semi")
     model = M.fit_factor_model(ratings)
     return M.recommend_unrated(model, users, ratings, load_movies(spark, input_dir), k)
+
+
+def rating_holdout_rmse(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row: held-out rows, RMSE of the factor model, RMSE of the training mean, and their ratio."""
+    ratings = M.complete_ratings(load_ratings(spark, input_dir))
+    train = ratings.where(~is_held_out())
+    model = M.fit_factor_model(train)
+    mu = train.agg(F.avg("rate")).scalar()
+    pred = model.predict(ratings.where(is_held_out()))
+    out = pred.agg(
+        F.count(F.lit(1)).alias("held_out"),
+        F.sqrt(F.avg((F.col("prediction") - F.col("rate")) ** 2)).alias("rmse_model"),
+        F.sqrt(F.avg((mu - F.col("rate")) ** 2)).alias("rmse_mean"),
+    )
+    return out.withColumn("ratio", F.col("rmse_model") / F.col("rmse_mean"))

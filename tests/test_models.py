@@ -82,3 +82,9 @@ def test_dense_index(spark):
     df = spark.createDataFrame([(v,) for v in [5, 3, 3, 10 ** 12, None, 7]], "x bigint")
     idx = {r["x"]: r["i"] for r in M.dense_index(df, "x", "i", buckets=3).collect()}
     assert set(idx) == {3, 5, 7, 10 ** 12} and sorted(idx.values()) == [0, 1, 2, 3]
+
+
+def test_holdout_rmse_row(spark, odd_dir):
+    r = recommend_jobs.rating_holdout_rmse(spark, odd_dir).first()
+    assert r["held_out"] > 0 and r["ratio"] <= 1.02
+    assert ref.close(r["ratio"], r["rmse_model"] / r["rmse_mean"])
