@@ -205,6 +205,20 @@ def get(stored: DataFrame, keys) -> DataFrame:
     return scan(_key_filter(stored, keys, keep=True))
 
 
+def get_range(stored: DataFrame, start: str | None = None, stop: str | None = None) -> DataFrame:
+    """Newest cells of the rows whose key lies in ``[start, stop)`` (byte order); None leaves a side open.
+
+    The bounds are plain comparisons, so on a stored table they reach the
+    Parquet scan, whose files are sorted by row key.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("row_key") >= start)
+    if stop is not None:
+        cond = cond & (F.col("row_key") < stop)
+    return scan(stored.where(cond))
+
+
 def delete_rows(stored: DataFrame, keys) -> DataFrame:
     """Every version of every cell of the given row keys removed; nothing else changes."""
     return _key_filter(stored, keys, keep=False)

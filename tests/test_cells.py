@@ -182,3 +182,14 @@ def test_keys_as_dataframe(spark):
     assert [r["row_key"] for r in C.get(stored, keys).collect()] == ["a"]
     assert sorted(r["row_key"] for r in C.delete_rows(stored, keys).collect()) == ["b", "c"]
     assert C.get(stored, []).count() == 0
+
+
+def test_get_range(spark):
+    # Made-up cells on four row keys.
+    log = spark.createDataFrame(
+        [(i, "put", k, "info", "q", f"v{i}", i) for i, k in enumerate(["a1", "b1", "b2", "c1"])],
+        "mutation_id bigint, op string, row_key string, family string, qualifier string, value string, version bigint")
+    stored, _ = C.apply_mutations(log, [C.Family("info", 1, "SNAPPY")])
+    assert sorted(r["row_key"] for r in C.get_range(stored, "b", "c").collect()) == ["b1", "b2"]
+    assert sorted(r["row_key"] for r in C.get_range(stored, None, "b1").collect()) == ["a1"]
+    assert sorted(r["row_key"] for r in C.get_range(stored, "b2").collect()) == ["b2", "c1"]
