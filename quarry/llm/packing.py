@@ -15,8 +15,8 @@ are packed each. Other columns are ignored.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -33,60 +33,37 @@ CAPACITY = 2048
 MIN_FILL = 0.97
 END_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
-_SPACE = "\u0120"  # how the vocabulary writes a space
+#: How byte-level BPE cuts a text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, fit int, worker int, "
           "rank bigint")
 
 
 class Encoder:
-    """Token ids of texts as little-endian 32-bit integers.
+    """Token ids of texts, as the byte-level BPE of a ``tokenizers`` file gives them.
 
-    Byte-level BPE never merges across a single space between two other
-    characters, so each stretch between such spaces is encoded once and kept.
+    tiktoken does the merging: it takes the file's vocabulary and gives the same
+    ids several times faster.
     """
 
-    _cut = re.compile(r"(?<=\S) (?=\S)").split
-
-    def __init__(self, tokenizer_json: str, keep: int = 400_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self._tokenizer, self._keep = Tokenizer.from_str(tokenizer_json), keep
-        vocabulary = self._tokenizer.get_vocab()
-        self._opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self._opens[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
-        self._first: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn_later(self, wanted: set[str]) -> None:
-        """Encode new stretches a thousand at a time: each one's ids begin at the next token with a space."""
-        if len(self._later) > self._keep:
-            self._later.clear()
-        new = [w for w in wanted if w not in self._later]
-        plain = [w for w in new if w and " " not in w and not w[0].isspace() and not w[-1].isspace()]
-        groups = [plain[i: i + 1000] for i in range(0, len(plain), 1000)]
-        for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups])):
-            raw, cuts = ids.tobytes(), np.append(np.flatnonzero(self._opens[ids]), len(ids)) * 4
-            if len(cuts) == len(group) + 1:
-                self._later.update(zip(group, map(raw.__getitem__, map(slice, cuts[:-1].tolist(), cuts[1:].tolist()))))
-        other = [w for w in new if w not in self._later]
-        self._later.update(zip(other, (ids.tobytes() for ids in self._ids([" " + w for w in other]))))
-
-    def _learn_first(self, wanted: set[str]) -> None:
-        if len(self._first) > self._keep:
-            self._first.clear()
-        new = [w for w in wanted if w not in self._first]
-        self._first.update(zip(new, (ids.tobytes() for ids in self._ids(new))))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [self._cut(t) for t in texts]
-        firsts = [p.pop(0) for p in parts]
-        self._learn_first(set(firsts))
-        self._learn_later(set().union(*parts))
-        later = self._later.__getitem__
-        return [self._first[a] + b"".join(map(later, p)) for a, p in zip(firsts, parts)]
+    def __init__(self, tokenizer_json: str):
+        import tiktoken
+        stored = json.loads(tokenizer_json)
+        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+        hidden = [b for b in range(256) if b not in shown]
+        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
+        self._special = list(special)
+        self._encoding = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian 32-bit integers; the special tokens' strings count as those tokens."""
+        if any(s in text for s in self._special):
+            ids = self._encoding.encode(text, allowed_special="all")
+        else:
+            ids = self._encoding.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
 def cut_lengths(tokens: int, capacity: int = CAPACITY, min_fill: float = MIN_FILL) -> list[int]:
@@ -113,9 +90,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, m
         plans: dict[int, list[int]] = {}
         for batch in tb.slices(batches):
             rows = []
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
-                ids += end
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids = encoder.encode(text or "") + end
                 tokens, start = len(ids) // 4, 0
                 if tokens not in plans:
                     plans[tokens] = cut_lengths(tokens, capacity, min_fill)

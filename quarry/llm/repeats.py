@@ -105,7 +105,7 @@ def _ask(marks, length: int, parts: int):
                 a, b = cuts[part], cuts[part + 1]
                 if b > a:
                     rows.append((part, slice_id, hashes[a:b].tobytes(), sent[a:b].tobytes(), None, None))
-            rows.append((number % parts, slice_id, None, None, texts.tobytes(), known.tobytes()))
+            rows.append(((partition + number) % parts, slice_id, None, None, texts.tobytes(), known.tobytes()))
             types = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                              [f.split()[0] for f in _ASKED.split(", ")])
