@@ -19,6 +19,7 @@ import json
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,11 @@ class Encoder:
         return np.array(ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    return Encoder(tokenizer_json)
+
+
 def cut_lengths(tokens: int, capacity: int = CAPACITY, min_fill: float = MIN_FILL) -> list[int]:
     """Lengths of the pieces of a document of ``tokens`` ids."""
     out = [capacity] * (tokens // capacity)
@@ -86,7 +92,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, m
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ranks, worker = Encoder(tokenizer.value), Counter(), TaskContext.get().partitionId()
+        encoder, ranks, worker = _encoder(tokenizer.value), Counter(), TaskContext.get().partitionId()
         plans: dict[int, list[int]] = {}
         for batch in tb.slices(batches):
             rows = []

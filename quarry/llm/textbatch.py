@@ -157,3 +157,10 @@ def per_row(amounts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(amounts) + 1, dtype=np.int64)
     np.cumsum(amounts, out=sums[1:])
     return np.diff(sums[offsets])
+
+
+def per_row_float(amounts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``per_row`` for fractions, summed in double precision."""
+    sums = np.zeros(len(amounts) + 1)
+    np.cumsum(amounts, dtype=np.float64, out=sums[1:])
+    return np.diff(sums[offsets])
