@@ -143,7 +143,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, as they were."""
+    """The documents that hold no benchmark passage, as they were; rows without a doc_id stay."""
     return docs.join(benchmark_overlaps(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -299,9 +299,10 @@ def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 80) ->
 
 
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near-duplicates of one with a smaller doc_id, as they were."""
-    kept = near_duplicate_components(docs, n, percent).where("doc_id = component_id OR doc_id IS NULL").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest doc_id of each component, as it was; rows without a doc_id stay."""
+    named = docs.where("doc_id IS NOT NULL")
+    first = near_duplicate_components(named, n, percent).where("doc_id = component_id").select("doc_id").distinct()
+    return named.join(first, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
 
 
 def document_components(spark: SparkSession, input_dir: str) -> DataFrame:
