@@ -19,7 +19,8 @@ def components(links: DataFrame) -> DataFrame:
     Alternates between linking a node's larger and its smaller neighbours to
     the smallest one until every component is a star.
     """
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = materialize(links.distinct(), "links")  # the rounds read them many times
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
