@@ -63,3 +63,8 @@ def is_document(path: Column | str, content: Column | str) -> Column:
 def utf8_length(c: Column | str) -> Column:
     """Length in bytes of the UTF-8 encoding."""
     return F.octet_length(_col(c)).cast("bigint")
+
+
+def plain_path(uri_path: Column | str) -> Column:
+    """A path as it is on disk from a file's metadata, which escapes spaces, '%' and letters beyond ASCII."""
+    return F.url_decode(F.replace(_col(uri_path), F.lit("+"), F.lit("%2B")))

@@ -18,10 +18,21 @@ def _fail(message: Column | str) -> Column:
     return F.raise_error(message if isinstance(message, Column) else F.lit(message))
 
 
+def wide_sum(c: Column | str) -> Column:
+    """Sum of a BIGINT column as a decimal, which no running sum can leave."""
+    return F.sum((F.col(c) if isinstance(c, str) else c).cast("decimal(20,0)"))
+
+
+def in_bigint_range(total: Column | str) -> Column:
+    """A finished decimal sum as BIGINT; fails the job if it doesn't fit."""
+    total = F.col(total) if isinstance(total, str) else total
+    low, high = (F.lit(str(x)).cast("decimal(20,0)") for x in (-2**63, 2**63 - 1))
+    return F.when(total.between(low, high), total.cast("bigint")).when(total.isNotNull(), _fail("sum leaves BIGINT range"))
+
+
 def checked_sum(c: Column | str) -> Column:
-    """Sum of a BIGINT column that fails the job instead of leaving BIGINT range."""
-    s = F.try_sum(c)
-    return F.when(s.isNull() & (F.count(c) > 0), _fail("sum leaves BIGINT range")).otherwise(s)
+    """Sum of a BIGINT column that fails the job if the final sum leaves BIGINT range."""
+    return in_bigint_range(wide_sum(c))
 
 
 def checked_add(a: Column | str, b: Column | str) -> Column:
@@ -131,11 +142,12 @@ def distinct_phones_per_day(valid: DataFrame, lg_k: int = 14) -> DataFrame:
 
     The sketch keeps exact coupons while a day has few phones and switches to
     HLL registers (relative error about 1/sqrt(2^lg_k)) beyond that; only one
-    sketch per day and partition crosses the shuffle.
+    sketch per day and partition crosses the shuffle. Sketches skip empty text,
+    so every phone gets a letter in front.
     """
     return valid.withColumn("day", event_day()).groupBy("day").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("phone", lg_k)).alias("phones_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("p"), "phone"), lg_k)).alias("phones_est"),
     )
 
 

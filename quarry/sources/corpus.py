@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import doc_id, file_name, is_document, utf8_length
+from quarry.functions.text import doc_id, file_name, is_document, plain_path, utf8_length
 
 
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
@@ -22,7 +22,7 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """
     df = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
     return df.select(
-        F.col("_metadata.file_path").alias("path"),
+        plain_path("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )
@@ -31,7 +31,7 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
 def read_file_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root`` as ``(path, line)``; large files are split across tasks."""
     df = spark.read.text(root, recursiveFileLookup=True)
-    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    return df.select(plain_path("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:

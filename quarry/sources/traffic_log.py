@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import strict_long
+from quarry.functions.text import plain_path
 
 MIN_FIELDS = 10
 
@@ -81,7 +82,7 @@ def read_log_files(spark, root: str):
     """
     df = spark.read.text(root, recursiveFileLookup=True, lineSep="\n")
     return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        plain_path("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line"),
     )

@@ -1,15 +1,15 @@
 """Streaming traffic jobs over log files as they land.
 
-Lines are parsed and validated exactly as in the batch jobs. Totals are a
-stateful streaming aggregation whose state lives in the query's checkpoint;
-each micro-batch upserts the changed keys into an update table (see
-``quarry.streaming.changelog``), and rejected lines go to a quarantine folder
-through Spark's exactly-once file sink.
+Lines are parsed and validated exactly as in the batch jobs. Each micro-batch
+adds its own partial sums to a table (see ``quarry.streaming.changelog``) and its
+rejected lines to a quarantine; a reader adds the partial sums up. Nothing
+depends on the order or the size of batches, so a line with a time far in the
+future cannot make later ones count as late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import traffic as T
@@ -22,35 +22,35 @@ TOTALS_SCHEMA = "phone string, upload bigint, download bigint, total bigint"
 HOURLY_SCHEMA = ("phone string, window_start timestamp, upload bigint, download bigint, total bigint, "
                  "lines bigint")
 LATE_CUTOFF_MS = 48 * T.MS_PER_HOUR
-# The watermark trails the newest event time by the lateness cut plus a slack
-# for event times that run ahead of their file's arrival. It only bounds how
-# long window state is kept: with files arriving in order, a line the cut keeps
-# is never behind the watermark unless some earlier event ran more than the
-# slack ahead of a later file's arrival.
-WATERMARK_SLACK_HOURS = 2
 
 
-def _quarantine(parsed: DataFrame, path: str, checkpoint: str):
-    return (T.bad_lines(parsed).writeStream.format("parquet").option("path", path)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _add_batches(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, parse, partial_sums,
+                 max_files_per_trigger: int | None) -> None:
+    def sink(lines: DataFrame, batch_id: int) -> None:
+        parsed = parse(lines)
+        changelog.write_batch(partial_sums(T.valid_only(parsed)), table, batch_id)
+        changelog.write_batch(T.bad_lines(parsed), quarantine, batch_id)
+
+    lines = file_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    run_available(lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True).start())
+
+
+def _sums() -> list[Column]:
+    return [T.wide_sum(c).alias(c) for c in ("upload", "download")]
 
 
 def run_totals_stream(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
-    """Process every log file not yet seen under ``source`` and upsert per-phone totals into ``table``."""
-    parsed = parse_lines(file_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    sums = T.valid_only(parsed).groupBy("phone").agg(
-        T.checked_sum("upload").alias("upload"), T.checked_sum("download").alias("download"))
-    totals = sums.select("phone", "upload", "download", T.checked_add("upload", "download").alias("total"))
-    q_totals = (totals.writeStream.outputMode("update").foreachBatch(changelog.update_sink(table))
-                .option("checkpointLocation", f"{checkpoint}/totals").trigger(availableNow=True).start())
-    q_bad = _quarantine(parsed, quarantine, f"{checkpoint}/quarantine")
-    run_available(q_totals)
-    run_available(q_bad)
+    """Process every log file not yet seen under ``source`` and add its per-phone sums to ``table``."""
+    _add_batches(spark, source, table, quarantine, checkpoint, parse_lines,
+                 lambda valid: valid.groupBy("phone").agg(*_sums()), max_files_per_trigger)
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
-    return changelog.read_updates(spark, table, ["phone"], TOTALS_SCHEMA)
+    sums = changelog.read_partials(spark, table, ["phone"], ["upload", "download"], TOTALS_SCHEMA)
+    sums = sums.select("phone", *(T.in_bigint_range(c).alias(c) for c in ("upload", "download")))
+    return sums.withColumn("total", T.checked_add("upload", "download"))
 
 
 def traffic_totals_stream(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,27 +61,21 @@ def traffic_totals_stream(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_hourly_stream(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None,
-                      watermark_slack_hours: int = WATERMARK_SLACK_HOURS) -> None:
+                      max_files_per_trigger: int | None = None) -> None:
     """Per phone and event hour totals; lines more than 48 hours late (by their file's arrival) are left out."""
-    parsed = with_event_reason(parse_lines(file_stream(spark, source, max_files_per_trigger=max_files_per_trigger)))
-    valid = T.valid_only(parsed).where(T.lateness_ms() <= LATE_CUTOFF_MS)
-    delay = f"{LATE_CUTOFF_MS // T.MS_PER_HOUR + watermark_slack_hours} hours"
-    timed = valid.withColumn("event_time", F.timestamp_millis("event_ms")).withWatermark("event_time", delay)
-    sums = timed.groupBy("phone", F.window("event_time", "1 hour")).agg(
-        T.checked_sum("upload").alias("upload"), T.checked_sum("download").alias("download"),
-        F.count(F.lit(1)).alias("lines"))
-    hourly = sums.select("phone", F.col("window.start").alias("window_start"), "upload", "download",
-                         T.checked_add("upload", "download").alias("total"), "lines")
-    q_hourly = (hourly.writeStream.outputMode("update").foreachBatch(changelog.update_sink(table))
-                .option("checkpointLocation", f"{checkpoint}/hourly").trigger(availableNow=True).start())
-    q_bad = _quarantine(parsed, quarantine, f"{checkpoint}/quarantine")
-    run_available(q_hourly)
-    run_available(q_bad)
+    def partial_sums(valid: DataFrame) -> DataFrame:
+        hour = F.date_trunc("hour", F.timestamp_millis("event_ms")).alias("window_start")
+        return valid.where(T.lateness_ms() <= LATE_CUTOFF_MS).groupBy("phone", hour).agg(
+            *_sums(), F.count(F.lit(1)).alias("lines"))
+
+    _add_batches(spark, source, table, quarantine, checkpoint, lambda lines: with_event_reason(parse_lines(lines)),
+                 partial_sums, max_files_per_trigger)
 
 
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:
-    return changelog.read_updates(spark, table, ["phone", "window_start"], HOURLY_SCHEMA)
+    sums = changelog.read_partials(spark, table, ["phone", "window_start"], ["upload", "download", "lines"], HOURLY_SCHEMA)
+    sums = sums.select("phone", "window_start", *(T.in_bigint_range(c).alias(c) for c in ("upload", "download")), "lines")
+    return sums.select("phone", "window_start", "upload", "download", T.checked_add("upload", "download").alias("total"), "lines")
 
 
 def traffic_hourly_stream(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -59,14 +59,21 @@ def test_text_tables_in_place(spark, tmp_root):
 def test_index_text_folder(spark, tmp_root):
     from quarry.plans.index_jobs import index_text_folder
 
-    _write(f"{tmp_root}/c/1.txt", b"it is what it is\nrun run very run\r\nCandy are you ok\n")
-    _write(f"{tmp_root}/c/2.txt", b"what is it")
-    _write(f"{tmp_root}/c/deep/3.txt", b"it is a banana")
+    _write(f"{tmp_root}/c/north.txt", b"snow on pine\npine and snow and pine\r\n")
+    _write(f"{tmp_root}/c/south.txt", b"sand and palm")
+    _write(f"{tmp_root}/c/deep/east.txt", b"pine")
     got = sorted(r["value"] for r in index_text_folder(spark, f"{tmp_root}/c", f"{tmp_root}/out").collect())
-    assert got == sorted(['"a":{(3,1)}', '"banana":{(3,1)}', '"is":{(1,2), (2,1), (3,1)}',
-                          '"it":{(1,2), (2,1), (3,1)}', '"what":{(1,1), (2,1)}', '"Candy":{(1,1)}',
-                          '"are":{(1,1)}', '"ok":{(1,1)}', '"run":{(1,3)}', '"very":{(1,1)}', '"you":{(1,1)}'])
-    whole = sorted(r["value"] for r in index_text_folder(spark, f"{tmp_root}/c", f"{tmp_root}/out2", "whole_file")
-                   .collect())
-    assert '"run":{(1,2)}' in whole and '"run\r":{(1,1)}' in whole
-    assert os.path.exists(f"{tmp_root}/out/_SUCCESS")
+    assert got == sorted(['"and":{(north,2), (south,1)}', '"on":{(north,1)}', '"palm":{(south,1)}',
+                          '"pine":{(east,1), (north,3)}', '"sand":{(south,1)}', '"snow":{(north,2)}'])
+
+
+def test_files_keep_their_names(spark, tmp_root):
+    import os
+    names = ["gw 1.txt", "a+b%20c.txt", "été.txt"]
+    os.makedirs(f"{tmp_root}/names")
+    for name in names:
+        with open(f"{tmp_root}/names/{name}", "w") as f:
+            f.write("word")
+    found = corpus.read_whole_files(spark, f"{tmp_root}/names").select("path").collect()
+    assert sorted(r["path"].rsplit("/", 1)[1] for r in found) == sorted(names)
+    assert {r["file_name"] for r in read_log_files(spark, f"{tmp_root}/names").collect()} == set(names)

@@ -1,6 +1,7 @@
 """Streaming jobs: files land in several steps, the job is stopped and restarted, and the
 final tables must equal the batch results."""
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -125,3 +126,34 @@ def test_cell_stream_any_order(spark, odd_dir, tmp_root, order):
     want = {(r["row_key"], r["family"], r["qualifier"], r["version"]): r["value"]
             for r in cells_jobs.cells_apply_mutations(spark, odd_dir).collect()}
     assert got == want
+
+
+def _log_line(ms, phone, up, down):
+    return "\t".join([str(ms), phone, "mac", "1.1.1.1", "host.example", "", "1", "1", str(up), str(down)])
+
+
+@pytest.mark.parametrize("per_batch", [1, 3])
+def test_a_line_from_the_future_makes_no_other_line_late(spark, tmp_root, per_batch):
+    day, future = 1_650_000_000_000, 4_070_908_800_000  # 2022 and 2099
+    when = dt.datetime.fromtimestamp(day / 1000 + 60, dt.timezone.utc)
+    lines = [[_log_line(future, "1", 1, 1)], [_log_line(day, "1", 2, 3)], [_log_line(day, "1", 5, 7)]]
+    src, base = f"{tmp_root}/landing", f"{tmp_root}/out"
+    os.makedirs(src)
+    for i, text in enumerate(lines):  # the job restarts after every file
+        pq.write_table(pa.table({"file_name": [f"f{i}"], "arrived_at": pa.array([when], pa.timestamp("us", "UTC")), "line": text}),
+                       f"{src}/part-{i}.parquet")
+        if per_batch == 1 or i == 2:
+            traffic_stream.run_hourly_stream(spark, src, f"{base}/hourly", f"{base}/bad", f"{base}/ckpt", per_batch)
+    got = {r["window_start"].year: (r["upload"], r["lines"]) for r in traffic_stream.read_hourly(spark, f"{base}/hourly").collect()}
+    assert got == {2099: (1, 1), 2022: (7, 2)}
+
+
+def test_running_sums_may_leave_the_range_that_the_total_keeps(spark, tmp_root):
+    big = 2**62
+    src, base = f"{tmp_root}/landing", f"{tmp_root}/out"
+    os.makedirs(src)
+    when = pa.array([dt.datetime(2022, 4, 1, tzinfo=dt.timezone.utc)], pa.timestamp("us", "UTC"))
+    for i, up in enumerate([big, big, -big]):
+        pq.write_table(pa.table({"file_name": [f"f{i}"], "arrived_at": when, "line": [_log_line(1, "1", up, 0)]}), f"{src}/part-{i}.parquet")
+    traffic_stream.run_totals_stream(spark, src, f"{base}/totals", f"{base}/bad", f"{base}/ckpt", 1)
+    assert traffic_stream.read_totals(spark, f"{base}/totals").first()["upload"] == big

@@ -196,3 +196,18 @@ def test_hot_phone_is_pre_aggregated(spark):
     assert got["hot"] == sum(range(0, 300, 3)) and len(got) == 201
     plan = totals._jdf.queryExecution().executedPlan().toString()
     assert "partial_" in plan  # map-side combine before the shuffle
+
+
+def test_sums_fail_only_if_the_final_sum_leaves_the_range(spark):
+    from quarry.operators import traffic as T
+    big = 2**62
+    rows = spark.createDataFrame([("a", big, 0), ("a", big, 0), ("a", -big, 0)], "phone string, upload bigint, download bigint")
+    assert T.phone_totals(rows).first()["upload"] == big
+    with pytest.raises(Exception, match="BIGINT range"):
+        T.phone_totals(rows.where("upload > 0")).collect()
+
+
+def test_an_empty_phone_counts_as_a_phone(spark):
+    from quarry.operators import traffic as T
+    rows = spark.createDataFrame([("", 0), ("1", 0), ("1", 0)], "phone string, event_ms bigint")
+    assert T.distinct_phones_per_day(rows).first()["phones_est"] == 2
