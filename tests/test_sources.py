@@ -65,6 +65,10 @@ def test_index_text_folder(spark, tmp_root):
     got = sorted(r["value"] for r in index_text_folder(spark, f"{tmp_root}/c", f"{tmp_root}/out").collect())
     assert got == sorted(['"and":{(north,2), (south,1)}', '"on":{(north,1)}', '"palm":{(south,1)}',
                           '"pine":{(east,1), (north,3)}', '"sand":{(south,1)}', '"snow":{(north,2)}'])
+    whole = sorted(r["value"] for r in index_text_folder(spark, f"{tmp_root}/c", f"{tmp_root}/out2", "whole_file")
+                   .collect())
+    assert '"pine":{(east,1), (north,2)}' in whole and '"pine\r":{(north,1)}' in whole
+    assert os.path.exists(f"{tmp_root}/out/_SUCCESS")
 
 
 def test_files_keep_their_names(spark, tmp_root):
