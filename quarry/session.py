@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Folders that ``materialize`` wrote in this process, by the table read back from them.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def build_session(master: str = "local[*]", app: str = "quarry", shuffle_partitions: int = 8,
@@ -101,4 +105,12 @@ def materialize(df, job: str):
     spark = df.sparkSession
     path = work_dir(spark, f"stage/{job}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that ``materialize`` returned, once nothing reads it any more."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+    path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
