@@ -35,9 +35,6 @@ ALL_VERSIONS = 2147483647
 PUT, DELETE_ROW = "put", "delete_row"
 BAD_OP, NULL_FIELD, UNDECLARED_FAMILY = "bad_op", "null_field", "undeclared_family"
 
-# Declared families are table metadata, like a schema: a handful of rows.
-MAX_FAMILIES = 10_000
-
 
 @dataclass(frozen=True)
 class Family:
@@ -47,10 +44,8 @@ class Family:
 
 
 def family_settings(families: DataFrame) -> list[Family]:
-    """The declared families as metadata (small by construction; refused beyond MAX_FAMILIES)."""
-    rows = families.select("family", "max_versions", "compression").limit(MAX_FAMILIES + 1).collect()
-    if len(rows) > MAX_FAMILIES:
-        raise ValueError(f"more than {MAX_FAMILIES} declared families")
+    """The declared families as metadata: like columns, they belong to the table's schema."""
+    rows = families.select("family", "max_versions", "compression").collect()
     return [Family(r["family"], int(r["max_versions"]), r["compression"]) for r in rows]
 
 
@@ -144,19 +139,23 @@ def apply_mutations(mutations: DataFrame, families: list[Family], stored: DataFr
     tombstones (none for an empty table). The result does not depend on the
     order of the log: deletes apply by version, not by position.
     """
-    puts = valid_puts(mutations, families)
+    versions = valid_puts(mutations, families)
     new_marks = tombstones(valid_row_deletes(mutations, families))
+    if stored is not None:
+        versions = stored.select(*CELL_COLUMNS).unionByName(versions)
     if marks is not None:
-        new_marks = tombstones(marks.select("row_key", F.col("deleted_upto").alias("version"))
-                               .unionByName(new_marks.select("row_key", F.col("deleted_upto").alias("version"))))
-    versions = puts if stored is None else stored.select(*CELL_COLUMNS).unionByName(puts)
-    merged = merge_versions(versions)
-    alive = apply_tombstones(merged, new_marks)
-    return retain(alive, families), new_marks
+        new_marks = new_marks.unionByName(marks.select("row_key", "deleted_upto"))
+    return settle(versions, new_marks, families)
+
 
+def settle(versions: DataFrame, marks: DataFrame, families: list[Family]) -> tuple[DataFrame, DataFrame]:
+    """Merge versions and tombstones from several sources into those that are in force.
 
-# The row keys a batch touches are broadcast when there are at most this many.
-TOUCHED_BROADCAST_MAX = 1_000_000
+    Settling parts first and their union afterwards gives the same result: a
+    version that a part drops is older than a tombstone or than the versions that stay.
+    """
+    marks = tombstones(marks.withColumnRenamed("deleted_upto", "version"))
+    return retain(apply_tombstones(merge_versions(versions), marks), families), marks
 
 
 def apply_to_touched_rows(mutations: DataFrame, families: list[Family], stored: DataFrame,
@@ -165,12 +164,10 @@ def apply_to_touched_rows(mutations: DataFrame, families: list[Family], stored:
 
     Every rule is local to a row key, so rows the batch does not mention are
     carried over as they are: they pass through an anti join against the
-    batch's (size-checked, broadcast) row keys without being shuffled, and only
-    the touched rows are merged, filtered and trimmed with the batch.
+    batch's row keys (which adaptive execution broadcasts when they are small),
+    and only the touched rows are merged, filtered and trimmed with the batch.
     """
     touched = mutations.where(F.col("row_key").isNotNull()).select("row_key").distinct()
-    if touched.count() <= TOUCHED_BROADCAST_MAX:
-        touched = F.broadcast(touched)
     kept_cells = stored.join(touched, "row_key", "left_anti").select(*CELL_COLUMNS)
     kept_marks = marks.join(touched, "row_key", "left_anti").select("row_key", "deleted_upto")
     redo_cells = stored.join(touched, "row_key", "left_semi")

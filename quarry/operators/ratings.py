@@ -160,9 +160,6 @@ def movie_rating_median_approx(ratings: DataFrame, accuracy: int = 10_000) -> Da
 
 BAD_FIELD, UNKNOWN_USER, UNKNOWN_MOVIE = "bad_field", "unknown_user", "unknown_movie"
 
-# Key sets of one merge batch are broadcast when they have at most this many rows.
-KEYS_BROADCAST_MAX = 1_000_000
-
 
 def ratings_orphans(ratings_with_line: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Rating lines that cannot take part in the analysis, with the first reason that applies."""

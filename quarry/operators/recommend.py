@@ -16,11 +16,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
-
-# A side is broadcast only when its row count is known to be at most this.
-BROADCAST_MAX_ROWS = 2_000_000
-
+from quarry.session import discard, materialize
 
 def complete_ratings(ratings: DataFrame) -> DataFrame:
     """Rows with user, movie and rate, rate as a double; repeats count each time."""
@@ -28,53 +24,43 @@ def complete_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(ok).select("user_id", "movie_id", F.col("rate").cast("double").alias("rate"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` (already materialized) when its row count is within ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def fit_baselines(ratings: DataFrame, passes: int = 10, movie_reg: float = 25.0,
                   user_reg: float = 10.0) -> tuple[float, int, DataFrame, DataFrame]:
     """Fit mu, b_i and b_u by ``passes`` alternating passes starting from b_u = 0.
 
     Each pass sets b_i = sum(rate - mu - b_u) / (movie_reg + n_i) over a
     movie's rows, then b_u = sum(rate - mu - b_i) / (user_reg + n_u) over a
-    user's rows; the movie biases of a pass are broadcast to the user step
-    when their count (distinct movies, known up front) is small. Returns
-    (mu, rows, movie biases, user biases).
+    user's rows. Ratings are first summed per user and movie, which leaves a user
+    at most one row for each movie. Returns (mu, rows, movie biases, user biases).
     """
-    # Partitioned by user once, so the per-pass join with the user biases
-    # (grouped by user) and the user aggregation need not shuffle the ratings.
-    r = complete_ratings(ratings).repartition("user_id").persist()
-    stats = r.agg(F.avg("rate").alias("mu"), F.count(F.lit(1)).alias("n"),
-                  F.count_distinct("movie_id").alias("movies")).first()
-    if stats["n"] == 0:
-        r.unpersist()
+    r = materialize(complete_ratings(ratings).groupBy("user_id", "movie_id").agg(
+        F.sum("rate").alias("rates"), F.count(F.lit(1)).alias("n")), "rating_sums")
+    stats = r.agg((F.sum("rates") / F.sum("n")).alias("mu"), F.sum("n").alias("n")).first()
+    if stats["n"] is None:
         empty_m = r.sparkSession.createDataFrame([], "movie_id int, b_i double, n_i bigint")
         empty_u = r.sparkSession.createDataFrame([], "user_id bigint, b_u double, n_u bigint")
         return float("nan"), 0, empty_m, empty_u
     mu, n = float(stats["mu"]), int(stats["n"])
-    # Movie biases have one row per distinct movie, a count known before the first pass.
-    small_movies = stats["movies"] <= BROADCAST_MAX_ROWS
-    user_bias = None
-    movie_bias = None
+    user_bias = movie_bias = None
+    passed = []  # user biases of earlier passes that a plan may still read
     for _ in range(passes):
         with_bu = r.withColumn("b_u", F.lit(0.0)) if user_bias is None else \
             r.join(user_bias.select("user_id", "b_u"), "user_id")
         movie_bias = with_bu.groupBy("movie_id").agg(
-            (F.sum(F.col("rate") - mu - F.col("b_u")) / (movie_reg + F.count(F.lit(1)))).alias("b_i"),
-            F.count(F.lit(1)).alias("n_i"),
+            (F.sum(F.col("rates") - F.col("n") * (mu + F.col("b_u"))) / (movie_reg + F.sum("n"))).alias("b_i"),
+            F.sum("n").alias("n_i"),
         )
-        bi = movie_bias.select("movie_id", "b_i")
-        with_bi = r.join(F.broadcast(bi) if small_movies else bi, "movie_id")
+        with_bi = r.join(movie_bias.select("movie_id", "b_i"), "movie_id")
         # Only the user biases are materialized: each pass reads the previous
-        # checkpoint, so lineage stays one pass deep.
+        # ones, so lineage stays one pass deep.
         user_bias = materialize(with_bi.groupBy("user_id").agg(
-            (F.sum(F.col("rate") - mu - F.col("b_i")) / (user_reg + F.count(F.lit(1)))).alias("b_u"),
-            F.count(F.lit(1)).alias("n_u"),
+            (F.sum(F.col("rates") - F.col("n") * (mu + F.col("b_i"))) / (user_reg + F.sum("n"))).alias("b_u"),
+            F.sum("n").alias("n_u"),
         ), "user_bias")
+        passed.append(user_bias)
     movie_bias = materialize(movie_bias, "movie_bias")
-    r.unpersist()
+    for table in [r, *passed[:-1]]:
+        discard(table)
     return mu, n, movie_bias, user_bias
 
 
@@ -108,21 +94,15 @@ def dense_index(keys: DataFrame, col: str, out: str, buckets: int = 1024) -> Dat
 class FactorModel:
     """Baselines plus ALS factors of the residuals, keyed by the original ids."""
 
-    def __init__(self, mu: float, movie_bias: DataFrame, user_bias: DataFrame, user_factors: DataFrame,
-                 movie_factors: DataFrame, rank: int):
+    def __init__(self, mu: float, users: DataFrame, movies: DataFrame, rank: int):
         self.mu = mu
-        self.movie_bias = movie_bias
-        self.user_bias = user_bias
-        self.user_factors = user_factors  # user_id, uf array<float>
-        self.movie_factors = movie_factors  # movie_id, mf array<float>
+        self.users = users  # user_id, b_u, uf array<float>
+        self.movies = movies  # movie_id, b_i, mf array<float>
         self.rank = rank
 
     def predict(self, pairs: DataFrame, low: float = 1.0, high: float = 5.0) -> DataFrame:
         """Add ``prediction`` to rows with user_id and movie_id; pairs with an unseen user or movie get mu."""
-        p = (pairs.join(self.user_bias.select("user_id", "b_u"), "user_id", "left")
-             .join(self.movie_bias.select("movie_id", "b_i"), "movie_id", "left")
-             .join(self.user_factors, "user_id", "left")
-             .join(self.movie_factors, "movie_id", "left"))
+        p = pairs.join(self.users, "user_id", "left").join(self.movies, "movie_id", "left")
         dot = F.aggregate(F.zip_with("uf", "mf", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
         raw = F.lit(self.mu) + F.col("b_u") + F.col("b_i") + F.coalesce(dot, F.lit(0.0))
         known = F.col("b_u").isNotNull() & F.col("b_i").isNotNull()
@@ -132,110 +112,86 @@ class FactorModel:
 
 def fit_factor_model(ratings: DataFrame, rank: int = 8, max_iter: int = 5, reg: float = 0.5,
                      baseline_passes: int = 5, seed: int = 7) -> FactorModel:
-    """Baselines, then ALS on the residuals.
-
-    ALS needs int ids: ids already within int range are used as they are
-    (checked with one min/max aggregate); otherwise they are re-indexed with
-    ``dense_index``.
-    """
-    r = complete_ratings(ratings).persist()
-    try:
-        mu, _, movie_bias, user_bias = fit_baselines(r, baseline_passes)
-        bounds = r.agg(F.min("user_id"), F.max("user_id")).first()
-        int_users = bounds[0] is not None and -(2 ** 31) <= bounds[0] and bounds[1] < 2 ** 31
-        if int_users:
-            users = r.select("user_id").distinct().select("user_id", F.col("user_id").cast("int").alias("u"))
-        else:
-            users = materialize(dense_index(r, "user_id", "u"), "user_index")
-        movies = r.select("movie_id").distinct().select("movie_id", F.col("movie_id").alias("m"))
-        resid = (r.join(user_bias.select("user_id", "b_u"), "user_id")
-                 .join(broadcast_if_small(movie_bias.select("movie_id", "b_i")), "movie_id")
-                 .select(F.col("user_id"), F.col("movie_id").alias("m"),
-                         (F.col("rate") - mu - F.col("b_u") - F.col("b_i")).alias("resid")))
-        resid = resid.join(users, "user_id").select("u", "m", "resid") if not int_users else \
-            resid.select(F.col("user_id").cast("int").alias("u"), "m", "resid")
-        als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="u", itemCol="m", ratingCol="resid",
-                  coldStartStrategy="nan", seed=seed, checkpointInterval=5)
-        model = als.fit(materialize(resid, "residuals"))
-        uf = model.userFactors.join(users, F.col("id") == F.col("u")).select("user_id", F.col("features").alias("uf"))
-        mf = model.itemFactors.join(movies, F.col("id") == F.col("m")).select("movie_id",
-                                                                            F.col("features").alias("mf"))
-        return FactorModel(mu, movie_bias, user_bias, materialize(uf, "user_factors"),
-                           materialize(mf, "movie_factors"), rank)
-    finally:
-        r.unpersist()
-
-
-# The candidate catalogue is broadcast to every scoring task; this bounds it.
-MAX_CATALOGUE = 500_000
+    """Baselines, then ALS on the residuals. ALS needs int ids, so users are numbered with ``dense_index``."""
+    r = materialize(complete_ratings(ratings), "complete_ratings")
+    mu, _, movie_bias, user_bias = fit_baselines(r, baseline_passes)
+    users = materialize(user_bias.select("user_id", "b_u").join(dense_index(user_bias, "user_id", "u"), "user_id"),
+                        "numbered_users")
+    movies = movie_bias.select("movie_id", "b_i")
+    resid = materialize(r.join(users, "user_id").join(movies, "movie_id").select(
+        "u", "movie_id", (F.col("rate") - mu - F.col("b_u") - F.col("b_i")).alias("resid")), "residuals")
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="u", itemCol="movie_id", ratingCol="resid",
+              coldStartStrategy="nan", seed=seed, checkpointInterval=5)
+    model = als.fit(resid)
+    uf = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("uf"))
+    mf = model.itemFactors.select(F.col("id").alias("movie_id"), F.col("features").alias("mf"))
+    fitted = FactorModel(mu, materialize(users.join(uf, "u", "left").drop("u"), "user_factors"),
+                         materialize(movies.join(mf, "movie_id", "left"), "movie_factors"), rank)
+    for table in (r, users, resid):
+        discard(table)
+    return fitted
+
+
+#: Movies that are scored at a time, and users in one matrix product: 128 x 50,000 scores take 51 MB.
+CATALOGUE_PIECE, USER_SLICE = 50_000, 128
+
+
+def _vectors(factors: pd.Series, rank: int) -> np.ndarray:
+    zero = np.zeros(rank)
+    return np.array([zero if f is None else f for f in factors], dtype=np.float64).reshape(-1, rank)
+
+
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the k highest finite scores, the smaller id first where scores are equal."""
+    found = np.flatnonzero(np.isfinite(scores))
+    if len(found) > k:
+        found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
+    return found[np.lexsort((ids[found], -scores[found]))][:k]
+
+
+def _score_piece(items, mu: float, k: int):
+    """Score users against one piece of the catalogue and keep each one's k best unrated movies."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, bias, factors = items.value
+        for batch in batches:
+            for start in range(0, len(batch), USER_SLICE):
+                users = batch.iloc[start: start + USER_SLICE]
+                scores = _vectors(users["uf"], factors.shape[1]) @ factors.T + bias + mu
+                scores += users["b_u"].fillna(0.0).to_numpy()[:, None]
+                best = []
+                for row, seen in zip(scores, users["rated"]):
+                    if seen is not None:
+                        row[np.isin(ids, seen)] = -np.inf
+                    best.append(_best(row, ids, k))
+                at = np.concatenate(best)
+                owner = np.repeat(np.arange(len(users)), [len(b) for b in best])
+                yield pd.DataFrame({"user_id": users["user_id"].to_numpy()[owner], "movie_id": ids[at],
+                                    "score": scores[owner, at]})
+    return run
 
 
 def recommend_unrated(model: FactorModel, users: DataFrame, ratings: DataFrame, catalogue: DataFrame,
-                      k: int = 10) -> DataFrame:
-    """Top-k unrated catalogue movies per user by predicted rating.
+                      k: int = 10, piece: int = CATALOGUE_PIECE) -> DataFrame:
+    """Top-k unrated catalogue movies per user by predicted rating; equal scores rank by movie_id.
 
-    The catalogue (movie ids with bias and factors) is checked against
-    MAX_CATALOGUE and broadcast; each task scores its users' vectors against
-    it with one matrix product per Arrow batch and keeps the k best unrated
-    movies, so no user x movie pair ever becomes a row.
+    The catalogue is taken in pieces of ``piece`` movies. Each is broadcast and
+    scored for small slices of users, so a task's memory depends on neither
+    side's size, and no user x movie pair becomes a row. The k best of every
+    piece are merged at the end.
     """
     spark = users.sparkSession
-    cat = (catalogue.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
-           .join(model.movie_bias.select("movie_id", "b_i"), "movie_id", "left")
-           .join(model.movie_factors, "movie_id", "left"))
-    n_items = cat.count()
-    if n_items > MAX_CATALOGUE:
-        raise ValueError(f"catalogue of {n_items} movies exceeds {MAX_CATALOGUE}")
-    items = cat.toPandas()
-    rank = model.rank
-    ids = items["movie_id"].to_numpy(dtype=np.int64)
-    bias = items["b_i"].fillna(0.0).to_numpy(dtype=np.float64)
-    mat = np.zeros((len(items), rank))
-    for i, f in enumerate(items["mf"]):
-        if f is not None:
-            mat[i] = np.asarray(f, dtype=np.float64)
-    bc = spark.sparkContext.broadcast((ids, bias, mat))
-    mu = model.mu
-
+    known = catalogue.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
+    movies = materialize(dense_index(known, "movie_id", "place").join(model.movies, "movie_id", "left"), "catalogue")
     rated = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()) \
         .groupBy("user_id").agg(F.collect_set("movie_id").alias("rated"))
-    u = (users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-         .join(rated, "user_id", "left")
-         .join(model.user_bias.select("user_id", "b_u"), "user_id", "left")
-         .join(model.user_factors, "user_id", "left"))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        item_ids, item_bias, item_mat = bc.value
-        pos = {int(m): j for j, m in enumerate(item_ids)}
-        for pdf in batches:
-            out_u, out_r, out_m, out_s = [], [], [], []
-            n = len(pdf)
-            if n == 0:
-                continue
-            uvec = np.zeros((n, item_mat.shape[1]))
-            for i, f in enumerate(pdf["uf"]):
-                if f is not None:
-                    uvec[i] = np.asarray(f, dtype=np.float64)
-            ub = pdf["b_u"].fillna(0.0).to_numpy(dtype=np.float64)
-            scores = mu + ub[:, None] + item_bias[None, :] + uvec @ item_mat.T
-            for i, (uid, seen) in enumerate(zip(pdf["user_id"], pdf["rated"])):
-                s = scores[i].copy()
-                if seen is not None:
-                    cols = [pos[int(m)] for m in seen if int(m) in pos]
-                    s[cols] = -np.inf
-                avail = int(np.isfinite(s).sum())
-                take = min(k, avail)
-                if take == 0:
-                    continue
-                top = np.argpartition(-s, take - 1)[:take] if take < len(s) else np.arange(len(s))
-                top = top[np.lexsort((item_ids[top], -s[top]))][:take]
-                for r_, j in enumerate(top, start=1):
-                    out_u.append(int(uid))
-                    out_r.append(r_)
-                    out_m.append(int(item_ids[j]))
-                    out_s.append(float(s[j]))
-            yield pd.DataFrame({"user_id": pd.Series(out_u, dtype="int64"), "rank": pd.Series(out_r, dtype="int32"),
-                                "movie_id": pd.Series(out_m, dtype="int32"),
-                                "score": pd.Series(out_s, dtype="float64")})
-
-    return u.mapInPandas(score, "user_id bigint, rank int, movie_id int, score double")
+    readers = materialize(users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+                          .join(rated, "user_id", "left").join(model.users, "user_id", "left"), "readers")
+    best = spark.createDataFrame([], "user_id bigint, movie_id int, score double")
+    for start in range(0, movies.count(), piece):
+        part = movies.where(F.col("place").between(start, start + piece - 1)).toPandas()
+        items = spark.sparkContext.broadcast((part["movie_id"].to_numpy(), part["b_i"].fillna(0.0).to_numpy(),
+                                              _vectors(part["mf"], model.rank)))
+        best = best.union(materialize(readers.mapInPandas(_score_piece(items, model.mu, k), best.schema), "best_of_piece"))
+        items.unpersist()
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "movie_id", "score")

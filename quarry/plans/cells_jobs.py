@@ -38,11 +38,11 @@ def new_table(spark: SparkSession, job: str, fams: list[C.Family]) -> str:
 def load_log(spark: SparkSession, name: str, log_df: DataFrame, quarantine: str | None = None) -> int:
     """Apply a mutation log to the table as its next version; rejected mutations go to ``quarantine``."""
     fams = store.families(spark, name)
-    stored, marks = store.read_version(spark, name, store.current_version(spark, name))
     if store.current_version(spark, name) == 0:
         new_cells, new_marks = C.apply_mutations(log_df, fams)
     else:
-        new_cells, new_marks = C.apply_to_touched_rows(log_df, fams, stored, marks)
+        new_cells, new_marks = C.apply_to_touched_rows(
+            log_df, fams, store.cells(spark, name), store.tombstones(spark, name))
     if quarantine:
         sinks.write_table(C.invalid_mutations(log_df, fams), quarantine)
     return store.commit(spark, name, new_cells, new_marks)
@@ -81,8 +81,7 @@ def put_cells(spark: SparkSession, name: str, puts: DataFrame, quarantine: str,
     rejected = spark.read.parquet(quarantine)
     n = rejected.count()
     if n:
-        sample = [r["mutation_id"] for r in rejected.orderBy("mutation_id").limit(20).collect()]
-        message = f"{n} puts rejected (first mutation ids: {sample}); see {quarantine}"
+        message = f"{n} puts rejected; their mutation ids and reasons are in {quarantine}"
         if strict:
             raise RejectedPuts(message)
         log.error(message)
@@ -126,6 +125,12 @@ def cells_get(spark: SparkSession, input_dir: str, keys=DEFAULT_GET_KEYS) -> Dat
     return C.get(store.cells(spark, applied(spark, input_dir, "cells_get")), list(keys))
 
 
+def cells_get_range(spark: SparkSession, input_dir: str, start: str = "demo_student", stop: str = "n") -> DataFrame:
+    """Newest cells of the rows with start <= row_key < stop, in key order; an empty bound leaves its side open."""
+    stored = store.cells(spark, applied(spark, input_dir, "cells_get_range"))
+    return C.get_range(stored, start or None, stop or None).orderBy(*C.CELL_KEY)
+
+
 def cells_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     name = applied(spark, input_dir, "cells_rows")
     fams = [f.family for f in store.families(spark, name)]
@@ -134,8 +139,7 @@ def cells_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cells_delete_rows(spark: SparkSession, input_dir: str, keys=("demo_student",)) -> DataFrame:
     name = applied(spark, input_dir, "cells_delete_rows")
-    remaining = C.delete_rows(store.cells(spark, name), list(keys))
-    store.commit(spark, name, remaining, store.tombstones(spark, name))
+    store.delete_rows(spark, name, list(keys))
     return store.cells(spark, name)
 
 
@@ -182,7 +186,7 @@ def lifecycle(spark: SparkSession, name: str, fams: list[C.Family], log_df: Data
     got = C.get(store.cells(spark, name), [key])
     sinks.write_table(first.select(F.lit("scan").alias("phase"), *C.CELL_KEY, "value"), f"{result_path}/scan")
     sinks.write_table(got.select(F.lit("get").alias("phase"), *C.CELL_KEY, "value"), f"{result_path}/get")
-    store.commit(spark, name, C.delete_rows(store.cells(spark, name), [key]), store.tombstones(spark, name))
+    store.delete_rows(spark, name, [key])
     after = C.scan(store.cells(spark, name))
     sinks.write_table(after.select(F.lit("scan_after_delete").alias("phase"), *C.CELL_KEY, "value"),
                       f"{result_path}/scan_after_delete")

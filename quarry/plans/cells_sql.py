@@ -40,6 +40,7 @@ SELECT row_key, family, qualifier, value, version FROM (
 WHERE newest = 1 ORDER BY row_key, family, qualifier"""
 
 CELLS_GET_SQL = f"SELECT * FROM ({CELLS_SCAN_SQL}) WHERE row_key IN ('demo_student', 'no_such_row')"
+CELLS_GET_RANGE_SQL = f"SELECT * FROM ({CELLS_SCAN_SQL}) WHERE row_key >= 'demo_student' AND row_key < 'n'"
 CELLS_DELETE_ROWS_SQL = f"SELECT * FROM ({CELLS_APPLY_MUTATIONS_SQL}) WHERE row_key <> 'demo_student'"
 CELLS_DROP_FAMILY_SQL = f"SELECT * FROM ({CELLS_SCAN_SQL}) WHERE family <> 'notes'"
 CELLS_FORMAT_SQL = f"""

@@ -89,7 +89,7 @@ def corpus_distinct_terms_approx(spark: SparkSession, input_dir: str) -> DataFra
 
 
 def term_heavy_hitters_approx(spark: SparkSession, input_dir: str, share: float = 0.001) -> DataFrame:
-    return I.heavy_hitters(term_frequency(spark, input_dir), share)
+    return I.heavy_hitters(I.tokens(docs(spark, input_dir)).withColumn("tf", F.lit(1)), share)
 
 
 def list_corpus_files(spark: SparkSession, input_dir: str) -> DataFrame:

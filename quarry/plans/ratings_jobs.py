@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import ratings as R
 from quarry.session import read_table, table_path, work_dir
-from quarry.sources import delimited, sinks, versioned
+from quarry.sources import delimited, sinks
+from quarry.streaming import changelog
 
 
 def load_users(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -95,33 +95,19 @@ def ratings_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-LATEST_SCHEMA = "user_id bigint, movie_id int, rate tinyint, times int"
+def upsert_latest_ratings(batch: DataFrame, table: str, batch_no: int) -> DataFrame:
+    """Merge one batch of typed ratings into the latest-rating table and return the table's rows.
 
+    A batch writes only the latest rating of the pairs it mentions, in a folder of
+    its own; running it again replaces that folder. Readers take each pair's
+    latest rating over all batches (``read_latest_ratings``).
+    """
+    changelog.write_batch(R.latest_ratings(batch), table, batch_no)
+    return read_latest_ratings(batch.sparkSession, table)
 
-def upsert_latest_ratings(batch: DataFrame, table_root: str, batch_no: int) -> DataFrame:
-    """Merge one batch of typed ratings into the latest-rating table as version ``batch_no``.
 
-    The new version is the latest-rating rule over the previous version plus
-    the batch; writing the same batch number again recomputes the same version.
-    Only the (user, movie) pairs the batch mentions are re-derived; the other
-    rows pass through an anti join against the batch's keys (broadcast when
-    the batch is small) without being shuffled.
-    """
-    spark = batch.sparkSession
-    rows = batch.select("user_id", "movie_id", "rate", "times")
-    if not [v for v in versioned.versions(spark, table_root) if v < batch_no]:
-        path = versioned.write_version(R.latest_ratings(rows), table_root, batch_no)
-        return spark.read.parquet(path)
-    current = versioned.read_before(spark, table_root, batch_no, LATEST_SCHEMA)
-    keys = rows.select("user_id", "movie_id").where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()) \
-        .distinct()
-    if keys.count() <= R.KEYS_BROADCAST_MAX:
-        keys = F.broadcast(keys)
-    kept = current.join(keys, ["user_id", "movie_id"], "left_anti")
-    redo = current.join(keys, ["user_id", "movie_id"], "left_semi")
-    merged = kept.unionByName(R.latest_ratings(redo.unionByName(rows)))
-    path = versioned.write_version(merged, table_root, batch_no)
-    return spark.read.parquet(path)
+def read_latest_ratings(spark: SparkSession, table: str) -> DataFrame:
+    return R.latest_ratings(spark.read.parquet(table))
 
 
 def ratings_upsert_latest(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,9 +7,7 @@ under the session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import traffic as T
 from quarry.session import materialize, read_table, work_dir
@@ -44,18 +42,11 @@ def traffic_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 def checked_totals(lines: DataFrame, totals_path: str, quarantine_path: str) -> DataFrame:
     """Totals over valid lines, written as a table; rejected lines go to a quarantine table.
 
-    The slim parsed projection (the raw line only for rejected rows) is
-    persisted once, so the raw text is scanned once for both outputs.
+    Two scans of the lines cost less than keeping all parsed rows between them.
     """
-    parsed = parse_lines(lines).select(
-        "phone", "upload", "download", "reason", "file_name", "arrived_at",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-    ).persist(StorageLevel.DISK_ONLY)
-    try:
-        sinks.write_table(T.bad_lines(parsed), quarantine_path)
-        sinks.write_table(T.phone_totals(T.valid_only(parsed)), totals_path)
-    finally:
-        parsed.unpersist()
+    parsed = parse_lines(lines)
+    sinks.write_table(T.bad_lines(parsed), quarantine_path)
+    sinks.write_table(T.phone_totals(T.valid_only(parsed)), totals_path)
     return lines.sparkSession.read.parquet(totals_path)
 
 

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.cells import CELL_COLUMNS, CELL_SCHEMA, TOMBSTONE_SCHEMA, Family
+from quarry.operators.cells import CELL_COLUMNS, TOMBSTONE_SCHEMA, Family, delete_rows as without_rows
 from quarry.sources import versioned
 
 PROP_FAMILIES = "quarry.cells.families"
@@ -75,7 +75,8 @@ def create_table(spark: SparkSession, name: str, fams: list[Family], location_ro
         db = name.rsplit(".", 1)[0]
         if not spark.catalog.databaseExists(db):
             spark.sql(f"CREATE DATABASE {db} LOCATION '{location_root.rstrip('/')}_db'")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        drop_table(spark, name)
     names = [f.family for f in fams]
     if len(set(names)) != len(names):
         raise FamilyError("family declared twice")
@@ -94,21 +95,10 @@ def cells(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(*CELL_COLUMNS)
 
 
-def read_version(spark: SparkSession, name: str, n: int) -> tuple[DataFrame, DataFrame]:
-    """Stored versions and tombstones of version ``n`` (empty at version 0)."""
-    empty_cells = spark.createDataFrame([], CELL_SCHEMA)
-    empty_marks = spark.createDataFrame([], TOMBSTONE_SCHEMA)
-    if n == 0:
-        return empty_cells, empty_marks
-    path = versioned.version_path(root(spark, name), n)
-    c = spark.read.parquet(path).select(*CELL_COLUMNS) if versioned.exists(spark, path) else empty_cells
-    t_path = f"{path}/_tombstones"
-    t = spark.read.parquet(t_path) if versioned.exists(spark, t_path) else empty_marks
-    return c, t
-
-
 def tombstones(spark: SparkSession, name: str) -> DataFrame:
-    return read_version(spark, name, current_version(spark, name))[1]
+    """Row deletes still in force."""
+    path = f"{versioned.version_path(root(spark, name), current_version(spark, name))}/_tombstones"
+    return spark.read.parquet(path) if versioned.exists(spark, path) else spark.createDataFrame([], TOMBSTONE_SCHEMA)
 
 
 def write_version(spark: SparkSession, name: str, n: int, new_cells: DataFrame,
@@ -168,21 +158,32 @@ def set_max_versions(spark: SparkSession, name: str, family: str, max_versions:
 
 
 def drop_family(spark: SparkSession, name: str, family: str) -> list[Family]:
-    """Undeclare a family and write a version without its cells; an undeclared family fails."""
+    """Undeclare a family and forget its cells; the other families' files stay as they are.
+
+    An undeclared family fails.
+    """
     fams = families(spark, name)
     if not any(f.family == family for f in fams):
         raise FamilyError(f"family {family} is not declared")
-    remaining = cells(spark, name).where(F.col("family") != family)
-    marks = tombstones(spark, name)
     kept = [f for f in fams if f.family != family]
     _set_families(spark, name, kept)
-    commit(spark, name, remaining, marks)
+    value = family.replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (family = '{value}')")
     return kept
 
 
+def delete_rows(spark: SparkSession, name: str, keys) -> None:
+    """Remove all cells of the given row keys. No tombstone of these rows stays, so later puts are stored."""
+    commit(spark, name, without_rows(cells(spark, name), keys), without_rows(tombstones(spark, name), keys))
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Remove the table; a missing table fails. Files are removed only for tables this process created."""
-    location_root = root(spark, name)
+    """Remove the table; a missing table fails.
+
+    Cell files are removed with it if this process created the table. Those of other
+    tables stay where the table's properties say, for their owner to remove.
+    """
+    location_root = _props(spark, name).get(PROP_ROOT)
     spark.sql(f"DROP TABLE {name}")
     if location_root in _created_roots:
         jvm = spark.sparkContext._jvm

@@ -1,5 +1,6 @@
 """Cell table operators against a dictionary model of the rules."""
 
+import os
 from collections import defaultdict
 
 import pytest
@@ -193,3 +194,29 @@ def test_get_range(spark):
     assert sorted(r["row_key"] for r in C.get_range(stored, "b", "c").collect()) == ["b1", "b2"]
     assert sorted(r["row_key"] for r in C.get_range(stored, None, "b1").collect()) == ["a1"]
     assert sorted(r["row_key"] for r in C.get_range(stored, "b2").collect()) == ["b2", "c1"]
+
+
+def _files(root):
+    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if "_tombstones" not in d}
+
+
+def test_deleted_rows_take_later_puts_and_dropped_families_leave_other_files(spark):
+    # Made-up log: a row delete at version 9, then puts of older versions after the row was removed.
+    schema = "mutation_id bigint, op string, row_key string, family string, qualifier string, value string, version bigint"
+    fams = [C.Family("info", 1, "SNAPPY"), C.Family("notes", 1, "GZ")]
+    name = J.new_table(spark, "delete_test", fams)
+    J.load_log(spark, name, spark.createDataFrame([(1, "delete_row", "r", None, None, None, 9), (2, "put", "r", "info", "q", "a", 10),
+                                                   (3, "put", "s", "notes", "q", "b", 1)], schema))
+    store.delete_rows(spark, name, ["r"])
+    assert [r["row_key"] for r in store.cells(spark, name).collect()] == ["s"]
+    J.load_log(spark, name, spark.createDataFrame([(4, "put", "r", "info", "q", "later", 5)], schema))
+    assert {(r["row_key"], r["value"]) for r in store.cells(spark, name).collect()} == {("r", "later"), ("s", "b")}
+    root = store.root(spark, name)
+    before = _files(root)
+    store.drop_family(spark, name, "notes")
+    assert _files(root) == before and [r["row_key"] for r in store.cells(spark, name).collect()] == ["r"]
+    store.add_family(spark, name, C.Family("notes", 1, "GZ"))
+    J.load_log(spark, name, spark.createDataFrame([(5, "put", "t", "info", "q", "c", 1)], schema))
+    assert sorted(r["row_key"] for r in store.cells(spark, name).collect()) == ["r", "t"]
+    store.create_table(spark, name, fams, J.work_dir(spark, "delete_test"))
+    assert not os.path.exists(root) and store.cells(spark, name).count() == 0

@@ -88,3 +88,22 @@ def test_holdout_rmse_row(spark, odd_dir):
     r = recommend_jobs.rating_holdout_rmse(spark, odd_dir).first()
     assert r["held_out"] > 0 and r["ratio"] <= 1.02
     assert ref.close(r["ratio"], r["rmse_model"] / r["rmse_mean"])
+
+
+@pytest.mark.parametrize("piece", [3, 100])
+def test_recommendations_equal_a_full_ranking(spark, piece):
+    # Made-up factors with many equal scores; user 4 and movie 11 are unknown to the model.
+    users = {u: (0.1 * u, [float(u % 2), 1.0]) for u in range(4)}
+    movies = {m: (0.5 * (m % 2), [float(m % 3), 0.25]) for m in range(11)}
+    model = M.FactorModel(3.0, spark.createDataFrame([(u, *v) for u, v in users.items()], "user_id bigint, b_u double, uf array<float>"),
+                          spark.createDataFrame([(m, *v) for m, v in movies.items()], "movie_id int, b_i double, mf array<float>"), 2)
+    seen = [(0, 1), (0, 4), (3, 5), (4, 0), (None, 2)]
+    got = M.recommend_unrated(model, spark.range(5).withColumnRenamed("id", "user_id"),
+                              spark.createDataFrame(seen, "user_id bigint, movie_id int"),
+                              spark.createDataFrame([(m,) for m in [*range(12), 3, None]], "movie_id int"), 4, piece)
+    for u in range(5):
+        bias, factors = users.get(u, (0.0, [0.0, 0.0]))
+        score = {m: 3.0 + bias + movies.get(m, (0.0, 0))[0] + sum(a * b for a, b in zip(factors, movies.get(m, (0, [0.0, 0.0]))[1]))
+                 for m in range(12) if (u, m) not in seen}
+        want = sorted(score, key=lambda m: (-round(score[m], 9), m))[:4]
+        assert [r["movie_id"] for r in sorted(got.where(f"user_id = {u}").collect(), key=lambda r: r["rank"])] == want

@@ -48,6 +48,7 @@ CASES = [
     ("cells_set_max_versions", K.cells_set_max_versions, KS.CELLS_SET_MAX_VERSIONS_SQL),
     ("cells_scan", K.cells_scan, KS.CELLS_SCAN_SQL),
     ("cells_get", K.cells_get, KS.CELLS_GET_SQL),
+    ("cells_get_range", K.cells_get_range, KS.CELLS_GET_RANGE_SQL),
     ("cells_delete_rows", K.cells_delete_rows, KS.CELLS_DELETE_ROWS_SQL),
     ("cells_drop_family", K.cells_drop_family, KS.CELLS_DROP_FAMILY_SQL),
     ("cells_format", K.cells_format, KS.CELLS_FORMAT_SQL),

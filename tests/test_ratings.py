@@ -227,8 +227,11 @@ def test_upsert_latest_in_batches(spark, odd_dir, odd, tmp_root):
         J.upsert_latest_ratings(typed.where(F.col("_h") == part).drop("_h"), table, batch_no)
     J.upsert_latest_ratings(typed.where(F.col("_h") == 1).drop("_h"), table, 2)  # the last batch run again
     got = {(r["user_id"], r["movie_id"]): (r["rate"], r["times"])
-           for r in spark.read.parquet(f"{table}/v=0000000002").collect()}
+           for r in J.read_latest_ratings(spark, table).collect()}
     assert got == {k: (v[1], v[2]) for k, v in want.items()}
+    small = typed.where(F.col("times").isNotNull()).limit(1).drop("_h")
+    J.upsert_latest_ratings(small, table, 3)  # a small batch writes its own rows alone
+    assert spark.read.parquet(f"{table}/batch_id=3").count() <= 1
 
 
 def test_fixture_queries(spark):

@@ -120,9 +120,9 @@ def test_cell_stream_any_order(spark, odd_dir, tmp_root, order):
     base = f"{tmp_root}/out"
     for wave in waves:
         write_wave(wave)
-        cells_stream.run_cell_stream(spark, src, f"{base}/cells", f"{base}/q", f"{base}/ckpt", fams, 2)
+        cells_stream.run_cell_stream(spark, src, f"{base}/cells", f"{base}/q", f"{base}/ckpt", fams, 2, snapshot_every=2)
     got = {(r["row_key"], r["family"], r["qualifier"], r["version"]): r["value"]
-           for r in cells_stream.read_cells(spark, f"{base}/cells").collect()}
+           for r in cells_stream.read_cells(spark, f"{base}/cells", fams).collect()}
     want = {(r["row_key"], r["family"], r["qualifier"], r["version"]): r["value"]
             for r in cells_jobs.cells_apply_mutations(spark, odd_dir).collect()}
     assert got == want
