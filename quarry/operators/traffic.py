@@ -42,10 +42,11 @@ def checked_add(a: Column | str, b: Column | str) -> Column:
     return F.when(s.isNull() & a.isNotNull() & b.isNotNull(), _fail("total leaves BIGINT range")).otherwise(s)
 
 
-def require_valid(parsed: DataFrame) -> DataFrame:
-    """Fail the job on the first invalid line; otherwise keep phone, upload and download."""
+def require_valid(parsed: DataFrame, *keep: str) -> DataFrame:
+    """Fail the job on the first invalid line; otherwise keep phone, upload, download and the columns ``keep``."""
     error = F.concat(F.lit("invalid traffic line ("), F.col("reason"), F.lit("): "), F.col("line"))
     return parsed.select(
+        *keep,
         "phone",
         F.when(F.col("reason").isNull(), F.col("upload")).otherwise(_fail(error)).alias("upload"),
         "download",

@@ -8,11 +8,12 @@ under the session's shared checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import traffic as T
 from quarry.session import materialize, read_table, work_dir
-from quarry.sources import sinks
-from quarry.sources.traffic_log import parse_lines, with_event_reason
+from quarry.sources import sinks, versioned
+from quarry.sources.traffic_log import parse_lines, read_log_files, with_event_reason
 
 TOTAL_COLUMNS = ["phone", "upload", "download", "total"]
 
@@ -39,6 +40,29 @@ def traffic_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     return write_totals_text(flow_log(spark, input_dir), work_dir(spark, "traffic_totals"))
 
 
+def total_log_folder(spark: SparkSession, log_dir: str, out_dir: str) -> DataFrame:
+    """Total a folder of log files per phone into a new folder of tab-separated text.
+
+    Returns an account of what was read: a row for each phone written and one for
+    each log file that has lines. An invalid line, a sum outside BIGINT range or
+    an existing output folder fails the job before anything is written.
+    """
+    if versioned.exists(spark, out_dir):
+        raise FileExistsError(out_dir)
+    lines = T.require_valid(parse_lines(read_log_files(spark, log_dir)), "file_name")
+    sums = materialize(lines.groupBy("file_name", "phone").agg(
+        F.count(F.lit(1)).alias("lines"), T.wide_sum("upload").alias("upload"), T.wide_sum("download").alias("download")), "log_sums")
+
+    def account(kind: str, name: str) -> DataFrame:
+        per_name = sums.groupBy(F.col(name).alias("name")).agg(
+            F.sum("lines").alias("lines"), *[T.in_bigint_range(F.sum(c)).alias(c) for c in ("upload", "download")])
+        return per_name.select(F.lit(kind).alias("kind"), "*", T.checked_add("upload", "download").alias("total"))
+
+    result = materialize(account("phone", "phone").union(account("file", "file_name")), "log_account")
+    sinks.write_tsv(result.where("kind = 'phone'").orderBy("name"), out_dir, ["name", "upload", "download", "total"])
+    return result
+
+
 def checked_totals(lines: DataFrame, totals_path: str, quarantine_path: str) -> DataFrame:
     """Totals over valid lines, written as a table; rejected lines go to a quarantine table.
 

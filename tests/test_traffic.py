@@ -1,6 +1,7 @@
 """Traffic jobs against plain-Python statements of the rules, on the odd and sf0.01 tables."""
 
 import datetime as dt
+import os
 from collections import defaultdict
 
 import pytest
@@ -211,3 +212,25 @@ def test_an_empty_phone_counts_as_a_phone(spark):
     from quarry.operators import traffic as T
     rows = spark.createDataFrame([("", 0), ("1", 0), ("1", 0)], "phone string, event_ms bigint")
     assert T.distinct_phones_per_day(rows).first()["phones_est"] == 2
+
+
+def test_log_folder_is_totalled_into_a_new_folder(spark, tmp_root):
+    # Made-up log lines; the file names hold characters that paths escape.
+    line = lambda phone, up, down: "\t".join(["1", phone, "m", "i", "h", "", "1", "1", str(up), str(down)])
+    logs = {"gw 1+a.log": [line("2", 1, 2), line("10", 3, 4), line("2", 1, 2)], "gw%20é.log": [line("10", 5, 6)]}
+    os.makedirs(f"{tmp_root}/logs")
+    for name, lines in logs.items():
+        with open(f"{tmp_root}/logs/{name}", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    got = J.total_log_folder(spark, f"{tmp_root}/logs", f"{tmp_root}/out")
+    assert {tuple(r) for r in got.collect()} == {
+        ("phone", "10", 2, 8, 10, 18), ("phone", "2", 2, 2, 4, 6), ("file", "gw 1+a.log", 3, 5, 8, 13), ("file", "gw%20é.log", 1, 5, 6, 11)}
+    written = "".join(open(f"{tmp_root}/out/{f}").read() for f in sorted(os.listdir(f"{tmp_root}/out")) if f.startswith("part-"))
+    assert written == "10\t8\t10\t18\n2\t2\t4\t6\n"
+    with pytest.raises(FileExistsError):
+        J.total_log_folder(spark, f"{tmp_root}/logs", f"{tmp_root}/out")
+    with open(f"{tmp_root}/logs/bad.log", "w") as f:
+        f.write("too short\n")
+    with pytest.raises(Exception, match="too_few_fields"):
+        J.total_log_folder(spark, f"{tmp_root}/logs", f"{tmp_root}/out2")
+    assert not os.path.exists(f"{tmp_root}/out2")
