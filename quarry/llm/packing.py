@@ -132,7 +132,13 @@ def _first_fit(capacity: int):
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add sequence_id and offset to written pieces (rows with fit, worker, rank and length)."""
+    """Add sequence_id and offset to written pieces (rows with fit, worker, rank and length).
+
+    Places are found from these four columns; everything else is shuffled once, to join them.
+    """
+    columns = [c for c in pieces.columns if c not in ("fit", "worker", "rank")] + ["sequence_id", "offset"]
+    key = ["worker", "fit", "rank"]
+    whole, pieces = pieces, pieces.select(*key, "length")
     per_worker = pieces.groupBy("fit", "worker").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("fit").orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)
     earlier = per_worker.select("fit", "worker", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
@@ -152,9 +158,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rest = ranked.where(F.col("place") >= F.col("full_pieces"))
     placed = rest.select("worker", "fit", "rank", "length").coalesce(1).mapInPandas(
         _first_fit(capacity), "worker int, fit int, rank bigint, bin bigint, offset bigint")
-    rest = rest.join(placed, ["worker", "fit", "rank"]).withColumn("sequence_id", F.col("bin") + F.lit(bins))
-    columns = [c for c in pieces.columns if c not in ("fit", "worker", "rank")] + ["sequence_id", "offset"]
-    return full.select(*columns).unionByName(rest.select(*columns))
+    rest = rest.join(placed, key).withColumn("sequence_id", F.col("bin") + F.lit(bins))
+    places = full.select(*key, "sequence_id", "offset").unionByName(rest.select(*key, "sequence_id", "offset"))
+    return whole.join(places, key).select(*columns)
 
 
 def default_tokenizer() -> str:
