@@ -13,8 +13,8 @@ join finds every link's component in three steps:
    any and that all of their sets have, and their range of sizes. Two nodes are
    visited together only if their largest possible overlap reaches the
    threshold and their sets aren't all connected yet. What is left is compared
-   exactly. A block of more than ``CHUNK`` sets is cut, and each pair of cuts
-   is a task of its own.
+   exactly. A block of more than ``CHUNK`` sets is cut by size, and each pair of
+   cuts that may hold links is a task of its own.
 
 Texts with equal sets count as one until the end, so copies cost a row each.
 A-Z count as a-z. Texts with fewer words than an n-gram have their whole word
@@ -24,6 +24,7 @@ and are linked with nothing. Repeated rows are copies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -266,12 +267,24 @@ def _compare(percent: int):
     return run
 
 
-def _block_tasks(members: DataFrame) -> DataFrame:
-    """Every pair of cuts of a block as a task; a block of up to CHUNK sets is one cut."""
-    sizes = members.groupBy("block").agg(F.ceil(F.count("node") / CHUNK).cast("int").alias("cuts"))
-    cut = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("other")
-    return members.join(sizes, "block").withColumn("cut", cut).select("*", other).select(
+def _block_tasks(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of cuts of a block as tasks; a block of up to CHUNK sets is one cut.
+
+    Larger blocks are cut into bands of set sizes, and these into equal parts.
+    Linked sets lie in the same or in neighbouring bands, so only those meet.
+    """
+    band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.001))
+    parts = F.struct(band.alias("band"), F.ceil(F.count("node") / CHUNK).alias("parts"))
+    bands = members.groupBy("block", band).agg(F.count("node").alias("n"), parts.alias("parts"))
+    # No more bands than the logarithm of the largest size allows.
+    blocks = bands.groupBy("block").agg((F.sum("n") > CHUNK).alias("large"), F.map_from_entries(F.collect_list("parts")).alias("parts"))
+    known = members.join(blocks, "block").withColumn("band", F.when(F.col("large"), band).otherwise(0)).withColumn(
+        "parts", F.when(F.col("large"), F.col("parts")).otherwise(F.create_map(F.lit(0).cast("bigint"), F.lit(1).cast("bigint"))))
+    near = F.filter(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1), lambda b: F.map_contains_key("parts", b))
+    cuts = F.flatten(F.transform(near, lambda b: F.transform(
+        F.sequence(F.lit(0).cast("bigint"), F.col("parts")[b] - 1), lambda part: F.shiftleft(b, 32) + part)))
+    own = F.shiftleft("band", 32) + F.pmod(F.xxhash64("node"), F.col("parts")[F.col("band")])
+    return known.select("*", own.alias("cut"), F.explode(cuts).alias("other")).select(
         "block", F.least("cut", "other").alias("low"), F.greatest("cut", "other").alias("high"),
         (F.col("cut") > F.col("other")).cast("int").alias("side"), "node", "n_shingles", "doc_id")
 
@@ -290,7 +303,7 @@ def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 80) ->
     wanted = broadcast_bitmap(members.select(F.xxhash64("doc_id").alias("id_hash")), "id_hash", bits=26)
     sets = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("id_hash")).mapInArrow(
         _fetch_sets(n, wanted), "doc_id bigint, node bigint, grams binary").dropDuplicates(["doc_id", "node"])
-    tasks = _block_tasks(members).join(sets, ["doc_id", "node"])
+    tasks = _block_tasks(members, percent).join(sets, ["doc_id", "node"])
     links = tasks.groupBy("block", "low", "high").applyInArrow(_compare(percent), "a bigint, b bigint")
     found = described.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = found.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

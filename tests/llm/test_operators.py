@@ -62,8 +62,9 @@ def test_repeated_passages_go(docs, length):
         assert (r["n_words"], r["n_removed"]) == (len(words), len(gone))
 
 
-@pytest.mark.parametrize("n, percent", [(4, 85), (2, 60)])
-def test_near_duplicates_are_found_exactly(docs, n, percent):
+@pytest.mark.parametrize("n, percent, chunk", [(4, 85, 4096), (2, 60, 4096), (2, 60, 1)])
+def test_near_duplicates_are_found_exactly(docs, monkeypatch, n, percent, chunk):
+    monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
     sets = []
     for text in _texts():
         words = _words((text or "").replace("A", "a"))
