@@ -180,6 +180,44 @@ def test_scores_of_texts(docs):
         assert got[i]["score"] < 0 and got[i]["n_known"] == sum(counts[w] > 0 for w in text)
 
 
+def _plain_ppm(trained, text):
+    """Log probability of a text by the rules of PPM, one byte at a time."""
+    spell = lambda t: b"\n" * 6 + "".join(w + " " for w in _words((t or "").lower())).encode() + b"\n"
+    after = defaultdict(Counter)
+    for data in map(spell, trained):
+        for i in range(6, len(data)):
+            for depth in range(7):
+                after[data[i - depth:i]][data[i]] += 1
+    total, data = 0.0, spell(text)
+    for i in range(6, len(data)):
+        offered = set()
+        for depth in range(6, -1, -1):
+            left = {s: n for s, n in after.get(data[i - depth:i], {}).items() if s not in offered}
+            if data[i] in left:
+                total += np.log10((left[data[i]] - 0.5) / sum(left.values()))
+                break
+            if left:
+                total += np.log10(len(left) / 2 / sum(left.values()))
+            offered |= set(left)
+        else:
+            total -= np.log10(256 - len(offered))
+    return total
+
+
+@pytest.mark.parametrize("in_table", [1 << 20, 50])
+def test_bytes_are_predicted_across_words(docs, spark, monkeypatch, in_table):
+    monkeypatch.setattr(prediction, "TABLE_TERMS", in_table)
+    texts = _texts()
+    mixed = " ".join(sorted(_words(texts[3])))
+    more = spark.createDataFrame([(1000, mixed, True), (1001, texts[3], True), (1002, "unseen \u00fc~", True)], "doc_id bigint, text string, held_out boolean")
+    rows = docs.selectExpr("doc_id", "text", "doc_id % 4 = 0 AS held_out").union(more)
+    got = {r["doc_id"]: r["score"] for r in prediction.text_scores(rows).collect()}
+    trained = [t for i, t in enumerate(texts) if i % 4]
+    for i, text in [*enumerate(texts), (1000, mixed), (1001, texts[3]), (1002, "unseen \u00fc~")]:
+        assert got[i] == pytest.approx(_plain_ppm(trained, text))
+    assert got[1000] < got[1001]
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("doc_id < 0")
     bench = spark.createDataFrame([], "item_id bigint, text string")
