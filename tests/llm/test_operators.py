@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import (chat, decontaminate, near_duplicates, packing, perplexity, prediction, pseudonyms, repeats, repetition,
                         sharding)
@@ -127,7 +128,6 @@ def test_chat_examples_read_back(spark):
 
 
 def test_shards_are_even_and_keep_copies_together(docs):
-    from pyspark.sql import functions as F
     rows = docs.select("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.xxhash64("text").alias("hub"))
     got = sharding.balanced_shards(rows, shards=5).collect()
     sizes = Counter(r["shard"] for r in got)
@@ -165,7 +165,7 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
 def test_classifier_keeps_held_out_good_text(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scores = perplexity.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    kept = {(r["quality"], r["kept"]): r["count"] for r in scores.groupBy("quality", "kept").count().collect()}
+    kept = {(r["quality"], r["kept"]): r["count"] for r in scores.where("toxic = 0").groupBy("quality", "kept").count().collect()}
     assert kept[1, True] >= 0.95 * (kept[1, True] + kept.get((1, False), 0))
     assert kept[0, False] >= 0.7 * (kept[0, False] + kept.get((0, True), 0))
 
@@ -180,6 +180,15 @@ def test_scores_of_texts(docs):
         assert got[i]["score"] < 0 and got[i]["n_known"] == sum(counts[w] > 0 for w in text)
 
 
+def test_classifier_rejects_toxic_text_without_a_label(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    learned = F.pmod(F.xxhash64("doc_id", F.lit("learned")), F.lit(2)) == 1
+    scores = perplexity.quality_scores(docs, labels.where(learned)).join(labels.where(~learned & (F.col("quality") == 1)), "doc_id")
+    kept = {r["toxic"]: r["share"] for r in scores.groupBy("toxic").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] >= 0.95 and kept[1] <= 0.2, kept
+
+
 def _plain_ppm(trained, text):
     """Log probability of a text by the rules of PPM, one byte at a time."""
     spell = lambda t: b"\n" * 6 + "".join(w + " " for w in _words((t or "").lower())).encode() + b"\n"
