@@ -8,8 +8,9 @@ end shards above their exact share give documents to those below it, documents
 without links first, so row counts differ by one at most.
 
 Links are given as a hub that documents share, never as pairs: a group of copies
-costs each member one row however large it is. A group larger than a shard fills
-several.
+costs each member one row however large it is. Groups larger than a shard are laid
+end to end over as many shards as they need and stay there; all others start in
+the room that is left.
 
 Null texts have no bytes, a checksum of 0 and no links. Repeated rows are linked
 copies. Other columns are ignored.
@@ -48,7 +49,7 @@ def _with_rank(rows: DataFrame, group: str, first: Column, name: str) -> DataFra
 
 def _round(state: DataFrame, shards: int, room: float) -> DataFrame:
     """Let documents move to the shard where most documents of their hub are."""
-    per_hub = state.where("linked").groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("n"))
+    per_hub = state.where("linked AND NOT settled").groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("n"))
     liked = per_hub.groupBy("hub").agg(F.max_by("shard", F.struct("n", F.xxhash64("hub", "shard"))).alias("liked"))
     wishes = state.join(liked, "hub", "left").withColumn("liked", F.coalesce("liked", "shard"))
     sizes = wishes.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
@@ -56,7 +57,7 @@ def _round(state: DataFrame, shards: int, room: float) -> DataFrame:
     # One row for each shard. Copies of a text have the same chance, so they move together if the shard has room.
     admitted = asked.join(sizes, asked["liked"] == sizes["shard"], "left").select(
         "liked", ((room - F.coalesce("rows", F.lit(0))) / F.col("asked")).alias("share"))
-    chance = F.when(F.col("share") < 1, F.pmod(F.xxhash64("hub", "spread"), F.lit(10**6)) / 10**6).otherwise(0)
+    chance = F.when(F.col("share") < 1, F.pmod(F.xxhash64("hub"), F.lit(10**6)) / 10**6).otherwise(0)
     return wishes.join(F.broadcast(admitted), "liked", "left").withColumn(
         "shard", F.when(chance < F.col("share"), F.col("liked")).otherwise(F.col("shard"))).drop("liked", "share")
 
@@ -66,10 +67,15 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     total = rows.count()
     hubs = rows.where("hub IS NOT NULL").groupBy("hub").agg(F.count(F.lit(1)).alias("hub_rows")).where("hub_rows > 1")
     state = rows.join(hubs, "hub", "left").withColumn("linked", F.col("hub_rows").isNotNull())
-    own = F.xxhash64("doc_id", "text_crc32")
-    # Members of a hub that no shard can take whole move one by one.
-    state = state.withColumn("spread", F.when(F.col("hub_rows") * shards > total * (HEADROOM - 1), own).otherwise(0))
-    state = state.withColumn("shard", F.pmod(own, F.lit(shards)).cast("int"))
+    large = hubs.where(F.col("hub_rows") * shards > total).orderBy(F.desc("hub_rows"), "hub").collect()  # fewer than shards
+    taken = sum(r["hub_rows"] for r in large)
+    chance = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(1 << 40)) / (1 << 40)
+    place, settled, start = taken + chance * (total - taken), F.lit(False), 0
+    for r in large:
+        own = F.coalesce(F.col("hub") == r["hub"], F.lit(False))
+        place, settled, start = F.when(own, start + chance * r["hub_rows"]).otherwise(place), settled | own, start + r["hub_rows"]
+    first = F.least(F.floor(place * shards / max(total, 1)), F.lit(shards - 1)).cast("int")
+    state = state.withColumn("settled", settled).withColumn("shard", first)
     for number in range(rounds):
         state = materialize(_round(state, shards, HEADROOM * total / shards), f"shards-{number}")
     share, rest = divmod(total, shards)
@@ -88,7 +94,7 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     turn = F.create_map(*(F.lit(x) for pair in given.items() for x in pair))[F.col("shard")] + F.col("place") - quota
     moved = ranked.withColumn("turn", turn).withColumn(
         "shard", F.when(F.col("place") < quota, F.col("shard")).otherwise(target)).drop("turn", "place")
-    return _with_rank(materialize(moved, "balanced"), "shard", F.lit(True), "slot").drop("linked", "hub_rows", "spread")
+    return _with_rank(materialize(moved, "balanced"), "shard", F.lit(True), "slot").drop("linked", "hub_rows", "settled")
 
 
 def document_shards(spark: SparkSession, input_dir: str) -> DataFrame:

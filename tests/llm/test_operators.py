@@ -136,6 +136,15 @@ def test_shards_are_even_and_keep_copies_together(docs):
         assert sorted(r["slot"] for r in got if r["shard"] == shard) == list(range(n))
 
 
+def test_a_group_larger_than_a_shard_fills_several(spark):
+    hub = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.floor(F.col("id") / 12))
+    rows = spark.range(4800).select(F.col("id").alias("doc_id"), F.lit(0).cast("bigint").alias("text_crc32"), hub.cast("bigint").alias("hub"))
+    got = sharding.balanced_shards(rows, shards=24).collect()
+    assert set(Counter(r["shard"] for r in got).values()) == {200}
+    held = Counter(r["shard"] for r in got if r["hub"] == -1)
+    assert sum(n for _, n in held.most_common(8)) >= 0.9 * 1600
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Made-up personal data.
     texts = ["card 4539578763621486 or 4539 5787 6362 1486, not 4539578763621487", "born 1984-02-29, not 1984-02-30", "ip 10.0.0.255", None, ""]
