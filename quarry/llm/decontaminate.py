@@ -3,9 +3,9 @@
 A seed hashes the words that a fixed mask selects from a short stretch and
 ignores the others, so two stretches that differ only in ignored words still
 meet. Documents' seeds are joined with those of the benchmark; around each hit
-both texts are laid side by side, and the best-matching stretch decides: it must
-hold at least ``min_words`` equal words in place (or the whole item, if shorter)
-and ``min_share`` of its words must be equal.
+both texts are laid side by side. Of all stretches in which at least ``min_share`` of
+the words are equal, the one with most equal words decides: it must hold
+``min_words`` of them (or the whole item, if shorter).
 
 Case does not matter. Items shorter than the shortest mask are too common to be
 evidence and match nothing, as do null and empty texts. Equal items are compared
@@ -16,6 +16,7 @@ once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,6 @@ from quarry.session import read_table
 MASKS = ("11111111", "11011100111", "1110010110111")
 MIN_WORDS = 12
 MIN_SHARE = 0.8
-_MISMATCH = 2
 _REGIONS = "doc_id bigint, start bigint, words binary, seeds array<bigint>, places array<int>"
 MATCHES = "doc_id bigint, item_id bigint, start bigint, n_words bigint, n_equal bigint"
 
@@ -93,12 +93,17 @@ def _find_regions(bitmap, reach: int):
     return run
 
 
-def best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """The stretch ``[start, end)`` with most equal words, where each unequal one costs as much as two."""
-    score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -_MISMATCH))])
-    gain = score - np.minimum.accumulate(score)
-    end = int(np.argmax(gain))
-    return int(np.argmin(score[: end + 1])), end
+def best_stretch(equal: np.ndarray, min_share: float) -> tuple[int, int]:
+    """The stretch ``[start, end)`` with most equal words among those where at least ``min_share`` are equal."""
+    share = Fraction(min_share).limit_denominator(1000)
+    gain = np.where(equal, share.denominator - share.numerator, -share.numerator)
+    score, count = np.concatenate([[0], np.cumsum(gain)]), np.concatenate([[0], np.cumsum(equal)])
+    # A stretch qualifies if the score at its end is not below that at its start; take the last such end for each start.
+    later = np.maximum.accumulate(score[::-1])
+    ends = len(equal) - np.searchsorted(later, score)
+    start = int(np.argmax(count[ends] - count))
+    inside = np.flatnonzero(equal[start: ends[start]])
+    return (start + int(inside[0]), start + int(inside[-1]) + 1) if len(inside) else (start, start)
 
 
 def _verify(min_words: int, min_share: float):
@@ -110,9 +115,9 @@ def _verify(min_words: int, min_share: float):
                 for shift in shifts:
                     a, b = max(0, shift), min(len(region), shift + len(item))
                     equal = region[a:b] == item[a - shift: b - shift]
-                    first, last = best_stretch(equal)
+                    first, last = best_stretch(equal, min_share)
                     same = int(equal[first:last].sum())
-                    if same >= min(min_words, len(item)) and same >= min_share * (last - first):
+                    if same >= min(min_words, len(item)):
                         out.append((doc_id, item_id, start + a + first, last - first, same))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],

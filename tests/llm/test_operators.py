@@ -171,6 +171,21 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert {x["doc_id"] for x in decontaminate.without_benchmark(docs, bench).collect()} == {0, 3, 4}
 
 
+def test_every_stretch_with_enough_equal_words_counts(spark):
+    r = np.random.default_rng(3)
+    for _ in range(200):
+        equal = r.random(int(r.integers(1, 40))) < 0.75
+        spans = [(a, b) for a in range(len(equal)) for b in range(a + 1, len(equal) + 1) if 5 * equal[a:b].sum() >= 4 * (b - a)]
+        first, last = decontaminate.best_stretch(equal, 0.8)
+        assert equal[first:last].sum() == max((equal[a:b].sum() for a, b in spans), default=0)
+        assert 5 * equal[first:last].sum() >= 4 * (last - first)
+    item = [f"word{k}" for k in range(59)]
+    copy = [w if k < 14 or k % 7 not in (2, 5) else "new" for k, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(copy))], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    assert [x["item_id"] for x in decontaminate.benchmark_overlaps(docs, bench).collect()] == [7]
+
+
 def test_classifier_keeps_held_out_good_text(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scores = perplexity.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
