@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.numbers import lenient_int
+
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
@@ -274,3 +276,41 @@ def family_stats(stored: DataFrame, families: list[Family]) -> DataFrame:
     out = declared.join(per, "family", "left")
     return out.select("family", "max_versions", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                                   for c in ("rows", "cells", "versions", "value_bytes")])
+
+
+def changes_between(mutations: DataFrame, families: list[Family], from_time: int, to_time: int) -> DataFrame:
+    """Cells whose newest value differs between the tables of two points in time (epoch milliseconds).
+
+    The table at a time comes from the mutations with versions up to it. One
+    aggregation over the puts and one over the row deletes give both states, and
+    deletes apply to aggregated cells, so a busy row key is joined once per cell.
+    """
+    kept = [f for f in families if f.max_versions > 0]
+    times = {"old": from_time, "new": to_time}
+    puts = valid_puts(mutations, kept).where(F.col("version") <= max(from_time, to_time))
+    newest = puts.groupBy(*CELL_KEY).agg(*[
+        F.max(F.when(F.col("version") <= t, F.struct("version", "value"))).alias(name) for name, t in times.items()])
+    deleted = valid_row_deletes(mutations, families).groupBy("row_key").agg(*[
+        F.max(F.when(F.col("version") <= t, F.col("version"))).alias(f"{name}_deleted") for name, t in times.items()])
+    alive = {name: F.when(F.col(f"{name}_deleted").isNull() | (F.col(f"{name}.version") > F.col(f"{name}_deleted")),
+                          F.col(f"{name}.value")) for name in times}
+    states = newest.join(deleted, "row_key", "left").select(*CELL_KEY, alive["old"].alias("old_value"), alive["new"].alias("new_value"))
+    change = F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("changed")
+    return states.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(*CELL_KEY, change.alias("change"), "old_value", "new_value")
+
+
+def class_scores(scanned: DataFrame) -> DataFrame:
+    """Per school class and subject: students with a score, their mean, the highest score and who has it.
+
+    ``scanned`` holds the newest cells. A row key's class is its cell info:class;
+    row keys without one are left out, and so are scores that aren't integers. Equal
+    highest scores go to the smallest row key.
+    """
+    classes = scanned.where("family = 'info' AND qualifier = 'class'").select("row_key", F.col("value").alias("class"))
+    scores = scanned.where("family = 'score'").select(
+        "row_key", F.col("qualifier").alias("subject"), lenient_int("value", "int").alias("score")).where("score IS NOT NULL")
+    best = F.min(F.struct((-F.col("score").cast("bigint")).alias("below"), "row_key"))
+    report = scores.join(classes, "row_key").groupBy("class", "subject").agg(
+        F.count(F.lit(1)).alias("students"), F.avg("score").alias("avg_score"), F.max("score").alias("top_score"), best.alias("best"))
+    return report.select("class", "subject", "students", "avg_score", "top_score", F.col("best.row_key").alias("top_student"))
+

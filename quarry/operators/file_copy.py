@@ -1,98 +1,59 @@
-"""Parallel copy of a file tree: each Spark task writes the files of its partition.
-
-Files are addressed through ``pyarrow.fs``, which resolves local paths and
-``file://``, ``hdfs://``, ``s3://`` or ``gs://`` URIs, so the same job copies
-between any two file systems pyarrow can reach. A target that already exists
-fails the job; nothing is overwritten.
-"""
+"""Parallel copy of a folder tree: each task copies files byte for byte, a block at a time."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-COPY_SCHEMA = "target_path string, bytes bigint, content string"
-
-
-def rebase(path_col: str, source_root: str, target_root: str):
-    """Target path of every file below ``source_root``; NULL for a file outside it."""
-    rest = F.substring(F.col(path_col), len(source_root) + 1, 1 << 30)
-    return F.when(F.col(path_col).startswith(source_root), F.concat(F.lit(target_root), rest))
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import materialize
+from quarry.sources.file_tree import list_tree, open_root
 
-def _normalize(uri: str) -> str:
-    """Hadoop writes local URIs as ``file:/x``; pyarrow expects ``file:///x``."""
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        return "file://" + uri[len("file:"):]
-    return uri
+_BLOCK = 8 << 20
 
 
-def _filesystem(root: str):
-    from pyarrow import fs as pafs
+def _existing(target: str):
+    """The paths that already exist below the target folder."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
 
-    root = _normalize(root)
-    if "://" in root:
-        filesystem, base = pafs.FileSystem.from_uri(root)
-    else:
-        filesystem, base = pafs.LocalFileSystem(), root
-    return filesystem, base.rstrip("/")
-
-
-def _existing_targets(physical_root: str | None, logical_root: str):
-    """Per partition, the target paths that already exist."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        filesystem, base = _filesystem(physical_root if physical_root is not None else logical_root)
-        for pdf in batches:
-            found = [t for t in pdf["target_path"]
-                     if filesystem.get_file_info(f"{base}/{t[len(logical_root):]}").type != pafs.FileType.NotFound]
-            yield pd.DataFrame({"target_path": pd.Series(found, dtype="object")})
+        filesystem, base = open_root(target)
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            found = [p for p in paths if filesystem.get_file_info(f"{base}/{p}").type != fs.FileType.NotFound]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["path"])
     return run
 
 
-def _write_partition(physical_root: str | None, logical_root: str):
-    """Write each file through a temporary name and a rename, so a retried task replaces its own partial output."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import uuid
-
-        filesystem, base = _filesystem(physical_root if physical_root is not None else logical_root)
-        for pdf in batches:
-            written = []
-            for target, content in zip(pdf["target_path"], pdf["content"]):
-                dest = f"{base}/{target[len(logical_root):]}"
-                parent, name = dest.rsplit("/", 1)
+def _copy(source: str, target: str):
+    """Write each file under a temporary name and rename it, so a retried task replaces its own partial output."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (origin, origin_base), (filesystem, base) = open_root(source), open_root(target)
+        for batch in batches:
+            sizes = []
+            for path in batch.column("path").to_pylist():
+                parent, name = f"{base}/{path}".rsplit("/", 1)
                 filesystem.create_dir(parent, recursive=True)
-                tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
-                data = content.encode("utf-8")
-                with filesystem.open_output_stream(tmp) as out:
-                    out.write(data)
-                filesystem.move(tmp, dest)
-                with filesystem.open_input_stream(dest) as src:
-                    back = src.read()
-                written.append((target, len(back), back.decode("utf-8")))
-            yield pd.DataFrame(written, columns=["target_path", "bytes", "content"])
+                part = f"{parent}/.{uuid.uuid4().hex}.part"
+                with origin.open_input_stream(f"{origin_base}/{path}") as src, filesystem.open_output_stream(part) as out:
+                    while block := src.read(_BLOCK):
+                        out.write(block)
+                filesystem.move(part, f"{parent}/{name}")
+                sizes.append(filesystem.get_file_info(f"{parent}/{name}").size)
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(sizes, pa.int64())], ["path", "bytes"])
     return run
 
 
-def copy_tree(files: DataFrame, source_root: str, target_root: str, physical_target: str | None = None) -> DataFrame:
-    """Copy every ``(path, content)`` row below ``source_root`` to ``target_root`` + its relative path.
+def copy_tree(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Copy every file below ``source`` to the same relative path below ``target``; returns path and bytes of each copy.
 
-    A first job checks, in parallel, that no target exists and fails the copy
-    if one does; the copy job then writes every file, so a task retried after
-    losing an executor rewrites its files instead of failing on them.
-    ``physical_target`` optionally places the copy somewhere other than the
-    logical ``target_root`` (for example a mounted or test location); the
-    returned ``target_path`` is always the logical one. The returned bytes and
-    content are read back from the written files.
+    Hidden and empty files are copied too. If any target file exists, the job
+    fails before it writes one.
     """
-    todo = files.select(rebase("path", source_root, target_root).alias("target_path"), "content") \
-        .where(F.col("target_path").isNotNull())
-    clash = todo.select("target_path").mapInPandas(_existing_targets(physical_target, target_root),
-                                                   "target_path string").limit(5).collect()
+    files = list_tree(spark, source).select("path").repartition(spark.sparkContext.defaultParallelism)
+    clash = files.mapInArrow(_existing(target), "path string").limit(5).collect()
     if clash:
-        raise FileExistsError(f"targets exist: {[r['target_path'] for r in clash]}")
-    return todo.mapInPandas(_write_partition(physical_target, target_root), COPY_SCHEMA)
+        raise FileExistsError(f"files exist below {target}: {[r['path'] for r in clash]}")
+    return materialize(files.mapInArrow(_copy(source, target), "path string, bytes bigint"), "copied_files")

@@ -10,10 +10,13 @@ that can be answered from the flat table is answered from it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import line_tokens, split_lines, split_tokens, whole_file_tokens
+from quarry.session import materialize
 
 LINE_MODE, WHOLE_FILE_MODE = "lines", "whole_file"
 
@@ -162,3 +165,60 @@ def heavy_hitters(tf: DataFrame, share: float = 0.001) -> DataFrame:
     total = counts.agg(F.sum("count_est")).scalar()
     return counts.where(F.col("count_est") > total * F.lit(share)).select("term", "count_est")
 
+
+
+def ranked_search(docs: DataFrame, queries: list[str], k: int = 10) -> DataFrame:
+    """The k best documents for each query of space-separated terms, scored by BM25 (k1 1.2, b 0.75).
+
+    One pass over the texts counts each document's tokens and the occurrences of
+    query terms; other tokens give no rows. Scores are rounded to 9 decimals before they are
+    compared, and equal ones go to the smallest doc_id. A query listed twice counts once.
+    """
+    spark = docs.sparkSession
+    terms = {q: sorted(set(q.split(" "))) for q in queries}
+    wanted = sorted({t for of_query in terms.values() for t in of_query})
+    asked = spark.createDataFrame([(q, t) for q, of_query in terms.items() for t in of_query], "query string, term string")
+    counted = docs.select("doc_id", line_tokens("content").alias("tokens"))
+    hits = F.transform(F.filter("tokens", lambda t: t.isin(wanted)), lambda t: F.struct(t.alias("term"), F.lit(1).alias("n")))
+    length = F.struct(F.lit(None).cast("string").alias("term"), F.size("tokens").alias("n"))
+    # The row without a term holds the document's length.
+    sums = counted.select("doc_id", F.explode(F.concat(F.array(length), hits)).alias("hit")).groupBy("doc_id", "hit.term").agg(
+        F.sum("hit.n").alias("n"))
+    sums = materialize(sums.where("n > 0"), "search_counts")
+    lengths = sums.where("term IS NULL").select("doc_id", F.col("n").alias("len"))
+    size = lengths.agg(F.count(F.lit(1)).alias("docs"), F.avg("len").alias("avg_len"))
+    tf = sums.where("term IS NOT NULL").select("term", "doc_id", F.col("n").alias("tf"))
+    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    matched = asked.join(df, "term").join(tf, "term").join(lengths, "doc_id").withColumns(
+        {"docs": size.select("docs").scalar(), "avg_len": size.select("avg_len").scalar()})
+    weight = F.expr("ln(1 + (docs - df + 0.5D) / (df + 0.5D)) * 2.2D * tf / (tf + 1.2D * (0.25D + 0.75D * len / avg_len))")
+    scores = matched.groupBy("query", "doc_id").agg(F.round(F.sum(weight), 9).alias("score"))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
+    ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("query", "rank", "doc_id", "score")
+
+
+def _follow(words: list[str]):
+    """Whether ``words`` stand in the token array from a place on."""
+    return lambda i: reduce(lambda a, b: a & b, [F.get("tokens", i + n) == w for n, w in enumerate(words)])
+
+
+def phrase_search(docs: DataFrame, phrases: list[str]) -> DataFrame:
+    """Documents in which the words of a phrase follow directly on each other, with the number of times.
+
+    Tokens are read in order across line breaks, empty ones left out. Every
+    starting token of a phrase is tested within its file's token array, so only hits
+    are shuffled. Phrases are separated at spaces; one without words is an error.
+    """
+    found = []
+    for phrase in sorted(set(phrases)):
+        words = [w for w in phrase.split(" ") if w]
+        if not words:
+            raise ValueError("a phrase needs a word")
+        starts = F.filter(F.sequence(F.lit(0), F.size("tokens") - len(words)), _follow(words))
+        hits = F.when(F.size("tokens") >= len(words), F.size(starts)).otherwise(0)
+        found.append(F.struct(F.lit(phrase).alias("phrase"), hits.alias("hits")))
+    tokens = F.filter(line_tokens("content"), lambda t: t != "")
+    files = docs.select("doc_id", tokens.alias("tokens")).where(F.size("tokens") > 0)
+    hits = files.select("doc_id", F.explode(F.array(*found)).alias("found")).where("found.hits > 0")
+    return hits.groupBy("found.phrase", "doc_id").agg(F.sum("found.hits").alias("hits"))

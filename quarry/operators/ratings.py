@@ -207,3 +207,93 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rate_cnt"),
         F.avg("rate").alias("avg_rate"),
     )
+
+
+#: Ratings of one user that meet all of that user's ratings under one key of the pair join.
+PAIR_SPLIT = 256
+
+
+def co_rating_sums(rates: DataFrame) -> DataFrame:
+    """Sums over the users who rated both movies, for every pair of movies with low < high.
+
+    ``rates`` holds one non-NULL rate per user and movie. A user with n ratings
+    gives up to n * n / 2 pairs. These are dealt by the lower movie over
+    ceil(n / PAIR_SPLIT) keys, so no task has to build all pairs of one user. Sums
+    are combined before they are shuffled.
+    """
+    per_user = rates.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / PAIR_SPLIT).cast("int").alias("parts"))
+    dealt = rates.join(per_user, "user_id")
+    low = dealt.select("user_id", F.pmod(F.hash("movie_id"), "parts").alias("part"),
+                       F.col("movie_id").alias("low"), F.col("rate").cast("bigint").alias("x"))
+    high = dealt.select("user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                        F.col("movie_id").alias("high"), F.col("rate").cast("bigint").alias("y"))
+    pairs = low.join(high, ["user_id", "part"]).where("low < high")
+    return pairs.groupBy("low", "high").agg(
+        F.count(F.lit(1)).alias("common"), *[F.sum(F.expr(e)).alias(name) for name, e in
+                                             (("sx", "x"), ("sy", "y"), ("sxx", "x * x"), ("syy", "y * y"), ("sxy", "x * y"))])
+
+
+def movie_neighbours(latest: DataFrame, min_common: int = 20, k: int = 10) -> DataFrame:
+    """For every movie, the k others whose rates correlate most with its own over the users who rated both.
+
+    ``latest`` holds at most one row per user and movie; rows with a NULL rate
+    take no part. Pairs with fewer than ``min_common`` users in common, or in
+    which either movie has equal rates only, have no similarity. Movies with
+    fewer than ``min_common`` rates are left out before pairs are built.
+    """
+    rated = latest.where("rate IS NOT NULL").select("user_id", "movie_id", "rate")
+    enough = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_common)
+    sums = co_rating_sums(rated.join(enough, "movie_id", "left_semi")).where(F.col("common") >= min_common)
+    spread_x, spread_y = F.expr("common * sxx - sx * sx"), F.expr("common * syy - sy * sy")
+    alike = sums.where((spread_x > 0) & (spread_y > 0)).select(
+        "low", "high", "common",
+        F.round(F.expr("common * sxy - sx * sy") / (F.sqrt(spread_x) * F.sqrt(spread_y)), 9).alias("similarity"))
+    both_ways = F.explode(F.array(F.struct(F.col("low").alias("movie_id"), F.col("high").alias("neighbour_id")),
+                                  F.struct(F.col("high").alias("movie_id"), F.col("low").alias("neighbour_id"))))
+    rows = alike.select(both_ways.alias("pair"), "similarity", "common").select("pair.*", "similarity", "common")
+    best = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), F.desc("common"), "neighbour_id")
+    ranked = rows.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("movie_id", "rank", "neighbour_id", "similarity", "common")
+
+
+def agreed(column: str):
+    """The only distinct non-NULL value of a group's column, or NULL if there is none or several."""
+    return F.when(F.min(column) == F.max(column), F.min(column)).alias(column)
+
+
+def rating_facts(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """The current rating of every known user and movie with the attributes of both.
+
+    Rows with an unreadable field or without a user or movie row are left out
+    (``ratings_orphans`` lists them). Repeated user or movie rows give an attribute
+    only where they agree.
+    """
+    people = users.where("user_id IS NOT NULL").groupBy("user_id").agg(
+        *[agreed(c) for c in ("sex", "age", "occupation", "zipcode")])
+    films = movies.where("movie_id IS NOT NULL").groupBy("movie_id").agg(agreed("movie_name"), agreed("movie_type"))
+    genres = F.filter(F.coalesce(F.split("movie_type", r"\|", -1), F.array().cast("array<string>")), lambda g: g != "")
+    current = latest_ratings(ratings.where("rate IS NOT NULL"))
+    return current.join(people, "user_id").join(films, "movie_id").select(
+        "user_id", "movie_id", "rate", F.timestamp_seconds("times").alias("rated_at"),
+        "sex", "age", "occupation", "zipcode", "movie_name", genres.alias("genres"))
+
+
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """Per week in which users first rated and each week since: how many of them rated in it.
+
+    Weeks start on Monday, UTC. Every cohort has a row for each week up to the
+    latest one with any rating. Rows without a user or a time are left out.
+    """
+    day = F.floor(F.col("times") / 86_400)
+    monday = F.floor((day + 3) / 7) * 7 - 3  # day 0, 1970-01-01, was a Thursday
+    weeks = ratings.where("user_id IS NOT NULL AND times IS NOT NULL").select(
+        "user_id", monday.cast("int").alias("week")).distinct()
+    first = weeks.groupBy("user_id").agg(F.min("week").alias("cohort"))
+    active = weeks.join(first, "user_id").groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("active_users"))
+    last = weeks.agg(F.max("week")).scalar()
+    cohorts = active.where("week = cohort").select("cohort", F.col("active_users").alias("cohort_users"))
+    grid = cohorts.select("*", F.explode(F.sequence("cohort", last, F.lit(7))).alias("week"))
+    out = grid.join(active, ["cohort", "week"], "left").fillna(0, ["active_users"])
+    return out.select(F.date_from_unix_date("cohort").alias("cohort_week"),
+                      ((F.col("week") - F.col("cohort")) / 7).cast("int").alias("weeks_later"),
+                      "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))

@@ -182,3 +182,28 @@ def top_hosts_per_category(valid: DataFrame, k: int = 5) -> DataFrame:
     w = Window.partitionBy("category").orderBy(F.col("bytes").desc(), F.col("host").asc())
     ranked = per_host.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("category", F.col("rank").cast("int").alias("rank"), "host", "bytes", "lines")
+
+
+def quota_crossings(valid: DataFrame, quota: int = 1_000_000) -> DataFrame:
+    """Per phone and UTC month, the first event time at which its bytes so far exceeded ``quota``.
+
+    Bytes are summed per instant, then running sums are taken within each hour,
+    and each hour starts from the hours before it. A busy phone is thus spread
+    over as many tasks as its month has hours, each with one row per instant at most.
+    Byte counts may be negative, so every instant is tested, not only the ends of hours.
+    """
+    hour = F.floor(F.col("event_ms") / MS_PER_HOUR)
+    instants = valid.groupBy("phone", F.trunc(event_day(), "month").alias("month"), hour.alias("hour"), "event_ms").agg(
+        (wide_sum("upload") + wide_sum("download")).alias("bytes"))
+    in_hour = Window.partitionBy("phone", "month", "hour").orderBy("event_ms").rowsBetween(Window.unboundedPreceding, 0)
+    running = instants.select("phone", "month", "hour", "event_ms", F.sum("bytes").over(in_hour).alias("so_far"))
+    hours = instants.groupBy("phone", "month", "hour").agg(F.sum("bytes").alias("bytes"))
+    month = Window.partitionBy("phone", "month")
+    before = F.sum("bytes").over(month.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    starts = hours.select("phone", "month", "hour", F.coalesce(before, F.lit(0)).alias("before"),
+                          F.sum("bytes").over(month).alias("month_bytes"))
+    used = running.join(starts, ["phone", "month", "hour"]).withColumn("used", F.col("before") + F.col("so_far"))
+    first = used.where(F.col("used") > quota).groupBy("phone", "month").agg(
+        F.min(F.struct("event_ms", "used", "month_bytes")).alias("first"))
+    return first.select("phone", "month", F.timestamp_millis("first.event_ms").alias("crossed_at"),
+                        in_bigint_range("first.used").alias("used_bytes"), in_bigint_range("first.month_bytes").alias("month_bytes"))

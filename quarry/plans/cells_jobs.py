@@ -203,3 +203,14 @@ def cells_family_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Storage statistics per declared family after applying the log."""
     name = applied(spark, input_dir, "cells_family_stats")
     return C.family_stats(store.cells(spark, name), store.families(spark, name))
+
+
+def cells_changes_between(spark: SparkSession, input_dir: str, from_time: int = 1648771200000,
+                          to_time: int = 1651363200000) -> DataFrame:
+    """Cells to add, change or remove in a copy made at ``from_time`` so that it equals the table at ``to_time``."""
+    return C.changes_between(mutations(spark, input_dir), declared_families(spark, input_dir), from_time, to_time)
+
+
+def class_score_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    name = applied(spark, input_dir, "class_score_report")
+    return C.class_scores(C.scan(store.cells(spark, name)))

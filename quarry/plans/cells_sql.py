@@ -87,3 +87,25 @@ per AS (SELECT family, count(DISTINCT row_key) AS rows, count(DISTINCT (row_key,
 SELECT f.family, f.max_versions, coalesce(p.rows, 0) AS rows, coalesce(p.cells, 0) AS cells,
        coalesce(p.versions, 0) AS versions, coalesce(p.value_bytes, 0) AS value_bytes
 FROM cell_families f LEFT JOIN per p ON f.family = p.family"""
+
+
+def _values_at(time: int) -> str:
+    """Newest values of the table made by the mutations with versions up to ``time``."""
+    upto = f"(SELECT * FROM cell_mutations WHERE version <= {time})"
+    return CELLS_SCAN_SQL.replace("FROM cell_mutations", f"FROM {upto}").replace("ORDER BY row_key, family, qualifier", "")
+
+
+CELLS_CHANGES_BETWEEN_SQL = f"""
+SELECT row_key, family, qualifier,
+       CASE WHEN a.value IS NULL THEN 'added' WHEN b.value IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       a.value AS old_value, b.value AS new_value
+FROM ({_values_at(1648771200000)}) a FULL JOIN ({_values_at(1651363200000)}) b USING (row_key, family, qualifier)
+WHERE a.value IS DISTINCT FROM b.value"""
+
+CLASS_SCORE_REPORT_SQL = f"""
+WITH newest AS ({CELLS_SCAN_SQL}),
+scores AS (SELECT row_key, qualifier AS subject, TRY_CAST(value AS INTEGER) AS score FROM newest
+           WHERE family = 'score' AND regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS INTEGER) IS NOT NULL)
+SELECT c.value AS class, subject, count(*) AS students, avg(score) AS avg_score, max(score) AS top_score,
+       arg_min(row_key, (-score, row_key)) AS top_student
+FROM scores JOIN newest c USING (row_key) WHERE c.family = 'info' AND c.qualifier = 'class' GROUP BY c.value, subject"""

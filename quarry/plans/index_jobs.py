@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import doc_id
-from quarry.operators import file_copy
 from quarry.operators import index as I
 from quarry.session import read_table, work_dir
-from quarry.sources import corpus, sinks
+from quarry.sources import corpus, file_tree, sinks
 
 
 def corpus_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,6 +72,20 @@ def index_lookup_all_terms(spark: SparkSession, input_dir: str, terms=DEFAULT_QU
     return I.lookup_all_terms(term_frequency(spark, input_dir), list(terms))
 
 
+DEFAULT_QUERIES = ("xi so velvel", "joko um", "yun no_such_term")
+
+
+def index_ranked_search(spark: SparkSession, input_dir: str, queries=DEFAULT_QUERIES, k: int = 10) -> DataFrame:
+    return I.ranked_search(docs(spark, input_dir), list(queries), k)
+
+
+DEFAULT_PHRASES = ("xi so", "xi xi", "xi xi so", "so no_such_term")
+
+
+def index_phrase_search(spark: SparkSession, input_dir: str, phrases=DEFAULT_PHRASES) -> DataFrame:
+    return I.phrase_search(docs(spark, input_dir), list(phrases))
+
+
 def tfidf_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     d = docs(spark, input_dir)
     n_docs = d.agg(F.count_distinct("doc_id")).scalar()
@@ -96,18 +109,9 @@ def list_corpus_files(spark: SparkSession, input_dir: str) -> DataFrame:
     return corpus.list_files(corpus_files(spark, input_dir))
 
 
-SOURCE_ROOT = "hdfs://namenode.corpus.test/corpus/"
-TARGET_ROOT = "hdfs://namenode.corpus.test/corpus_copy/"
-
-
-def distributed_file_copy(spark: SparkSession, input_dir: str, source_root: str = SOURCE_ROOT,
-                          target_root: str = TARGET_ROOT) -> DataFrame:
-    """Copy the corpus tree; the copy lands in a fresh work folder standing in for ``target_root``."""
-    physical = work_dir(spark, "distributed_file_copy")
-    copied = file_copy.copy_tree(corpus_files(spark, input_dir), source_root, target_root, physical)
-    out = f"{physical}/_manifest"
-    sinks.write_table(copied, out)
-    return spark.read.parquet(out)
+def folder_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below a real folder, hidden ones included, with whether the index reads it."""
+    return file_tree.inventory(file_tree.list_tree(spark, root))
 
 
 def index_text_folder(spark: SparkSession, root: str, out_dir: str, mode: str = I.LINE_MODE) -> DataFrame:

@@ -62,3 +62,16 @@ FROM ({WHOLE_FILE_TERM_FREQUENCY_SQL}) GROUP BY term"""
 INDEX_LOOKUP_ALL_TERMS_SQL = f"""
 SELECT doc_id, CAST(sum(tf) AS BIGINT) AS hits FROM ({TERM_FREQUENCY_SQL})
 WHERE term IN ('xi', 'so', 'velvel') GROUP BY doc_id HAVING count(*) = 3"""
+
+INDEX_RANKED_SEARCH_SQL = f"""
+WITH tf AS ({TERM_FREQUENCY_SQL}),
+lengths AS (SELECT doc_id, sum(tf) AS len FROM tf GROUP BY doc_id),
+corpus AS (SELECT count(*) AS docs, avg(len) AS avg_len FROM lengths),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+asked AS (SELECT query, unnest(list_distinct(string_split(query, ' '))) AS term
+          FROM (VALUES ('xi so velvel'), ('joko um'), ('yun no_such_term')) q(query)),
+scores AS (SELECT query, doc_id, round(sum(ln(1 + (docs - df + 0.5) / (df + 0.5)) * 2.2 * tf
+                                           / (tf + 1.2 * (0.25 + 0.75 * len / avg_len))), 9) AS score
+           FROM asked JOIN tf USING (term) JOIN df USING (term) JOIN lengths USING (doc_id), corpus GROUP BY query, doc_id)
+SELECT query, CAST(rank AS INTEGER) AS rank, doc_id, score
+FROM (SELECT *, row_number() OVER (PARTITION BY query ORDER BY score DESC, doc_id) AS rank FROM scores) WHERE rank <= 10"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import ratings as R
-from quarry.session import read_table, table_path, work_dir
+from quarry.session import read_table, work_dir
 from quarry.sources import delimited, sinks
 from quarry.streaming import changelog
 
@@ -22,21 +22,10 @@ def load_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     return delimited.ratings(read_table(spark, input_dir, "t_rating"))
 
 
-def register_rating_tables(spark: SparkSession, input_dir: str, database: str = "ratings") -> DataFrame:
-    """Declare the three line tables in place as commented external tables plus typed views.
-
-    Returns one row per declared table with its row count, read through the
-    typed view, so the declaration is exercised over the whole data.
-    """
-    locations = {name: table_path(input_dir, name) for name in ("t_user", "t_movie", "t_rating")}
-    delimited.register_text_tables(spark, database, locations, file_format="parquet",
-                                   db_location=work_dir(spark, "register_rating_tables"))
-    parts = [
-        f"SELECT '{name}' AS table_name, '{', '.join(f.name for f in delimited.TABLE_FIELDS[name])}' AS columns, "
-        f"count(*) AS row_count FROM `{database}`.`{name}_typed`"
-        for name in locations
-    ]
-    return spark.sql(" UNION ALL ".join(parts))
+def register_rating_tables(spark: SparkSession, locations: dict[str, str], database: str = "ratings") -> DataFrame:
+    """Declare the text folders of t_user, t_movie and t_rating as external tables; returns their declared columns."""
+    delimited.register_text_tables(spark, database, locations)
+    return delimited.declared_columns(spark, database, list(locations))
 
 
 def avg_rating_by_age(spark: SparkSession, input_dir: str, movie: int = 2116) -> DataFrame:
@@ -116,3 +105,20 @@ def ratings_upsert_latest(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def genre_rating_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     return R.genre_rating_stats(load_ratings(spark, input_dir), load_movies(spark, input_dir))
+
+
+def movie_neighbours(spark: SparkSession, input_dir: str, min_common: int = 20, k: int = 10) -> DataFrame:
+    return R.movie_neighbours(R.latest_ratings(load_ratings(spark, input_dir)), min_common, k)
+
+
+def ratings_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Current ratings with user and movie attributes as one table; unusable rating lines go to a quarantine table."""
+    lines = delimited.ratings(read_table(spark, input_dir, "t_rating"), keep_line=True)
+    users, movies, out = load_users(spark, input_dir), load_movies(spark, input_dir), work_dir(spark, "ratings_warehouse")
+    sinks.write_table(R.ratings_orphans(lines, users, movies), f"{out}/quarantine")
+    sinks.write_table(R.rating_facts(lines, users, movies), f"{out}/ratings")
+    return spark.read.parquet(f"{out}/ratings")
+
+
+def rater_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.rater_retention(load_ratings(spark, input_dir))

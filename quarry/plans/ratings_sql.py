@@ -123,3 +123,36 @@ genres AS (SELECT DISTINCT movie_id, genre FROM (
            WHERE genre <> '')
 SELECT g.genre, count(DISTINCT r.movie_id) AS movies, count(*) AS rate_cnt, avg(r.rate) AS avg_rate
 FROM ratings r JOIN genres g ON r.movie_id = g.movie_id GROUP BY g.genre"""
+
+MOVIE_NEIGHBOURS_SQL = f"""
+WITH rates AS (SELECT * FROM ({RATINGS_UPSERT_LATEST_SQL}) WHERE rate IS NOT NULL),
+pairs AS (SELECT a.movie_id, b.movie_id AS neighbour_id, count(*) AS common, min(a.rate) < max(a.rate) AND min(b.rate) < max(b.rate) AS varied,
+                 count(*) * sum(a.rate * b.rate::BIGINT) - sum(a.rate) * sum(b.rate) AS together,
+                 sqrt(count(*) * sum(a.rate * a.rate::BIGINT) - sum(a.rate) ** 2)
+                 * sqrt(count(*) * sum(b.rate * b.rate::BIGINT) - sum(b.rate) ** 2) AS apart
+          FROM rates a JOIN rates b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+alike AS (SELECT *, round(together / apart, 9) AS similarity FROM pairs WHERE common >= 20 AND varied)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, neighbour_id, similarity, common FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, common DESC, neighbour_id) AS rank FROM alike)
+WHERE rank <= 10"""
+
+_AGREED = "CASE WHEN count(DISTINCT {0}) = 1 THEN any_value({0}) END AS {0}"
+RATINGS_WAREHOUSE_SQL = _WITH + f""",
+current AS (SELECT user_id, movie_id, max(struct_pack(times, rate)) AS newest FROM ratings
+            WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND times IS NOT NULL AND rate IS NOT NULL GROUP BY ALL),
+people AS (SELECT user_id, {', '.join(_AGREED.format(c) for c in ('sex', 'age', 'occupation', 'zipcode'))} FROM users GROUP BY user_id),
+films AS (SELECT movie_id, {', '.join(_AGREED.format(c) for c in ('movie_name', 'movie_type'))} FROM movies GROUP BY movie_id)
+SELECT user_id, movie_id, newest.rate AS rate, to_timestamp(newest.times) AS rated_at, sex, age, occupation, zipcode, movie_name,
+       list_filter(string_split(coalesce(movie_type, ''), '|'), lambda g: g <> '') AS genres
+FROM current JOIN people USING (user_id) JOIN films USING (movie_id)"""
+
+RATER_RETENTION_SQL = _WITH + """,
+weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', epoch_ms(times * 1000::BIGINT)) AS DATE) AS week
+          FROM ratings WHERE user_id IS NOT NULL AND times IS NOT NULL),
+started AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+cohorts AS (SELECT cohort_week, count(*) AS cohort_users FROM started GROUP BY cohort_week),
+grid AS (SELECT *, unnest(range((((SELECT max(week) FROM weeks) - cohort_week) // 7) + 1)) AS weeks_later FROM cohorts)
+SELECT cohort_week, CAST(weeks_later AS INTEGER) AS weeks_later, cohort_users, active_users, active_users / cohort_users AS retention
+FROM (SELECT *, (SELECT count(*) FROM weeks w JOIN started s USING (user_id)
+                 WHERE s.cohort_week = g.cohort_week AND w.week = g.cohort_week + CAST(7 * weeks_later AS INTEGER)) AS active_users
+      FROM grid g)"""

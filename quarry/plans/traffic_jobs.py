@@ -1,7 +1,7 @@
 """Traffic jobs: each reads the ``flow_log`` table of an input folder.
 
 ``flow_log`` holds one raw log line per row with the file it came from and
-when that file landed. The jobs that write results put them in a fresh folder
+when that file landed; ``flow_log_clean`` holds well-formed lines only. The jobs that write results put them in a fresh folder
 under the session's shared checkpoint folder and return what they wrote.
 """
 
@@ -36,8 +36,8 @@ def write_totals_text(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def traffic_totals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per-phone totals as sorted tab-separated text; fails on any bad line."""
-    return write_totals_text(flow_log(spark, input_dir), work_dir(spark, "traffic_totals"))
+    """Per-phone totals of ``flow_log_clean`` as sorted tab-separated text; fails on any bad line."""
+    return write_totals_text(read_table(spark, input_dir, "flow_log_clean"), work_dir(spark, "traffic_totals"))
 
 
 def total_log_folder(spark: SparkSession, log_dir: str, out_dir: str) -> DataFrame:
@@ -135,3 +135,7 @@ def traffic_category_daily(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def traffic_top_hosts(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
     return T.top_hosts_per_category(T.valid_only(parse_lines(flow_log(spark, input_dir))), k)
+
+
+def traffic_quota_crossings(spark: SparkSession, input_dir: str, quota: int = 1_000_000) -> DataFrame:
+    return T.quota_crossings(event_lines(spark, input_dir), quota)

@@ -69,3 +69,13 @@ SELECT category, CAST(rank AS INTEGER) AS rank, host, bytes, lines FROM (
   FROM (SELECT category, f_host AS host, CAST(sum(upload + download) AS BIGINT) AS bytes, count(*) AS lines
         FROM (SELECT *, string_split(line, chr(9))[5] AS f_host FROM {_VALID}) GROUP BY category, f_host))
 WHERE rank <= 5"""
+
+TRAFFIC_TOTALS_SQL = TRAFFIC_TOTALS_CHECKED_SQL.replace("FROM flow_log)", "FROM flow_log_clean)")
+
+TRAFFIC_QUOTA_CROSSINGS_SQL = f"""
+SELECT phone, month, epoch_ms(min(event_ms)) AS crossed_at, CAST(min_by(used, event_ms) AS BIGINT) AS used_bytes,
+       CAST(any_value(month_bytes) AS BIGINT) AS month_bytes
+FROM (SELECT *, sum(upload + download) OVER (PARTITION BY phone, month ORDER BY event_ms) AS used,
+             sum(upload + download) OVER (PARTITION BY phone, month) AS month_bytes
+      FROM (SELECT *, CAST(date_trunc('month', epoch_ms(event_ms)) AS DATE) AS month FROM {_EVENT_VALID}))
+WHERE used > 1000000 GROUP BY phone, month"""

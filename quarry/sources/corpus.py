@@ -34,12 +34,6 @@ def read_file_lines(spark: SparkSession, root: str) -> DataFrame:
     return df.select(plain_path("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
-def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` with its size, without reading contents (the binary file source prunes them)."""
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return df.select("path", F.col("modificationTime").alias("modified_at"), F.col("length").alias("bytes"))
-
-
 def union_corpora(*frames: DataFrame) -> DataFrame:
     """Several corpora as one, duplicates kept (a folder is already one scan; this merges separate roots)."""
     if not frames:

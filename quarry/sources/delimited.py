@@ -5,9 +5,8 @@ are NULL and fields past the declared ones are ignored; '\\N' is NULL; a numeric
 field that is not an optional sign and ASCII digits within its type is NULL;
 CHAR(n)/VARCHAR(n) text is cut to its first n characters. No row is rejected.
 
-The schema is applied to the text where it lies: the parsers are column
-expressions over the raw ``line`` column, and ``register_text_tables`` declares
-external tables over the files without copying them.
+The parsers are column expressions over a raw ``line`` column.
+``register_text_tables`` declares external tables over text folders where they lie.
 """
 
 from __future__ import annotations
@@ -29,25 +28,30 @@ class Field:
     sql_type: str  # tinyint, int, bigint or string
     max_chars: int | None = None
     comment: str = ""
+    declared: str = ""  # the type in a table declaration, if it is another
+
+    @property
+    def table_type(self) -> str:
+        return self.declared or self.sql_type
 
 
 USER_FIELDS = (
-    Field("user_id", "bigint", comment="user id"),
-    Field("sex", "string", 1, "sex, M or F"),
-    Field("age", "tinyint", comment="age group"),
-    Field("occupation", "tinyint", comment="occupation code"),
-    Field("zipcode", "string", 5, "zip code"),
+    Field("user_id", "bigint", comment="用户 id"),
+    Field("sex", "string", 1, "性别", "char(1)"),
+    Field("age", "tinyint", comment="年龄"),
+    Field("occupation", "tinyint", comment="职业"),
+    Field("zipcode", "string", 5, "邮编", "char(5)"),
 )
 MOVIE_FIELDS = (
-    Field("movie_id", "int", comment="movie id"),
-    Field("movie_name", "string", 1024, "title with year"),
-    Field("movie_type", "string", comment="genres joined by |"),
+    Field("movie_id", "int", comment="电影 ID"),
+    Field("movie_name", "string", 1024, "电影名", "varchar(1024)"),
+    Field("movie_type", "string", comment="电影类型"),
 )
 RATING_FIELDS = (
-    Field("user_id", "bigint", comment="user id"),
-    Field("movie_id", "int", comment="movie id"),
-    Field("rate", "tinyint", comment="rating 1-5"),
-    Field("times", "int", comment="rating time, epoch seconds"),
+    Field("user_id", "bigint", comment="用户 ID"),
+    Field("movie_id", "int", comment="电影 ID"),
+    Field("rate", "tinyint", comment="评分"),
+    Field("times", "int", comment="评分时间"),
 )
 
 
@@ -84,42 +88,23 @@ def ratings(lines: DataFrame, **kw) -> DataFrame:
 TABLE_FIELDS = {"t_user": USER_FIELDS, "t_movie": MOVIE_FIELDS, "t_rating": RATING_FIELDS}
 
 
-def register_text_tables(spark: SparkSession, database: str, locations: dict[str, str],
-                         file_format: str = "text", db_location: str | None = None,
-                         parsed_views: bool = True) -> DataFrame:
-    """Declare '::'-delimited line folders as commented external tables in ``database``.
+def register_text_tables(spark: SparkSession, database: str, locations: dict[str, str]) -> None:
+    """Declare folders of '::'-delimited text as typed, commented external tables, by table name.
 
-    Each raw table has one ``line`` column over the files in place (dropping
-    it keeps the files); ``file_format`` is ``text`` for raw text files or
-    ``parquet`` for files that already hold a ``line`` column. With
-    ``parsed_views`` a view ``<name>_typed`` applies the lenient typing above,
-    so SQL users see the declared columns. Returns the database's tables.
+    The files stay where they are, also when a table is dropped. A table of the
+    same name is replaced. Spark reads a missing, unreadable or empty field as NULL;
+    unlike the parsers above, it pads short CHAR text with spaces and doesn't cut long text.
     """
-    where = f" LOCATION '{db_location}'" if db_location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` COMMENT 'rating text tables'{where}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, location in locations.items():
-        fields = TABLE_FIELDS[name]
-        spark.sql(f"DROP VIEW IF EXISTS `{database}`.`{name}_typed`")
+        columns = ", ".join(f"`{f.name}` {f.table_type} COMMENT '{f.comment}'" for f in TABLE_FIELDS[name])
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(
-            f"CREATE TABLE `{database}`.`{name}` (line STRING COMMENT 'raw line, fields joined by ::') "
-            f"USING {file_format} LOCATION '{location}' "
-            f"COMMENT '{name}: {', '.join(f.name for f in fields)}'"
-        )
-        if parsed_views:
-            parts = "split(line, '::', -1)"
-            exprs = []
-            for i, f in enumerate(fields):
-                raw = f"get({parts}, {i})"
-                if f.sql_type == "string":
-                    text = raw if f.max_chars is None else f"substring({raw}, 1, {f.max_chars})"
-                    expr = f"CASE WHEN {raw} != '\\\\N' THEN {text} END"
-                else:
-                    expr = f"CASE WHEN {raw} RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast({raw} AS {f.sql_type.upper()}) END"
-                exprs.append(f"{expr} AS `{f.name}` ")
-            col_comments = ", ".join(f"`{f.name}` COMMENT '{f.comment}'" for f in fields)
-            spark.sql(
-                f"CREATE VIEW `{database}`.`{name}_typed` ({col_comments}) "
-                f"COMMENT 'typed {name}' AS SELECT {', '.join(exprs)} FROM `{database}`.`{name}`"
-            )
-    return spark.sql(f"SHOW TABLES IN `{database}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}) USING csv OPTIONS "
+                  f"(sep '{DELIMITER}', quote '', escape '', nullValue '\\\\N', lineSep '\n') LOCATION '{location}'")
+
+
+def declared_columns(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
+    """What the catalog holds of the tables' columns: one row per column, positions counted from 1."""
+    rows = [(name, i, c["col_name"], c["data_type"], c["comment"])
+            for name in tables for i, c in enumerate(spark.sql(f"DESCRIBE TABLE `{database}`.`{name}`").collect(), 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, comment string")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["flow_log", "t_user", "t_movie", "t_rating", "corpus_files", "cell_mutations", "cell_families"]
+TABLES = ["flow_log", "flow_log_clean", "t_user", "t_movie", "t_rating", "corpus_files", "cell_mutations", "cell_families"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -25,7 +25,7 @@ def _norm(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
-    return v
+    return tuple(v) if isinstance(v, list) else v
 
 
 def same_bag(spark_rows, duck: tuple[list[str], list[tuple]]) -> bool:

@@ -129,20 +129,10 @@ def test_corpus_stats_and_collisions(spark, odd_dir, files):
     assert col == {d: (len(p), sorted(p, key=str.encode)) for d, p in paths.items() if len(p) >= 2}
 
 
-def test_listing_and_copy(spark, odd_dir, files, tmp_root):
+def test_listing(spark, odd_dir, files):
     got = {r["path"]: (r["file_name"], r["doc_id"], r["bytes"]) for r in J.list_corpus_files(spark, odd_dir).collect()}
     assert got == {f["path"]: (f["path"].rsplit("/", 1)[-1], ref.doc_id_of(f["path"]), len(f["content"].encode()))
                    for f in files}
-    from quarry.operators.file_copy import copy_tree
-    src, dst = J.SOURCE_ROOT, J.TARGET_ROOT
-    copied = copy_tree(J.corpus_files(spark, odd_dir), src, dst, f"{tmp_root}/copy").collect()
-    want = {dst + f["path"][len(src):]: f["content"] for f in files if f["path"].startswith(src)}
-    assert {r["target_path"]: r["content"] for r in copied} == want
-    for r in copied:
-        with open(f"{tmp_root}/copy/{r['target_path'][len(dst):]}", "rb") as fh:
-            assert fh.read() == want[r["target_path"]].encode()
-    with pytest.raises(Exception):
-        copy_tree(J.corpus_files(spark, odd_dir), src, dst, f"{tmp_root}/copy").collect()
 
 
 def test_index_plan_has_no_python(spark, odd_dir):

@@ -66,6 +66,14 @@ CASES = [
     ("genre_rating_stats", J.genre_rating_stats, S.GENRE_RATING_STATS_SQL),
     ("traffic_category_daily", T.traffic_category_daily, TS.TRAFFIC_CATEGORY_DAILY_SQL),
     ("traffic_top_hosts", T.traffic_top_hosts, TS.TRAFFIC_TOP_HOSTS_SQL),
+    ("traffic_totals", T.traffic_totals, TS.TRAFFIC_TOTALS_SQL),
+    ("traffic_quota_crossings", T.traffic_quota_crossings, TS.TRAFFIC_QUOTA_CROSSINGS_SQL),
+    ("movie_neighbours", J.movie_neighbours, S.MOVIE_NEIGHBOURS_SQL),
+    ("ratings_warehouse", J.ratings_warehouse, S.RATINGS_WAREHOUSE_SQL),
+    ("rater_retention", J.rater_retention, S.RATER_RETENTION_SQL),
+    ("index_ranked_search", X.index_ranked_search, XS.INDEX_RANKED_SEARCH_SQL),
+    ("cells_changes_between", K.cells_changes_between, KS.CELLS_CHANGES_BETWEEN_SQL),
+    ("class_score_report", K.class_score_report, KS.CLASS_SCORE_REPORT_SQL),
 ]
 
 

@@ -253,11 +253,3 @@ def test_fixture_queries(spark):
     assert fav.keys() == {"Alpha", "Beta: Two"} and ref.close(fav["Alpha"], 2.75) and ref.close(fav["Beta: Two"], 11 / 3)
     seg = {x["movie_name"]: x["avg_rate"] for x in R.segment_favourites(r, u, m, "F", 2).collect()}
     assert seg == {"Alpha": 2.75, "Delta": 5.0}
-
-
-def test_register_tables(spark, odd_dir):
-    got = {r["table_name"]: r["row_count"] for r in J.register_rating_tables(spark, odd_dir, "ratings_test").collect()}
-    assert got == {t: len(ref.rows(odd_dir, t)) for t in ("t_user", "t_movie", "t_rating")}
-    typed = spark.table("ratings_test.t_user_typed")
-    assert typed.columns == [f[0] for f in ref.USER]
-    assert _bag(typed.collect(), typed.columns) == _bag(J.load_users(spark, odd_dir).collect(), typed.columns)

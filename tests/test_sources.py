@@ -2,11 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import index as I
 from quarry.operators import traffic as T
-from quarry.sources import corpus, delimited
+from quarry.operators.file_copy import copy_tree
+from quarry.plans import index_jobs, ratings_jobs
+from quarry.sources import corpus, delimited, file_tree
 from quarry.sources.traffic_log import parse_lines, read_log_files
 
 
@@ -38,22 +41,43 @@ def test_text_corpus_folder(spark, tmp_root):
     lines = corpus.read_file_lines(spark, f"{tmp_root}/c").withColumn("doc_id", F.substring_index(
         F.substring_index("path", "/", -1), ".", 1))
     assert {(r["term"], r["doc_id"]): r["tf"] for r in I.term_frequency_from_lines(lines).collect()} == tf
-    listed = {os.path.basename(r["path"]): r["bytes"] for r in corpus.list_tree(spark, f"{tmp_root}/c").collect()}
-    assert listed["1.txt"] == 16 and listed["2.txt"] == 11
+    listed = {os.path.basename(r["path"]): r["bytes"] for r in file_tree.list_tree(spark, f"{tmp_root}/c").collect()}
+    assert listed == {"1.txt": 16, "2.txt": 11, "_SUCCESS": 0, ".1.txt.crc": 2}
     both = corpus.union_corpora(files, files)
     assert both.count() == 2 * files.count()
 
 
 def test_text_tables_in_place(spark, tmp_root):
-    _write(f"{tmp_root}/users/part-0", "1::F::25::4::01234\n2::f::abc::::98765-4321\n3::\\N::+7:: ::1\n".encode())
-    delimited.register_text_tables(spark, "text_db", {"t_user": f"{tmp_root}/users"},
-                                   db_location=f"{tmp_root}/db")
-    rows = spark.table("text_db.t_user_typed").orderBy("user_id").collect()
-    assert [(r["user_id"], r["sex"], r["age"], r["occupation"], r["zipcode"]) for r in rows] == [
-        (1, "F", 25, 4, "01234"), (2, "f", None, None, "98765"), (3, None, 7, None, "1")]
-    spark.sql("DROP VIEW text_db.t_user_typed")
+    # Made-up users with a quote, a NULL mark, an age out of range and too many or too few fields.
+    lines = "1::F::25::4::01234\n2::\"::300::::98765\n3::\\N::+7::1::00001::more\n4\n"
+    _write(f"{tmp_root}/users/part-0", lines.encode())
+    columns = ratings_jobs.register_rating_tables(spark, {"t_user": f"{tmp_root}/users"}, "text_db").collect()
+    assert [tuple(r)[1:4] for r in columns] == [(1, "user_id", "bigint"), (2, "sex", "char(1)"), (3, "age", "tinyint"),
+                                                (4, "occupation", "tinyint"), (5, "zipcode", "char(5)")]
+    assert [r["comment"] for r in columns] == ["用户 id", "性别", "年龄", "职业", "邮编"]
+    assert [tuple(r) for r in spark.table("text_db.t_user").orderBy("user_id").collect()] == [
+        (1, "F", 25, 4, "01234"), (2, '"', None, None, "98765"), (3, None, 7, 1, "00001"), (4, None, None, None, None)]
     spark.sql("DROP TABLE text_db.t_user")
-    assert os.path.exists(f"{tmp_root}/users/part-0")
+    with open(f"{tmp_root}/users/part-0", "rb") as f:
+        assert f.read() == lines.encode()
+
+
+def test_inventory_and_copy_of_a_folder(spark, tmp_root):
+    files = {"a b+c%20.v1.txt": b"x", "sub/.hidden": b"h", "sub/deep/_SUCCESS": b"", "sub/deep/\u00e9": b"\xff\x00", "empty.md": b""}
+    for path, data in files.items():
+        _write(f"{tmp_root}/tree/{path}", data)
+    os.makedirs(f"{tmp_root}/tree/no files")
+    got = {r["path"]: (r["doc_id"], r["bytes"], r["status"]) for r in index_jobs.folder_inventory(spark, f"{tmp_root}/tree").collect()}
+    assert got == {"a b+c%20.v1.txt": ("a b+c%20", 1, "indexed"), "sub/.hidden": ("", 1, "hidden"),
+                   "sub/deep/_SUCCESS": ("_SUCCESS", 0, "hidden"), "sub/deep/\u00e9": ("\u00e9", 2, "indexed"),
+                   "empty.md": ("empty", 0, "empty")}
+    copied = copy_tree(spark, f"file:{tmp_root}/tree", f"{tmp_root}/copy").collect()
+    assert {r["path"]: r["bytes"] for r in copied} == {path: len(data) for path, data in files.items()}
+    for path, data in files.items():
+        with open(f"{tmp_root}/copy/{path}", "rb") as f:
+            assert f.read() == data
+    with pytest.raises(FileExistsError):
+        copy_tree(spark, f"{tmp_root}/tree", f"{tmp_root}/copy")
 
 
 def test_index_text_folder(spark, tmp_root):
