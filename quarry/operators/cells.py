@@ -160,25 +160,6 @@ def settle(versions: DataFrame, marks: DataFrame, families: list[Family]) -> tup
     return retain(apply_tombstones(merge_versions(versions), marks), families), marks
 
 
-def apply_to_touched_rows(mutations: DataFrame, families: list[Family], stored: DataFrame,
-                          marks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``apply_mutations`` that re-derives only the rows a batch touches.
-
-    Every rule is local to a row key, so rows the batch does not mention are
-    carried over as they are: they pass through an anti join against the
-    batch's row keys (which adaptive execution broadcasts when they are small),
-    and only the touched rows are merged, filtered and trimmed with the batch.
-    """
-    touched = mutations.where(F.col("row_key").isNotNull()).select("row_key").distinct()
-    kept_cells = stored.join(touched, "row_key", "left_anti").select(*CELL_COLUMNS)
-    kept_marks = marks.join(touched, "row_key", "left_anti").select("row_key", "deleted_upto")
-    redo_cells = stored.join(touched, "row_key", "left_semi")
-    redo_marks = marks.join(touched, "row_key", "left_semi")
-    new_cells, new_marks = apply_mutations(mutations, families, redo_cells, redo_marks)
-    return (kept_cells.unionByName(new_cells.select(*CELL_COLUMNS)),
-            kept_marks.unionByName(new_marks.select("row_key", "deleted_upto")))
-
-
 def scan(stored: DataFrame) -> DataFrame:
     """Newest version of every cell (a struct max, which combines map-side)."""
     newest = stored.groupBy(*CELL_KEY).agg(F.max(F.struct("version", "value")).alias("n"))

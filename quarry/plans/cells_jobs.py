@@ -36,16 +36,14 @@ def new_table(spark: SparkSession, job: str, fams: list[C.Family]) -> str:
 
 
 def load_log(spark: SparkSession, name: str, log_df: DataFrame, quarantine: str | None = None) -> int:
-    """Apply a mutation log to the table as its next version; rejected mutations go to ``quarantine``."""
+    """Apply a mutation log to the table as its next change; rejected mutations go to ``quarantine``.
+
+    Only what the log brings is written; reading merges it with the earlier changes.
+    """
     fams = store.families(spark, name)
-    if store.current_version(spark, name) == 0:
-        new_cells, new_marks = C.apply_mutations(log_df, fams)
-    else:
-        new_cells, new_marks = C.apply_to_touched_rows(
-            log_df, fams, store.cells(spark, name), store.tombstones(spark, name))
     if quarantine:
         sinks.write_table(C.invalid_mutations(log_df, fams), quarantine)
-    return store.commit(spark, name, new_cells, new_marks)
+    return store.commit(spark, name, *C.apply_mutations(log_df, fams))
 
 
 def cells_apply_mutations(spark: SparkSession, input_dir: str) -> DataFrame:

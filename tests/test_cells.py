@@ -136,24 +136,62 @@ def test_lifecycle(spark, odd_dir, data):
     assert not spark.catalog.tableExists("quarry_cells.cells_lifecycle")
 
 
-def test_six_writes(spark, tmp_root):
-    # Made-up keys and values in the shape of a small student table.
-    rows = [("s2", "info", "student_id", "ID-200", 1), ("s2", "info", "class", "3", 2),
-            ("s2", "score", "understanding", "70", 3), ("s2", "score", "programming", "85", 4),
-            ("s1", "info", "student_id", "ID-100", 5), ("s1", "info", "student_id", "ID-101", 6)]
-    log = spark.createDataFrame([(i, "put", *r) for i, r in enumerate(rows)],
-                                "mutation_id bigint, op string, row_key string, family string, qualifier string, "
-                                "value string, version bigint")
-    fams = [C.Family("info", 1, "SNAPPY"), C.Family("score", 1, "SNAPPY")]
+LOG = "mutation_id bigint, op string, row_key string, family string, qualifier string, value string, version bigint"
+
+
+def test_a_library_catalogue(spark):
+    # Made-up loans and shelf marks: a late correction, a withdrawn book and a book that returns.
+    rows = [("put", "book-7", "shelf", "room", "east", 40), ("put", "book-3", "loans", "borrower", "Ada", 10),
+            ("put", "book-3", "loans", "borrower", "Bo", 30), ("put", "book-3", "shelf", "room", "west", 5),
+            ("delete_row", "book-7", None, None, None, 45), ("put", "book-3", "loans", "borrower", "Cy", 20),
+            ("put", "book-7", "shelf", "room", "cellar", 50), ("put", "book-9", "loans", "due", "", 1)]
+    log = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], LOG)
+    fams = [C.Family("shelf", 1, "GZ"), C.Family("loans", 2, "SNAPPY")]
     stored, _ = C.apply_mutations(log, fams)
-    assert [r["value"] for r in C.sorted_scan(stored).collect()] == ["ID-101", "3", "ID-200", "85", "70"]
-    assert C.get(stored, ["s2"]).count() == 4 and C.get(stored, ["nope"]).count() == 0
-    r = {x["row_key"]: x for x in C.logical_rows(C.scan(stored), ["info", "score"]).collect()}
-    assert r["s1"]["info"] == {"student_id": "ID-101"} and r["s1"]["score"] == {}
-    assert [x["value"] for x in C.scan(C.delete_rows(stored, ["s2"])).collect()] == ["ID-101"]
-    keep_all, _ = C.apply_mutations(log, [C.Family("info", C.ALL_VERSIONS, "SNAPPY"), fams[1]])
-    assert keep_all.count() == 6 and C.scan(keep_all).count() == 5
-    assert C.scan(C.drop_family(stored, "score")).count() == 3
+    assert sorted(r["value"] for r in stored.collect()) == ["", "Bo", "Cy", "cellar", "west"]
+    by_book = {r["row_key"]: (r["shelf"], r["loans"]) for r in C.logical_rows(C.scan(stored), ["shelf", "loans"]).collect()}
+    assert by_book == {"book-3": ({"room": "west"}, {"borrower": "Bo"}), "book-7": ({"room": "cellar"}, {}), "book-9": ({}, {"due": ""})}
+    changes = {(r["row_key"], r["qualifier"]): (r["change"], r["old_value"], r["new_value"])
+               for r in C.changes_between(log, fams, 25, 47).collect()}
+    assert changes == {("book-3", "borrower"): ("changed", "Cy", "Bo")}
+    changes = {(r["row_key"], r["qualifier"]): (r["change"], r["old_value"], r["new_value"])
+               for r in C.changes_between(log, fams, 42, 46).collect()}
+    assert changes == {("book-7", "room"): ("removed", "east", None)}
+
+
+def test_changes_cost_what_they_change(spark):
+    # Made-up cells with three versions each.
+    fams = [C.Family("info", 3, "SNAPPY"), C.Family("it's", 3, "GZ")]
+    name = J.new_table(spark, "change_test", fams)
+    J.load_log(spark, name, spark.createDataFrame(
+        [(i, "put", f"r{i % 50}", fams[i % 2].family, "q", f"v{i}", i) for i in range(150)], LOG))
+    root = store.root(spark, name)
+    times = {f: os.stat(f).st_mtime_ns for f in _files(root)}
+    assert times
+    J.load_log(spark, name, spark.createDataFrame([(900, "put", "r3", "it's", "q", "new", 900)], LOG))
+    store.delete_rows(spark, name, ["r4", "absent"])
+    assert times.items() <= {f: os.stat(f).st_mtime_ns for f in _files(root)}.items()
+    want = {(f"r{i % 50}", i): f"v{i}" for i in range(150) if i % 50 != 4} | {("r3", 900): "new"}
+    del want["r3", 3]  # a fourth version of the cell
+    held = lambda: {(r["row_key"], r["version"]): r["value"] for r in store.cells(spark, name).collect()}
+    assert held() == want
+    store.set_max_versions(spark, name, "info", 1)
+    want = {k: v for k, v in want.items() if k[1] >= 100 or k[1] % 2}
+    assert held() == want
+    store.compact(spark, name)
+    assert held() == want
+    J.load_log(spark, name, spark.createDataFrame([(901, "put", "r4", "info", "q", "back", 1)], LOG))
+    assert held() == want | {("r4", 1): "back"}
+
+
+def test_merged_changes_are_written_now_and_then(spark, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_EVERY", 3)
+    # Made-up counter that is overwritten again and again.
+    name = J.new_table(spark, "compact_test", [C.Family("n", 2, "SNAPPY")])
+    for i in range(7):
+        J.load_log(spark, name, spark.createDataFrame([(i, "put", "r", "n", "q", str(i), i)], LOG))
+    assert sorted(r["value"] for r in store.cells(spark, name).collect()) == ["5", "6"]
+    assert int(store._props(spark, name)[store.PROP_BASE]) > 3
 
 
 def test_put_reports_rejected(spark, tmp_root):
@@ -197,7 +235,8 @@ def test_get_range(spark):
 
 
 def _files(root):
-    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if "_tombstones" not in d}
+    root = root.removeprefix("file:")
+    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names}
 
 
 def test_deleted_rows_take_later_puts_and_dropped_families_leave_other_files(spark):
@@ -219,4 +258,4 @@ def test_deleted_rows_take_later_puts_and_dropped_families_leave_other_files(spa
     J.load_log(spark, name, spark.createDataFrame([(5, "put", "t", "info", "q", "c", 1)], schema))
     assert sorted(r["row_key"] for r in store.cells(spark, name).collect()) == ["r", "t"]
     store.create_table(spark, name, fams, J.work_dir(spark, "delete_test"))
-    assert not os.path.exists(root) and store.cells(spark, name).count() == 0
+    assert not os.path.exists(root.removeprefix("file:")) and store.cells(spark, name).count() == 0

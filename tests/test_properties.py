@@ -70,5 +70,6 @@ def test_random_mutations_match_model(spark, muts, keep):
     s1, m1 = C.apply_mutations(b, [C.Family(**f) for f in fams])
     s2, _ = C.apply_mutations(a, [C.Family(**f) for f in fams], s1, m1)
     assert {(r["row_key"], r["family"], r["qualifier"], r["version"]): r["value"] for r in s2.collect()} == got
-    s3, _ = C.apply_to_touched_rows(a, [C.Family(**f) for f in fams], s1, m1)
+    s3, _ = C.settle(*[x.unionByName(y) for x, y in zip(C.apply_mutations(a, [C.Family(**f) for f in fams]), (s1, m1))],
+                     [C.Family(**f) for f in fams])
     assert {(r["row_key"], r["family"], r["qualifier"], r["version"]): r["value"] for r in s3.collect()} == got
