@@ -83,12 +83,13 @@ def _end_digests(ends: DataFrame) -> DataFrame:
 
 
 def _with_parents(nodes: DataFrame) -> DataFrame:
-    """Name every node's parent by conv_id and depth and count its children.
+    """Name every node's parent by conv_id and depth and count its children, and those of them with several members.
 
     Children of a node that has very many are joined by broadcast, so they don't meet in one task.
     """
-    below = nodes.where("depth > 0").groupBy(F.col("up_a").alias("a"), F.col("up_b").alias("b")).agg(F.count(F.lit(1)).alias("n_children"))
-    counted = materialize(nodes.join(below, ["a", "b"], "left").fillna(0, ["n_children"]), "trie_nodes")
+    below = nodes.where("depth > 0").groupBy(F.col("up_a").alias("a"), F.col("up_b").alias("b")).agg(
+        F.count(F.lit(1)).alias("n_children"), F.count_if(F.col("n_convs") > 1).alias("n_shared"))
+    counted = materialize(nodes.join(below, ["a", "b"], "left").fillna(0, ["n_children", "n_shared"]), "trie_nodes")
     names = counted.select(F.col("a").alias("up_a"), F.col("b").alias("up_b"), F.col("conv_id").alias("up_conv_id"), "n_children")
     hot = F.broadcast(names.where(F.col("n_children") > counted.count() * _HOT_SHARE).drop("n_children"))
     lower, up = counted.where("depth > 0"), ["up_a", "up_b"]
@@ -97,39 +98,36 @@ def _with_parents(nodes: DataFrame) -> DataFrame:
     return named.unionByName(root).drop("up_a", "up_b")
 
 
-def _rake(alive: DataFrame, values: list[str]) -> DataFrame:
-    """Take out the leaves; what is left has their totals added."""
-    gains = [F.sum(F.col(v) + F.col(f"link_{v}")).alias(f"gain_{v}") for v in values]
-    raked = alive.where("kids = 0").groupBy(*[F.col(u).alias(n) for n, u in zip(_NODE, _UP)]).agg(F.count(F.lit(1)).alias("gone"), *gains)
-    rest = alive.where("kids > 0").join(raked, _NODE, "left").fillna(0, ["gone", *[f"gain_{v}" for v in values]])
-    return rest.withColumns({"kids": F.col("kids") - F.col("gone")} | {v: F.col(v) + F.col(f"gain_{v}") for v in values}).select(*alive.columns)
-
-
 def _steadiness(depth: str) -> Column:
     """Orders the nodes of a path: by the factors of two in their depth, then by depth."""
     return F.struct(F.expr(f"{depth} & -{depth}"), F.col(depth))
 
 
-def _compress(alive: DataFrame, values: list[str]) -> DataFrame:
-    """Mark the chain nodes to take out (``child_conv_id`` names the child each had) and link their children further up."""
-    single = alive.groupBy(*_UP).agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"child_{c}") for c in [*_NODE, *[f"link_{v}" for v in values]]])
-    single = single.where("n = 1 AND up_conv_id IS NOT NULL").select(
-        F.col("up_conv_id").alias("conv_id"), F.col("up_depth").alias("depth"), *[f"child_{c}" for c in [*_NODE, *[f"link_{v}" for v in values]]])
+def _contract(alive: DataFrame, values: list[str]) -> DataFrame:
+    """One round: leaves are gone, their totals added to their parents, and chains are shortened.
+
+    Nodes taken out of a chain stay in the result for the caller to put aside: ``child_conv_id``
+    and ``child_depth`` name the child each had, and their values include what that child's link held.
+    """
+    stays = F.col("kids") > 0
+    below = alive.groupBy(*[F.col(u).alias(n) for n, u in zip(_NODE, _UP)]).agg(
+        F.count_if(stays).alias("left"), F.min(F.when(stays, F.struct(*_NODE, *[f"link_{v}" for v in values]))).alias("child"),
+        *[F.sum(F.when(~stays, F.col(v) + F.col(f"link_{v}")).otherwise(0)).alias(f"gain_{v}") for v in values])
     own = _steadiness("depth")
-    chains = alive.where("kids = 1 AND depth > 0").join(single, _NODE).where(
-        ((F.col("up_depth") == 0) | (own < _steadiness("up_depth"))) & (own < _steadiness("child_depth")))
-    out = chains.select(*_NODE, "child_conv_id", "child_depth", *[(F.col(v) + F.col(f"child_link_{v}")).alias(f"new_{v}") for v in values],
-                        *[F.lit(None).cast(t).alias(f"new_{u}") for u, t in zip(_UP, ("bigint", "int"))])
-    relinked = chains.select(
-        F.col("child_conv_id").alias("conv_id"), F.col("child_depth").alias("depth"), F.lit(None).cast("bigint").alias("child_conv_id"),
-        F.lit(None).cast("int").alias("child_depth"),
-        *[(F.col(v) + F.col(f"link_{v}") + F.col(f"child_link_{v}")).alias(f"new_{v}") for v in values], *[F.col(u).alias(f"new_{u}") for u in _UP])
-    moved = alive.join(out.union(relinked), _NODE, "left")
-    changed = {u: F.coalesce(f"new_{u}", u) for u in _UP}
-    for v in values:
-        changed[v] = F.when(F.col("child_conv_id").isNotNull(), F.col(f"new_{v}")).otherwise(F.col(v))
-        changed[f"link_{v}"] = F.when(F.col("new_up_conv_id").isNotNull(), F.col(f"new_{v}")).otherwise(F.col(f"link_{v}"))
-    return moved.withColumns(changed).select(*alive.columns, "child_conv_id", "child_depth")
+    goes = ((F.col("left") == 1) & (F.col("depth") > 0) & ((F.col("up_depth") == 0) | (own < _steadiness("up_depth")))
+            & (own < _steadiness("child.depth")))
+    raked = alive.where(stays).join(below, _NODE).select(
+        *_NODE, *_UP, F.col("left").alias("kids"), *[(F.col(v) + F.col(f"gain_{v}")).alias(v) for v in values],
+        *[f"link_{v}" for v in values], F.when(goes, F.col("child")).alias("child"))
+    relinked = raked.where("child IS NOT NULL").select(
+        *[F.col(f"child.{n}").alias(n) for n in _NODE], *[F.col(u).alias(f"new_{u}") for u in _UP],
+        *[(F.col(v) + F.col(f"link_{v}")).alias(f"more_{v}") for v in values])
+    moved = raked.join(relinked, _NODE, "left")
+    more = lambda v: F.coalesce(f"more_{v}", F.lit(0))
+    return moved.select(
+        *_NODE, *[F.coalesce(f"new_{u}", u).alias(u) for u in _UP], "kids",
+        *[(F.col(v) + F.coalesce(f"child.link_{v}", F.lit(0))).alias(v) for v in values],
+        *[(F.col(f"link_{v}") + more(v)).alias(f"link_{v}") for v in values], *[F.col(f"child.{n}").alias(f"child_{n}") for n in _NODE])
 
 
 def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
@@ -140,20 +138,21 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
     """
     up_depth = F.when(F.col("up_conv_id").isNotNull(), F.col("depth") - 1).alias("up_depth")
     alive = tree.select(*_NODE, "up_conv_id", up_depth, "kids", *values, *[F.lit(0).cast("bigint").alias(f"link_{v}") for v in values])
-    finished, taken_out = [], []
-    while not alive.isEmpty():
+    finished, taken_out, left = [], [], not alive.isEmpty()
+    while left:
         finished.append(alive.where("kids = 0").select(*_NODE, *values))
-        state = materialize(_compress(_rake(alive, values), values), "contracted")
-        taken_out.append(state.where("child_conv_id IS NOT NULL"))
-        alive = state.where("child_conv_id IS NULL").drop("child_conv_id", "child_depth")
+        state = materialize(_contract(alive, values), "contracted")
+        out, rows = state.agg(F.count("child_depth"), F.count(F.lit(1))).first()
+        if out:
+            taken_out.append(state.where("child_depth IS NOT NULL"))
+        alive, left = state.where("child_depth IS NULL").drop("child_conv_id", "child_depth"), rows > out
     totals = finished[0] if finished else tree.select(*_NODE, *values)
     for more in finished[1:]:
         totals = totals.union(more)
     for nodes in reversed(taken_out):
-        if not nodes.isEmpty():
-            child = totals.select(F.col("conv_id").alias("child_conv_id"), F.col("depth").alias("child_depth"), *[F.col(v).alias(f"below_{v}") for v in values])
-            back = nodes.join(child, ["child_conv_id", "child_depth"])
-            totals = totals.union(materialize(back.select(*_NODE, *[(F.col(v) + F.col(f"below_{v}")).alias(v) for v in values]), "expanded"))
+        child = totals.select(F.col("conv_id").alias("child_conv_id"), F.col("depth").alias("child_depth"), *[F.col(v).alias(f"below_{v}") for v in values])
+        back = nodes.join(child, ["child_conv_id", "child_depth"])
+        totals = totals.union(materialize(back.select(*_NODE, *[(F.col(v) + F.col(f"below_{v}")).alias(v) for v in values]), "expanded"))
     return totals
 
 
@@ -177,11 +176,14 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     root = ids.agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs")).where("n_convs > 0").select(
         zero.alias("a"), zero.alias("b"), "conv_id", F.lit(0).alias("depth"), "n_convs", zero.alias("words"), zero.alias("up_a"), zero.alias("up_b"))
     nodes = materialize(_with_parents(found.union(root)), "trie")
-    tree = nodes.select(*_NODE, "up_conv_id", F.col("n_children").alias("kids"), F.expr("(n_convs - 1) * words").alias("saved_tokens"),
-                        F.expr("if(n_children = 0, 1L, 0L)").alias("n_leaves"))
+    # What only one conversation holds is a single chain: one leaf and nothing saved, so it is raked at once.
+    tree = nodes.where("n_convs > 1 OR depth = 0").select(
+        *_NODE, "up_conv_id", F.col("n_shared").alias("kids"), F.expr("(n_convs - 1) * words").alias("saved_tokens"),
+        F.expr("n_children - n_shared + if(n_children = 0, 1L, 0L)").alias("n_leaves"))
     turnless = ids.join(steps.select("conv_id").distinct(), "conv_id", "left_anti").select(zero.alias("a"), zero.alias("b"), "conv_id")
     ends = _end_digests(steps.where("ends").select("a", "b", "conv_id").union(turnless))
-    out = nodes.join(subtree_totals(tree, ["saved_tokens", "n_leaves"]), _NODE).join(ends, ["a", "b"], "left")
+    out = nodes.join(subtree_totals(tree, ["saved_tokens", "n_leaves"]), _NODE, "left").join(ends, ["a", "b"], "left")
     return out.select(
         "conv_id", F.col("depth").cast("bigint").alias("depth"), F.col("up_conv_id").alias("parent_conv_id"), "n_convs", "n_children",
-        "n_leaves", "saved_tokens", F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"))
+        F.coalesce("n_leaves", F.lit(1)).alias("n_leaves"), F.coalesce("saved_tokens", F.lit(0)).alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"))

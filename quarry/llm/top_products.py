@@ -19,7 +19,7 @@ returned in phase 1 and little more than the final ones in phase 3.
 Components are scaled and rounded down to integers. Vectors without an id, null ones and
 those with a null or non-finite component take no part; shorter vectors count as
 padded with zeros. Repeated rows are candidates each, but a query never finds rows with
-its own id. A score beyond 64 bits fails.
+its own id. A score, or a part of one, beyond 64 bits fails.
 """
 
 from __future__ import annotations
@@ -67,7 +67,9 @@ def _partial_scores(x: np.ndarray, queries: np.ndarray) -> np.ndarray:
     if bound < 2**53:
         return np.stack([queries[:, g] @ x[:, g].T for g in groups]).astype(np.int64)
     whole = np.vectorize(int, otypes=[object])
-    return np.stack([whole(queries[:, g]) @ whole(x[:, g]).T if len(g) else np.zeros((len(queries), len(x)), object) for g in groups])
+    partial = np.stack([whole(queries[:, g]) @ whole(x[:, g]).T if len(g) else np.zeros((len(queries), len(x)), object) for g in groups])
+    partial.sum(axis=0).astype(np.int64)  # raises if a score doesn't fit
+    return partial.astype(np.int64)
 
 
 def _scored(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray):
@@ -113,7 +115,7 @@ def _sufficient(sent, cutoffs):
 
 
 def _rows(*columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c.tolist() if c.dtype == object else c, pa.int64()) for c in columns],
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                       ["query_id", "vec_id", "score"])
 
 
@@ -136,14 +138,16 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     for piece in range(pieces):
         asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(pieces)) == piece).toArrow().combine_chunks()
         query_ids, matrix = _vectors(pa.RecordBatch.from_arrays([c.combine_chunks() for c in asked.columns], asked.schema.names))
+        if not len(query_ids):
+            continue
         sent = spark.sparkContext.broadcast((query_ids, matrix))
         heads = rows.mapInArrow(_heads(sent, k), _FOUND)
         last = _best(heads, k).groupBy("query_id").agg(F.min("score").alias("score"), F.count(F.lit(1)).alias("n")).where(F.col("n") == k)
         known = {r["query_id"]: r["score"] for r in last.collect()}  # at most one row per query of this piece
         cutoffs = spark.sparkContext.broadcast(np.array([known.get(q, _LOWEST) for q in query_ids.tolist()], dtype=np.int64))
         results.append(rows.mapInArrow(_sufficient(sent, cutoffs), _FOUND))
-    found = results[0]
-    for more in results[1:]:
+    found = spark.createDataFrame([], _FOUND)
+    for more in results:
         found = found.union(more)
     return _best(materialize(found, "sufficient_scores"), k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
