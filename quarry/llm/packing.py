@@ -2,12 +2,12 @@
 
 Token counts fall into reciprocal classes of the capacity: class k holds the
 lengths of which k fit into a sequence, but not k + 1. Every sequence of a
-class takes exactly k pieces, so its place follows from a count alone and
-workers fill sequences without seeing each other's documents. A document longer
+class takes exactly k pieces, so each worker fills sequences of its own as
+documents pass by and nothing is shuffled. A document longer
 than the capacity gives full sequences first; a length that would leave more
 than ``1 - min_fill`` of its class's sequences empty is cut at the next class's
-full size. What is left of each class at the end (under k pieces, whatever the
-input) is packed first-fit.
+full size. What a worker has left of each class at the end (under k pieces, whatever
+the input) it packs first-fit, longest first, so only its last sequence or two have room left.
 
 A null text is empty and gives its end-of-document token only. Repeated rows
 are packed each. Other columns are ignored.
@@ -17,18 +17,19 @@ from __future__ import annotations
 
 import json
 import os
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import textbatch as tb
-from quarry.session import materialize, read_table
+from quarry.session import read_table
 
 CAPACITY = 2048
 MIN_FILL = 0.97
@@ -36,8 +37,9 @@ END_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How byte-level BPE cuts a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, fit int, worker int, "
-          "rank bigint")
+PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
+#: Sequences that a worker may number.
+_PER_WORKER = 1 << 40
 
 
 class Encoder:
@@ -84,15 +86,59 @@ def cut_lengths(tokens: int, capacity: int = CAPACITY, min_fill: float = MIN_FIL
     return out
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, min_fill: float = MIN_FILL,
-               end_id: int = END_ID) -> DataFrame:
-    """Tokenize every document and cut it; each piece knows its class, its worker and its rank there."""
-    with open(tokenizer_path, encoding="utf-8") as f:
+class Filler:
+    """The sequences of one worker; a piece is (doc_id, start, length, ids, doc_tokens)."""
+
+    def __init__(self, worker: int, capacity: int):
+        self._capacity, self._next = capacity, worker * _PER_WORKER
+        self._waiting: dict[int, list[tuple]] = defaultdict(list)
+
+    def _close(self, pieces: list[tuple]) -> Iterator[tuple]:
+        offset = 0
+        for piece in pieces:
+            yield *piece, self._next, offset
+            offset += piece[2]
+        self._next += 1
+
+    def add(self, piece: tuple) -> Iterator[tuple]:
+        """Keep a piece until its class's sequence is complete, then give the whole sequence."""
+        fit = self._capacity // piece[2]
+        self._waiting[fit].append(piece)
+        if len(self._waiting[fit]) == fit:
+            yield from self._close(self._waiting.pop(fit))
+
+    def finish(self) -> Iterator[tuple]:
+        bins: list[tuple[int, list[tuple]]] = []
+        for piece in sorted(chain(*self._waiting.values()), key=lambda p: -p[2]):
+            at = next((i for i, (room, _) in enumerate(bins) if room >= piece[2]), len(bins))
+            if at == len(bins):
+                bins.append((self._capacity, []))
+            room, pieces = bins[at]
+            bins[at] = room - piece[2], [*pieces, piece]
+        for _, pieces in bins:
+            yield from self._close(pieces)
+
+
+def _rows(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    columns = list(zip(*rows))
+    if columns:
+        types = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [f.split()[0] for f in PIECES.split(", ")])
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def pack(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, min_fill: float = MIN_FILL,
+         end_id: int = END_ID) -> DataFrame:
+    """Pack every document; ``ids`` holds each piece's token ids as little-endian 32-bit integers."""
+    with open(tokenizer_path or default_tokenizer(), encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ranks, worker = _encoder(tokenizer.value), Counter(), TaskContext.get().partitionId()
+        encoder, filler = _encoder(tokenizer.value), Filler(TaskContext.get().partitionId(), capacity)
         plans: dict[int, list[int]] = {}
         for batch in tb.slices(batches):
             rows = []
@@ -102,78 +148,14 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, m
                 if tokens not in plans:
                     plans[tokens] = cut_lengths(tokens, capacity, min_fill)
                 for length in plans[tokens]:
-                    fit = capacity // length
-                    rows.append((doc_id, start, length, ids[4 * start: 4 * (start + length)], tokens, fit, worker,
-                                 ranks[fit]))
-                    ranks[fit] += 1
+                    rows.extend(filler.add((doc_id, start, length, ids[4 * start: 4 * (start + length)], tokens)))
                     start += length
-            names = [f.split()[0] for f in PIECES.split(", ")]
-            types = [pa.int64()] * 3 + [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            yield from _rows(rows)
+        yield from _rows(filler.finish())
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)
 
 
-def _first_fit(capacity: int):
-    """Place the remaining pieces; there are fewer than the sum of all k - 1, whatever the input's size."""
-    def run(frames):
-        import pandas as pd
-        pieces = pd.concat(frames, ignore_index=True).sort_values(["length", "worker", "fit", "rank"], ascending=False)
-        free: list[int] = []
-        places = []
-        for length in pieces["length"]:
-            at = next((i for i, room in enumerate(free) if room >= length), len(free))
-            if at == len(free):
-                free.append(capacity)
-            places.append((at, capacity - free[at]))
-            free[at] -= length
-        yield pieces[["worker", "fit", "rank"]].assign(bin=[p[0] for p in places], offset=[p[1] for p in places])
-    return run
-
-
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add sequence_id and offset to written pieces (rows with fit, worker, rank and length).
-
-    Places are found from these four columns; everything else is shuffled once, to join them.
-    """
-    columns = [c for c in pieces.columns if c not in ("fit", "worker", "rank")] + ["sequence_id", "offset"]
-    key = ["worker", "fit", "rank"]
-    whole, pieces = pieces, pieces.select(*key, "length")
-    per_worker = pieces.groupBy("fit", "worker").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("fit").orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = per_worker.select("fit", "worker", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    # At most one row for each k that the capacity allows.
-    totals = {r["fit"]: r["n"] for r in per_worker.groupBy("fit").agg(F.sum("n").alias("n")).collect()}
-    first_bin, bins = {}, 0
-    for fit in sorted(totals):
-        first_bin[fit], bins = bins, bins + totals[fit] // fit
-    classes = pieces.sparkSession.createDataFrame(
-        [(k, totals[k] // k * k, first_bin[k]) for k in totals], "fit int, full_pieces bigint, first_bin bigint")
-    ranked = (pieces.join(earlier, ["fit", "worker"]).join(F.broadcast(classes), "fit")
-              .withColumn("place", F.col("earlier") + F.col("rank")))
-    in_class = ranked.where(F.col("place") < F.col("full_pieces")).withColumn(
-        "sequence_id", F.col("first_bin") + F.floor(F.col("place") / F.col("fit")))
-    in_bin = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    full = in_class.withColumn("offset", F.coalesce(F.sum("length").over(in_bin), F.lit(0)))
-    rest = ranked.where(F.col("place") >= F.col("full_pieces"))
-    placed = rest.select("worker", "fit", "rank", "length").coalesce(1).mapInPandas(
-        _first_fit(capacity), "worker int, fit int, rank bigint, bin bigint, offset bigint")
-    rest = rest.join(placed, key).withColumn("sequence_id", F.col("bin") + F.lit(bins))
-    places = full.select(*key, "sequence_id", "offset").unionByName(rest.select(*key, "sequence_id", "offset"))
-    return whole.join(places, key).select(*columns)
-
-
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-
-
-def pack(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Pack every document; ``ids`` holds each piece's token ids as little-endian 32-bit integers."""
-    return place_pieces(materialize(cut_pieces(docs, tokenizer_path or default_tokenizer()), "packing"))
-
-
 def packed_documents(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where every piece of every document lies, with a checksum of its ids in their place."""
-    pieces = cut_pieces(read_table(spark, input_dir, "documents"), tokenizer_path or default_tokenizer())
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return place_pieces(materialize(checked, "packing"))
+    return pack(read_table(spark, input_dir, "documents"), tokenizer_path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
