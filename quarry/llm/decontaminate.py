@@ -17,21 +17,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import textbatch as tb
 from quarry.llm.bitmap import broadcast_bitmap, contains
-from quarry.session import read_table
+from quarry.session import materialize, read_table
 
 #: 1 selects a word, 0 ignores it.
 MASKS = ("11111111", "11011100111", "1110010110111")
 MIN_WORDS = 12
 MIN_SHARE = 0.8
-_REGIONS = "doc_id bigint, start bigint, words binary, seeds array<bigint>, places array<int>"
+_REGIONS = "region bigint, doc_id bigint, start bigint, words binary, seeds array<bigint>, places array<int>"
 MATCHES = "doc_id bigint, item_id bigint, start bigint, n_words bigint, n_equal bigint"
 
 
@@ -68,6 +70,7 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _find_regions(bitmap, reach: int):
     """Stretches of documents around possible hits, wide enough for the longest item on both sides."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 40)
         for batch in tb.slices(batches):
             words = tb.words(*tb.buffers(batch.column("text")))
             rows, ids = words.rows(), batch.column("doc_id").to_pylist()
@@ -85,9 +88,9 @@ def _find_regions(bitmap, reach: int):
                 row = at[a]
                 start = max(words.first[row], places[a] - reach)
                 end = min(words.first[row + 1], places[b - 1] + reach)
-                out.append((ids[row], start - words.first[row], words.hashes[start:end].tobytes(), seeds[a:b],
+                out.append((next(numbers), ids[row], start - words.first[row], words.hashes[start:end].tobytes(), seeds[a:b],
                             (places[a:b] - start).astype(np.int32)))
-            types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
                                              [f.split()[0] for f in _REGIONS.split(", ")])
     return run
@@ -97,11 +100,11 @@ def best_stretch(equal: np.ndarray, min_share: float) -> tuple[int, int]:
     """The stretch ``[start, end)`` with most equal words among those where at least ``min_share`` are equal."""
     share = Fraction(min_share).limit_denominator(1000)
     gain = np.where(equal, share.denominator - share.numerator, -share.numerator)
-    score, count = np.concatenate([[0], np.cumsum(gain)]), np.concatenate([[0], np.cumsum(equal)])
+    score, so_far = np.concatenate([[0], np.cumsum(gain)]), np.concatenate([[0], np.cumsum(equal)])
     # A stretch qualifies if the score at its end is not below that at its start; take the last such end for each start.
     later = np.maximum.accumulate(score[::-1])
     ends = len(equal) - np.searchsorted(later, score)
-    start = int(np.argmax(count[ends] - count))
+    start = int(np.argmax(so_far[ends] - so_far))
     inside = np.flatnonzero(equal[start: ends[start]])
     return (start + int(inside[0]), start + int(inside[-1]) + 1) if len(inside) else (start, start)
 
@@ -136,11 +139,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
     reach = int(longest or 0) + max(map(len, MASKS))
     regions = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text")).mapInArrow(
         _find_regions(broadcast_bitmap(seeds, "seed", bits=26), reach), _REGIONS)
-    hits = regions.select("doc_id", "start", "words", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select(
-        "doc_id", "start", "words", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
-    lined_up = hits.join(seeds, "seed").groupBy("doc_id", "start", "words", "item_id").agg(
-        F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
-    checked = lined_up.join(words, "item_id").select("doc_id", "start", "words", "item_id", "item_words", "shifts")
+    regions = materialize(regions, "regions")
+    # Hits carry their region's number only; its words follow once per item.
+    hits = regions.select("region", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select(
+        "region", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
+    lined_up = hits.join(seeds, "seed").groupBy("region", "item_id").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
+    checked = lined_up.join(regions.select("region", "doc_id", "start", "words"), "region").join(words, "item_id").select(
+        "doc_id", "start", "words", "item_id", "item_words", "shifts")
     found = checked.mapInArrow(_verify(min_words, min_share), MATCHES)
     best = F.max(F.struct("n_equal", -F.col("start"), "n_words")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select(
