@@ -214,8 +214,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every document with the words of its duplicate spans taken out; kept words are joined by single spaces."""
-    factors = duplicate_factors(docs, length).dropDuplicates(["doc_id", "text_hash"])
-    joined = _with_hash(docs).join(factors, ["doc_id", "text_hash"], "left")
+    factors = duplicate_factors(docs, length).dropDuplicates(["doc_id", "text_hash"]).withColumnRenamed("doc_id", "known_id")
+    rows = _with_hash(docs).withColumn("known_id", F.coalesce("doc_id", F.lit(0)))  # factors of rows without an id are under 0
+    joined = rows.join(factors, ["known_id", "text_hash"], "left")
     return joined.select("doc_id", "text", "starts", "ends").mapInArrow(_cut, KEPT)
 
 
