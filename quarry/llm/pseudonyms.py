@@ -15,13 +15,14 @@ can undo the permutation.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import read_table
 
 ROUNDS = 8
-DEFAULT_KEY = "change this key"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What may be personal data, in the order in which it is tried.
 _EMAIL = r"[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
@@ -126,8 +127,13 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(is_a(_CARD), _card(found, digits, key)).otherwise(_phone(found, digits, key)))
 
 
-def pseudonymize(docs: DataFrame, key: str = DEFAULT_KEY, column: str = "text") -> DataFrame:
-    """``docs`` with the personal data in ``column`` replaced; columns and rows stay as they are."""
+def pseudonymize(docs: DataFrame, key: str | None = None, column: str = "text") -> DataFrame:
+    """``docs`` with the personal data in ``column`` replaced; columns and rows stay as they are.
+
+    Whoever has the key can undo the pseudonyms. Without one, a random key is drawn for this call
+    and kept nowhere; pass the same secret key to link values across calls.
+    """
+    key = key or secrets.token_hex(16)
     text = F.col(column)
     found = F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))
     between = F.split(text, _ANY, -1)
@@ -136,6 +142,6 @@ def pseudonymize(docs: DataFrame, key: str = DEFAULT_KEY, column: str = "text")
     return docs.withColumn(column, F.when(text.rlike(r"\d|@"), replaced).otherwise(text))
 
 
-def pseudonymous_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+def pseudonymous_documents(spark: SparkSession, input_dir: str, key: str | None = None) -> DataFrame:
     """Every document of the input folder with its personal data replaced."""
-    return pseudonymize(read_table(spark, input_dir, "documents"))
+    return pseudonymize(read_table(spark, input_dir, "documents"), key)
