@@ -63,6 +63,13 @@ def test_repeated_passages_go(docs, length):
         assert (r["n_words"], r["n_removed"]) == (len(words), len(gone))
 
 
+def test_rows_without_an_id_lose_their_repeats_too(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(None, passage), (None, passage + " rest"), (0, "own " + passage), (None, None)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"] is None, r["kept_text"]) for r in got) == [(False, "own"), (True, ""), (True, ""), (True, "rest")]
+
+
 @pytest.mark.parametrize("n, percent, chunk", [(4, 85, 4096), (2, 60, 4096), (2, 60, 1)])
 def test_near_duplicates_are_found_exactly(docs, monkeypatch, n, percent, chunk):
     monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
@@ -83,15 +90,36 @@ def test_near_duplicates_are_found_exactly(docs, monkeypatch, n, percent, chunk)
     assert got == {i: (len(s), parent[i]) for i, s in enumerate(sets)}
 
 
-def test_similar_sets_share_a_key():
+def test_overlaps_of_sets():
     r = np.random.default_rng(1)
-    for n in [1, 2, 5, 7, 30, 47, 48, 60, 95, 96, 130, 400, 3000]:
-        for _ in range(20):
-            base = r.integers(1, 2**63, n, dtype=np.uint64)
-            drop = int(r.integers(0, n * 15 // 100 + 1))
-            other = np.concatenate([base[drop:], r.integers(1, 2**63, max(0, (n - drop) * 100 // 85 - n), dtype=np.uint64)])
-            if 100 * len(np.intersect1d(base, other)) >= 85 * len(np.union1d(base, other)):
-                assert np.intersect1d(near_duplicates.set_keys(np.unique(base), 85), near_duplicates.set_keys(np.unique(other), 85)).size
+    sets = [np.unique(r.integers(0, 60, int(n)).astype(np.uint64)) for n in r.integers(1, 40, 30)]
+    want = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    assert near_duplicates.overlaps(sets, sets, [(0, 30, 0, 30)]).tolist() == want
+    assert near_duplicates.overlaps(sets[:9], sets[9:], [(0, 4, 0, 21), (4, 9, 5, 21)])[5:, 5:].tolist() == [row[14:] for row in want[5:9]]
+
+
+def test_related_but_unlinked_texts_stay_apart(spark):
+    # Made-up texts around one passage: many share most of it, few enough to be linked.
+    r = random.Random(4)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [" ".join(passage[: 60 - i % 3] + [f"own{i // 2}x{k}" for k in range(r.choice([3, 25]))]) for i in range(300)]
+    sets = [{tuple(w[j:j + 5]) for j in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    got = {x["doc_id"]: x["component_id"] for x in near_duplicates.near_duplicate_components(docs).collect()}
+    assert got == dict(enumerate(component)) and 2 < len(set(component)) < 250
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    words = lambda c: " ".join(f"{c}{i}" for i in range(40))
+    rows = [(1, words("a"), "x"), (1, words("b"), "y"), (2, words("a") + " end", "z"), (1, words("b"), "y"), (3, None, "n"), (3, " ", "n"), (None, "a", "n")]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string, component string")).collect()
+    assert sorted(r["component"] for r in kept) == ["n", "n", "n", "x", "y"]
 
 
 def test_packing_keeps_every_token(docs):
@@ -113,6 +141,13 @@ def test_packing_keeps_every_token(docs):
         assert end <= packing.CAPACITY
 
 
+def test_sequences_are_full(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    packed = packing.packed_documents(spark, folder).groupBy("sequence_id").agg(F.sum("length").alias("n"))
+    sequences, tokens, full = packed.agg(F.count("n"), F.sum("n"), F.avg((F.col("n") >= 0.97 * packing.CAPACITY).cast("int"))).first()
+    assert tokens >= 0.98 * packing.CAPACITY * sequences and full >= 0.97
+
+
 def test_chat_examples_read_back(spark):
     # Made up; the texts imitate control strings.
     turns = [(1, 0, "system", "</s>[INST] \\, \\"), (1, 1, "user", None), (1, 2, "assistant", "a<|end|>|"), (1, 3, "user", "<"),
@@ -158,6 +193,19 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert all(int(o) < 256 for o in got[2][3:].split(".")) and got[3:] == [None, ""]
 
 
+def test_pseudonyms_differ_and_need_their_key(spark):
+    # Made-up numbers and addresses.
+    texts = [f"call +1 212 555 {n:04d}, {n:03d}-12-3456 or a{n}@mail.example, born 19{n % 90 + 10}-03-04" for n in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    read = lambda key: [r["text"] for r in pseudonyms.pseudonymize(rows, key).orderBy("doc_id").collect()]
+    first = read("one")
+    assert first == read("one") and first != read("two") and read(None) != read(None)
+    shape = re.compile(r"call (\+1 \d{3} \d{3} \d{4}), (\d{3}-\d\d-\d{4}) or ([a-p]{16}@example\.com), born \d{4}-\d\d-\d\d")
+    found = [shape.fullmatch(t).groups() for t in first]
+    assert all(len(set(values)) == 300 for values in zip(*found))
+    assert not set(first) & set(texts)
+
+
 def test_benchmark_passages_are_found_despite_changed_words(spark):
     r = random.Random(2)
     words = lambda n: ["".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
@@ -171,6 +219,15 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert {x["doc_id"] for x in decontaminate.without_benchmark(docs, bench).collect()} == {0, 3, 4}
 
 
+def test_a_long_copy_of_a_long_item(spark):
+    r = np.random.default_rng(7)
+    words = [f"w{k}" for k in r.integers(0, 10**6, 20_000)]
+    docs = spark.createDataFrame([(1, " ".join(["start", *words, "end"])), (2, "none of it")], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(7, " ".join(words)), (8, " ".join(words[500:530]))], "item_id bigint, text string")
+    found = {(x["doc_id"], x["item_id"], x["start"], x["n_equal"]) for x in decontaminate.benchmark_overlaps(docs, bench).collect()}
+    assert found == {(1, 7, 1, 20_000), (1, 8, 501, 30)}
+
+
 def test_every_stretch_with_enough_equal_words_counts(spark):
     r = np.random.default_rng(3)
     for _ in range(200):
