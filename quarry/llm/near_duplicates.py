@@ -43,6 +43,7 @@ _FANOUT = 16
 _SIGNATURE_WORDS = 32  # 2,048 bits
 _COLUMNS = 1024  # matrix columns multiplied at a time
 _DEALT = "part int, grams binary, nodes binary, counts binary"
+_OWN = "part int, nodes binary, counts binary"
 
 
 def _sets(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,22 +108,38 @@ def _deal_grams(n: int, parts: int):
     return run
 
 
-def _count_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a part's n-grams occur in one set only, per set."""
-    grams, nodes = [], []
+def _count_own(parts: int):
+    """How many of a part's n-grams occur in one set only, per set; the sets are dealt to parts again."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, nodes = [], []
+        for batch in batches:
+            for _, g, node, count in zip(*(c.to_pylist() for c in batch.columns)):
+                grams.append(np.frombuffer(g, np.uint32))
+                nodes.append(np.repeat(np.frombuffer(node, np.int64), np.frombuffer(count, np.uint32)))
+        if not grams:
+            return
+        grams, nodes = np.concatenate(grams), np.concatenate(nodes)
+        order = np.argsort(grams, kind="stable")
+        grams, nodes = grams[order], nodes[order]
+        starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+        low = np.minimum.reduceat(nodes, starts)
+        found, own = np.unique(low[low == np.maximum.reduceat(nodes, starts)], return_counts=True)
+        part = found % parts
+        rows = [(p, found[part == p].tobytes(), own[part == p].tobytes()) for p in np.unique(part).tolist()]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.binary(), pa.binary()])],
+                                             [f.split()[0] for f in _OWN.split(", ")])
+    return run
+
+
+def _sum_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    nodes, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for batch in batches:
-        for _, g, node, count in zip(*(c.to_pylist() for c in batch.columns)):
-            grams.append(np.frombuffer(g, np.uint32))
-            nodes.append(np.repeat(np.frombuffer(node, np.int64), np.frombuffer(count, np.uint32)))
-    if not grams:
-        return
-    grams, nodes = np.concatenate(grams), np.concatenate(nodes)
-    order = np.argsort(grams, kind="stable")
-    grams, nodes = grams[order], nodes[order]
-    starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-    low = np.minimum.reduceat(nodes, starts)
-    found, own = np.unique(low[low == np.maximum.reduceat(nodes, starts)], return_counts=True)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(own)], ["node", "own"])
+        nodes += [np.frombuffer(v, np.int64) for v in batch.column("nodes").to_pylist()]
+        counts += [np.frombuffer(v, np.int64) for v in batch.column("counts").to_pylist()]
+    nodes, counts = np.concatenate(nodes), np.concatenate(counts)
+    found, at = np.unique(nodes, return_inverse=True)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(at, counts, len(found)).astype(np.int64))], ["node", "own"])
 
 
 def _fetch_sets(n: int, wanted):
@@ -143,7 +160,7 @@ def _related_sets(docs: DataFrame, texts: DataFrame, n: int, percent: int) -> Da
     total = texts.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / 2 / COUNTED))
     own = (docs.select("text").mapInArrow(_deal_grams(n, parts), _DEALT).repartitionById(parts, "part")
-           .mapInArrow(_count_own, "node bigint, own bigint").groupBy("node").agg(F.sum("own").alias("own")))
+           .mapInArrow(_count_own(parts), _OWN).repartitionById(parts, "part").mapInArrow(_sum_own, "node bigint, own bigint"))
     left = F.col("n_shingles") - F.coalesce("own", F.lit(0))
     related = materialize(texts.join(own, "node", "left").where(100 * left >= percent * F.col("n_shingles")).select(*texts.columns), "related")
     wanted = broadcast_bitmap(related.select(F.xxhash64("doc_id").alias("id_hash")), "id_hash", bits=26)
