@@ -147,3 +147,20 @@ def test_exchanges_do_not_grow_with_files(spark):
         df.collect()
         return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
     assert exchanges(3) == exchanges(40)
+
+
+def test_phrases_run_across_lines(spark):
+    docs = _docs(spark, [("/c/a.txt", "xi xi\n\n xi  so\r\nxi"), ("/c/a.v2.txt", "so xi xi"), ("/c/b.txt", "so"), ("/c/d.txt", " \n")])
+    got = {(r["phrase"], r["doc_id"]): r["hits"] for r in I.phrase_search(docs, ["xi xi", "xi so xi", "so", " so ", "xi xi xi xi xi", "none"]).collect()}
+    assert got == {("xi xi", "a"): 3, ("xi so xi", "a"): 1, ("so", "a"): 2, ("so", "b"): 1, (" so ", "a"): 2, (" so ", "b"): 1}
+    with pytest.raises(ValueError):
+        I.phrase_search(docs, [" "])
+
+
+def test_ranked_search_ignores_term_order(spark):
+    docs = _docs(spark, [(f"/c/{n}.txt", text) for n, text in [("a", "sun sun moon"), ("b", "sun"), ("c", "moon tide tide tide"), ("e", "x")]])
+    rows = I.ranked_search(docs, ["sun moon", "moon sun sun", "nothing"], k=2).collect()
+    found = {q: [(r["rank"], r["doc_id"], r["score"]) for r in sorted(rows, key=lambda r: r["rank"]) if r["query"] == q]
+             for q in ("sun moon", "moon sun sun", "nothing")}
+    assert found["sun moon"] == found["moon sun sun"] and [r[:2] for r in found["sun moon"]] == [(1, "a"), (2, "b")]
+    assert found["nothing"] == []

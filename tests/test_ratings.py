@@ -1,6 +1,8 @@
 """Ratings jobs against plain-Python statements of the rules."""
 
 import math
+import random
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -253,3 +255,20 @@ def test_fixture_queries(spark):
     assert fav.keys() == {"Alpha", "Beta: Two"} and ref.close(fav["Alpha"], 2.75) and ref.close(fav["Beta: Two"], 11 / 3)
     seg = {x["movie_name"]: x["avg_rate"] for x in R.segment_favourites(r, u, m, "F", 2).collect()}
     assert seg == {"Alpha": 2.75, "Delta": 5.0}
+
+
+def test_neighbours_when_every_user_is_split(spark, monkeypatch):
+    # Made-up rates: a few users rated nearly everything.
+    monkeypatch.setattr(R, "PAIR_SPLIT", 3)
+    r = random.Random(2)
+    rates = {(u, m): r.randint(1, 5) for u in range(25) for m in range(12) if r.random() < 0.8} | {(99, 5): None}
+    df = spark.createDataFrame([(u, m, x) for (u, m), x in rates.items()], "user_id bigint, movie_id int, rate int")
+    want = defaultdict(list)
+    for a in range(12):
+        for b in range(12):
+            both = [(rates[u, a], rates[u, b]) for u in range(25) if (u, a) in rates and (u, b) in rates]
+            x, y = zip(*both)
+            if a != b and len(both) >= 10 and len(set(x)) > 1 < len(set(y)):
+                want[a].append((-round(statistics.correlation(x, y), 9), -len(both), b))
+    want = {(a, n + 1, b, -s, -c) for a, found in want.items() for n, (s, c, b) in enumerate(sorted(found)[:4])}
+    assert {tuple(x) for x in R.movie_neighbours(df, 10, 4).collect()} == want

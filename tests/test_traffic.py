@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -234,3 +235,24 @@ def test_log_folder_is_totalled_into_a_new_folder(spark, tmp_root):
     with pytest.raises(Exception, match="too_few_fields"):
         J.total_log_folder(spark, f"{tmp_root}/logs", f"{tmp_root}/out2")
     assert not os.path.exists(f"{tmp_root}/out2")
+
+
+def test_quota_of_a_busy_phone(spark):
+    # Made-up lines: one phone has a third of them, corrections are negative, some share an instant.
+    r = random.Random(6)
+    start = 1_648_000_000_000
+    lines = [("busy" if i % 3 == 0 else f"p{i % 40}", start + r.randrange(40) * 40_000_000, r.choice([5, 40, -30]), r.choice([0, 9])) for i in range(3000)]
+    df = spark.createDataFrame(lines, "phone string, event_ms bigint, upload bigint, download bigint")
+    used, first, total = defaultdict(int), {}, defaultdict(int)
+    by_instant = defaultdict(int)
+    for phone, ms, up, down in lines:
+        by_instant[phone, ms] += up + down
+    for (phone, ms), n in sorted(by_instant.items(), key=lambda x: x[0][1]):
+        month = dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).strftime("%Y-%m-01")
+        used[phone, month] += n
+        total[phone, month] = used[phone, month]
+        if used[phone, month] > 300:
+            first.setdefault((phone, month), (ms, used[phone, month]))
+    got = {(x["phone"], str(x["month"])): (x["ms"], x["used_bytes"], x["month_bytes"])
+           for x in T.quota_crossings(df, 300).withColumn("ms", F.unix_millis("crossed_at")).collect()}
+    assert got == {k: (*v, total[k]) for k, v in first.items()} and len(got) > 10
