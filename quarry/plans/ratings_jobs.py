@@ -91,12 +91,12 @@ def upsert_latest_ratings(batch: DataFrame, table: str, batch_no: int) -> DataFr
     its own; running it again replaces that folder. Readers take each pair's
     latest rating over all batches (``read_latest_ratings``).
     """
-    changelog.write_batch(R.latest_ratings(batch), table, batch_no)
+    changelog.write_batch(R.latest_ratings(batch), table, batch_no, R.latest_ratings)
     return read_latest_ratings(batch.sparkSession, table)
 
 
 def read_latest_ratings(spark: SparkSession, table: str) -> DataFrame:
-    return R.latest_ratings(spark.read.parquet(table))
+    return R.latest_ratings(changelog.stored_rows(spark, table))
 
 
 def ratings_upsert_latest(spark: SparkSession, input_dir: str) -> DataFrame:

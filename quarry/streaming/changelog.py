@@ -7,9 +7,12 @@ Two kinds of table are kept this way:
 
 * *update tables* receive, per batch, the full current value of every key the
   batch changed (the output of a stateful aggregation in update mode); a
-  reader takes each key's row from its newest batch.
-* *partial tables* receive, per batch, additive partial sums; a reader sums
-  them per key.
+  key's row is that of its newest batch.
+* *partial tables* receive, per batch, additive partial sums, which are summed per key.
+
+Every ``MERGE_EVERY`` batches the table so far is written with one row per key to
+``<table>_merged``; readers take the newest merged table and the batches after it, so
+what they read doesn't grow with the number of batches ever run.
 """
 
 from __future__ import annotations
@@ -22,39 +25,66 @@ from pyspark.sql import functions as F
 from quarry.sources import versioned
 
 BATCH_COL = "batch_id"
+#: Batches between two merged tables.
+MERGE_EVERY = 50
 
 
 def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing an earlier attempt of the same batch."""
+def stored_rows(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """Rows of the newest merged table and of the batches after it, all below batch ``before`` (None: every batch)."""
+    merged = f"{table.rstrip('/')}_merged"
+    done = [v for v in versioned.versions(spark, merged) if before is None or v < before]
+    rows = spark.read.parquet(table)
+    if before is not None:
+        rows = rows.where(F.col(BATCH_COL) < before)
+    if not done:
+        return rows
+    first = spark.read.parquet(versioned.version_path(merged, done[-1])).withColumn(BATCH_COL, F.lit(done[-1] - 1))
+    return rows.where(F.col(BATCH_COL) >= done[-1]).unionByName(first)
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Write one micro-batch's rows, replacing an earlier attempt of the same batch.
+
+    ``merge`` turns stored rows into one row per key; with it, the table is merged now and then.
+    """
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+    if merge and (batch_id + 1) % MERGE_EVERY == 0:
+        so_far = stored_rows(df.sparkSession, table, before=batch_id + 1)
+        versioned.write_version(merge(so_far), f"{table.rstrip('/')}_merged", batch_id + 1)
+
+
+def newest(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge an update table: each key's row from the newest batch that wrote it."""
+    def merge(df: DataFrame) -> DataFrame:
+        values = [c for c in df.columns if c not in keys and c != BATCH_COL]
+        best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
+        return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return merge
+
+
+def added(keys: list[str], sums: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge a partial table: per key, the sum of every batch's partials."""
+    return lambda df: df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def read_updates(spark: SparkSession, table: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """Update table: each key's row from the newest batch that wrote it."""
-    if not versioned.exists(spark, table):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(table)
-    values = [c for c in df.columns if c not in keys and c != BATCH_COL]
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
-    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    """The current rows of an update table."""
+    return newest(keys)(stored_rows(spark, table)) if versioned.exists(spark, table) else spark.createDataFrame([], schema)
 
 
 def read_partials(spark: SparkSession, table: str, keys: list[str], sums: list[str],
                   schema: str | None = None) -> DataFrame:
-    """Partial table: per key, the sum of every batch's partials."""
-    if not versioned.exists(spark, table):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(table)
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    """The current sums of a partial table."""
+    return added(keys, sums)(stored_rows(spark, table)) if versioned.exists(spark, table) else spark.createDataFrame([], schema)
 
 
-def update_sink(table: str) -> Callable[[DataFrame, int], None]:
+def update_sink(table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        write_batch(batch, table, batch_id, newest(keys))
     return sink
 
 

@@ -18,11 +18,13 @@ from quarry.streaming import changelog
 from quarry.streaming.runner import file_stream, run_available
 
 INDEX_SCHEMA = "term string, doc_id string, tf bigint"
+INDEX_SUMS = (["term", "doc_id"], ["tf"])
 
 
 def _index_batch(table: str):
     def sink(files: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(I.term_frequency(corpus.documents(files)), table, batch_id)
+        changelog.write_batch(I.term_frequency(corpus.documents(files)), table, batch_id,
+                              changelog.added(*INDEX_SUMS))
     return sink
 
 
@@ -35,7 +37,7 @@ def run_incremental_index(spark: SparkSession, source: str, table: str, checkpoi
 
 
 def read_index(spark: SparkSession, table: str) -> DataFrame:
-    return changelog.read_partials(spark, table, ["term", "doc_id"], ["tf"], INDEX_SCHEMA)
+    return changelog.read_partials(spark, table, *INDEX_SUMS, INDEX_SCHEMA)
 
 
 def inverted_index_incremental(spark: SparkSession, input_dir: str) -> DataFrame:

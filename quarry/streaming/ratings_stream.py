@@ -21,8 +21,8 @@ DAILY_SCHEMA = "movie_id int, day date, rate_cnt bigint, avg_rate double"
 SECONDS_PER_DAY = 86_400
 
 
-def _start(df: DataFrame, table: str, checkpoint: str) -> None:
-    q = (df.writeStream.outputMode("update").foreachBatch(changelog.update_sink(table))
+def _start(df: DataFrame, table: str, checkpoint: str, keys: list[str]) -> None:
+    q = (df.writeStream.outputMode("update").foreachBatch(changelog.update_sink(table, keys))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(q)
 
@@ -32,7 +32,7 @@ def run_running_avg(spark: SparkSession, source: str, table: str, checkpoint: st
     ratings = delimited.ratings(file_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     per_movie = ratings.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("rate_cnt"), F.avg("rate").alias("avg_rate"))
-    _start(per_movie, table, checkpoint)
+    _start(per_movie, table, checkpoint, ["movie_id"])
 
 
 def ratings_running_avg_stream(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def run_daily(spark: SparkSession, source: str, table: str, checkpoint: str,
     dated = ratings.where(F.col("movie_id").isNotNull() & F.col("times").isNotNull()).withColumn("day", rating_day())
     daily = dated.groupBy("movie_id", "day").agg(F.count(F.lit(1)).alias("rate_cnt"),
                                                   F.avg("rate").alias("avg_rate"))
-    _start(daily, table, checkpoint)
+    _start(daily, table, checkpoint, ["movie_id", "day"])
 
 
 def ratings_daily_stream(spark: SparkSession, input_dir: str) -> DataFrame:

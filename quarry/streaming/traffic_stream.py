@@ -21,14 +21,17 @@ from quarry.streaming.runner import file_stream, run_available
 TOTALS_SCHEMA = "phone string, upload bigint, download bigint, total bigint"
 HOURLY_SCHEMA = ("phone string, window_start timestamp, upload bigint, download bigint, total bigint, "
                  "lines bigint")
+#: Keys and summed columns of the stored tables.
+TOTALS_SUMS = (["phone"], ["upload", "download"])
+HOURLY_SUMS = (["phone", "window_start"], ["upload", "download", "lines"])
 LATE_CUTOFF_MS = 48 * T.MS_PER_HOUR
 
 
 def _add_batches(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, parse, partial_sums,
-                 max_files_per_trigger: int | None) -> None:
+                 merge, max_files_per_trigger: int | None) -> None:
     def sink(lines: DataFrame, batch_id: int) -> None:
         parsed = parse(lines)
-        changelog.write_batch(partial_sums(T.valid_only(parsed)), table, batch_id)
+        changelog.write_batch(partial_sums(T.valid_only(parsed)), table, batch_id, merge)
         changelog.write_batch(T.bad_lines(parsed), quarantine, batch_id)
 
     lines = file_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
@@ -44,11 +47,11 @@ def run_totals_stream(spark: SparkSession, source: str, table: str, quarantine:
                       max_files_per_trigger: int | None = None) -> None:
     """Process every log file not yet seen under ``source`` and add its per-phone sums to ``table``."""
     _add_batches(spark, source, table, quarantine, checkpoint, parse_lines,
-                 lambda valid: valid.groupBy("phone").agg(*_sums()), max_files_per_trigger)
+                 lambda valid: valid.groupBy("phone").agg(*_sums()), changelog.added(*TOTALS_SUMS), max_files_per_trigger)
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
-    sums = changelog.read_partials(spark, table, ["phone"], ["upload", "download"], TOTALS_SCHEMA)
+    sums = changelog.read_partials(spark, table, *TOTALS_SUMS, TOTALS_SCHEMA)
     sums = sums.select("phone", *(T.in_bigint_range(c).alias(c) for c in ("upload", "download")))
     return sums.withColumn("total", T.checked_add("upload", "download"))
 
@@ -69,11 +72,11 @@ def run_hourly_stream(spark: SparkSession, source: str, table: str, quarantine:
             *_sums(), F.count(F.lit(1)).alias("lines"))
 
     _add_batches(spark, source, table, quarantine, checkpoint, lambda lines: with_event_reason(parse_lines(lines)),
-                 partial_sums, max_files_per_trigger)
+                 partial_sums, changelog.added(*HOURLY_SUMS), max_files_per_trigger)
 
 
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:
-    sums = changelog.read_partials(spark, table, ["phone", "window_start"], ["upload", "download", "lines"], HOURLY_SCHEMA)
+    sums = changelog.read_partials(spark, table, *HOURLY_SUMS, HOURLY_SCHEMA)
     sums = sums.select("phone", "window_start", *(T.in_bigint_range(c).alias(c) for c in ("upload", "download")), "lines")
     return sums.select("phone", "window_start", "upload", "download", T.checked_add("upload", "download").alias("total"), "lines")
 

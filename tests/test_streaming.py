@@ -32,6 +32,11 @@ def write_wave(wave):
         pq.write_table(t, p)
 
 
+@pytest.fixture(autouse=True)
+def merge_often(monkeypatch):
+    monkeypatch.setattr(index_stream.changelog, "MERGE_EVERY", 2)
+
+
 def test_traffic_streams_survive_restart(spark, odd_dir, tmp_root):
     src = f"{tmp_root}/landing"
     os.makedirs(src)
@@ -157,3 +162,19 @@ def test_running_sums_may_leave_the_range_that_the_total_keeps(spark, tmp_root):
         pq.write_table(pa.table({"file_name": [f"f{i}"], "arrived_at": when, "line": [_log_line(1, "1", up, 0)]}), f"{src}/part-{i}.parquet")
     traffic_stream.run_totals_stream(spark, src, f"{base}/totals", f"{base}/bad", f"{base}/ckpt", 1)
     assert traffic_stream.read_totals(spark, f"{base}/totals").first()["upload"] == big
+
+
+def test_tables_are_merged_now_and_then(spark, tmp_root, monkeypatch):
+    changelog = index_stream.changelog
+    monkeypatch.setattr(changelog, "MERGE_EVERY", 3)
+    sums, latest = f"{tmp_root}/sums", f"{tmp_root}/latest"
+    frame = lambda rows: spark.createDataFrame(rows, "k string, n bigint")
+    for i in [0, 1, 2, 2, 3, 4, 5, 5, 6]:  # two batches run again
+        rows = frame([("a", i), (f"b{i % 2}", 10 * i)])
+        changelog.write_batch(rows, sums, i, changelog.added(["k"], ["n"]))
+        changelog.write_batch(rows, latest, i, changelog.newest(["k"]))
+    read = lambda df: sorted((r["k"], r["n"]) for r in df.collect())
+    assert read(changelog.read_partials(spark, sums, ["k"], ["n"])) == [("a", 21), ("b0", 120), ("b1", 90)]
+    assert read(changelog.read_updates(spark, latest, ["k"])) == [("a", 6), ("b0", 60), ("b1", 50)]
+    merged = spark.read.parquet(changelog.versioned.version_path(f"{sums}_merged", 6))
+    assert read(merged) == [("a", 15), ("b0", 60), ("b1", 90)] and changelog.stored_rows(spark, sums).count() == 5
