@@ -295,3 +295,43 @@ def class_scores(scanned: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("students"), F.avg("score").alias("avg_score"), F.max("score").alias("top_score"), best.alias("best"))
     return report.select("class", "subject", "students", "avg_score", "top_score", F.col("best.row_key").alias("top_student"))
 
+
+
+MS_PER_HOUR = 3_600_000
+
+
+def _next_row_delete(puts: DataFrame, row_deletes: DataFrame) -> DataFrame:
+    """Add ``deleted_at`` to every put: the first delete of its row at or after its version, NULL without one.
+
+    It is looked for within the put's hour first, then in the hours after it, so
+    that a busy row is spread over as many tasks as it has hours.
+    """
+    hour = F.floor(F.col("version") / MS_PER_HOUR).alias("hour")
+    deletes = row_deletes.distinct().select("row_key", hour, "version", F.col("version").alias("delete"))
+    events = puts.select("*", hour).unionByName(deletes, allowMissingColumns=True)
+    later = Window.partitionBy("row_key", "hour").orderBy(F.col("version").desc()).rangeBetween(Window.unboundedPreceding, 0)
+    in_hour = events.withColumn("in_hour", F.min("delete").over(later)).where("delete IS NULL")
+    hours_after = Window.partitionBy("row_key").orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hours = events.groupBy("row_key", "hour").agg(F.min("delete").alias("first")).select(
+        "row_key", "hour", F.min("first").over(hours_after).alias("after"))
+    return in_hour.join(hours, ["row_key", "hour"]).select(*puts.columns, F.coalesce("in_hour", "after").alias("deleted_at"))
+
+
+def history(mutations: DataFrame, families: list[Family]) -> DataFrame:
+    """Every value that each cell has shown, with the first millisecond it stood and the first one it no longer did.
+
+    ``valid_to`` is NULL for values that still stand. A newer version with the
+    same value continues a period; a row delete ends it. The order of the log doesn't
+    matter. The versions of one cell are put in order by one task, which spills to disk if they are many.
+    """
+    kept = [f for f in families if f.max_versions > 0]
+    puts = _next_row_delete(merge_versions(valid_puts(mutations, kept)), valid_row_deletes(mutations, families))
+    cell = Window.partitionBy(*CELL_KEY).orderBy("version")
+    shown = puts.withColumn("until", F.least(F.lead("version").over(cell), F.col("deleted_at"))).where(
+        F.col("until").isNull() | (F.col("until") > F.col("version")))
+    continues = (F.lag("until").over(cell) == F.col("version")) & (F.lag("value").over(cell) == F.col("value"))
+    periods = shown.withColumn("continues", F.coalesce(continues, F.lit(False))).withColumn(
+        "valid_from", F.max(F.when(~F.col("continues"), F.col("version"))).over(cell.rowsBetween(Window.unboundedPreceding, 0)))
+    return periods.groupBy(*CELL_KEY, "valid_from").agg(
+        F.max("value").alias("value"), F.max(F.struct("version", "until")).alias("last")).select(
+        *CELL_KEY, "value", "valid_from", F.col("last.until").alias("valid_to"))

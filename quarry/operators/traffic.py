@@ -207,3 +207,34 @@ def quota_crossings(valid: DataFrame, quota: int = 1_000_000) -> DataFrame:
         F.min(F.struct("event_ms", "used", "month_bytes")).alias("first"))
     return first.select("phone", "month", F.timestamp_millis("first.event_ms").alias("crossed_at"),
                         in_bigint_range("first.used").alias("used_bytes"), in_bigint_range("first.month_bytes").alias("month_bytes"))
+
+
+def sessions(valid: DataFrame, gap_ms: int = 30 * 60_000) -> DataFrame:
+    """Each phone's traffic grouped into sessions: a line more than ``gap_ms`` after the one before starts a new one.
+
+    Sessions are first found within each hour, then the pieces of neighbouring
+    hours are joined up. A busy phone is thus spread over as many tasks as it has
+    hours, and the window over a whole phone sees a few rows for each of them.
+    """
+    def began(previous: Column, start: Column, order) -> Column:
+        """Start of the session that a row belongs to, given the end of the row before."""
+        new = previous.isNull() | (start - previous > gap_ms)
+        return F.max(F.when(new, start)).over(order.rowsBetween(Window.unboundedPreceding, 0))
+
+    ms = F.col("event_ms")
+    in_hour = Window.partitionBy("phone", "hour").orderBy("event_ms")
+    lines = (valid.select("phone", "host", "upload", "download", "event_ms", F.floor(ms / MS_PER_HOUR).alias("hour"))
+             .withColumn("previous", F.lag("event_ms").over(in_hour))
+             .withColumn("piece", began(F.col("previous"), ms, in_hour)))
+    per_host = lines.groupBy("phone", "piece", "host").agg(
+        F.max("event_ms").alias("end"), F.count(F.lit(1)).alias("lines"),
+        wide_sum("upload").alias("upload"), wide_sum("download").alias("download"))
+    in_phone = Window.partitionBy("phone").orderBy("piece")
+    pieces = (per_host.groupBy("phone", "piece").agg(F.max("end").alias("end"))
+              .withColumn("previous", F.lag("end").over(in_phone))
+              .select("phone", "piece", began(F.col("previous"), F.col("piece"), in_phone).alias("start")))
+    out = per_host.join(pieces, ["phone", "piece"]).groupBy("phone", "start").agg(
+        F.max("end").alias("end"), F.sum("lines").alias("lines"), F.sum("upload").alias("upload"),
+        F.sum("download").alias("download"), F.count_distinct("host").alias("hosts"))
+    return out.select("phone", F.timestamp_millis("start").alias("session_start"), F.timestamp_millis("end").alias("session_end"),
+                      "lines", in_bigint_range("upload").alias("upload"), in_bigint_range("download").alias("download"), "hosts")

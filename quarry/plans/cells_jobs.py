@@ -212,3 +212,10 @@ def cells_changes_between(spark: SparkSession, input_dir: str, from_time: int =
 def class_score_report(spark: SparkSession, input_dir: str) -> DataFrame:
     name = applied(spark, input_dir, "class_score_report")
     return C.class_scores(C.scan(store.cells(spark, name)))
+
+
+def cells_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every value that each cell has shown, and from when until when, written as a table for audits."""
+    out = work_dir(spark, "cells_history")
+    sinks.write_table(C.history(mutations(spark, input_dir), declared_families(spark, input_dir)), out)
+    return spark.read.parquet(out)

@@ -109,3 +109,18 @@ scores AS (SELECT row_key, qualifier AS subject, TRY_CAST(value AS INTEGER) AS s
 SELECT c.value AS class, subject, count(*) AS students, avg(score) AS avg_score, max(score) AS top_score,
        arg_min(row_key, (-score, row_key)) AS top_student
 FROM scores JOIN newest c USING (row_key) WHERE c.family = 'info' AND c.qualifier = 'class' GROUP BY c.value, subject"""
+
+CELLS_HISTORY_SQL = """
+WITH puts AS (SELECT row_key, family, qualifier, version, max(value) AS value FROM cell_mutations
+              WHERE op = 'put' AND row_key IS NOT NULL AND version IS NOT NULL AND qualifier IS NOT NULL AND value IS NOT NULL
+                AND family IN (SELECT family FROM cell_families WHERE max_versions > 0) GROUP BY ALL),
+dels AS (SELECT DISTINCT row_key, version FROM cell_mutations WHERE op = 'delete_row' AND version IS NOT NULL),
+-- A delete shows as a NULL value of each cell of its row; at equal versions it wins.
+states AS (SELECT row_key, family, qualifier, version, value FROM puts ANTI JOIN dels USING (row_key, version)
+           UNION ALL
+           SELECT c.row_key, c.family, c.qualifier, d.version, NULL
+           FROM (SELECT DISTINCT row_key, family, qualifier FROM puts) c JOIN dels d USING (row_key)),
+turns AS (SELECT *, lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS before FROM states),
+changes AS (SELECT *, lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to
+            FROM turns WHERE value IS DISTINCT FROM before)
+SELECT row_key, family, qualifier, value, version AS valid_from, valid_to FROM changes WHERE value IS NOT NULL"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import traffic as T
 from quarry.session import materialize, read_table, work_dir
 from quarry.sources import sinks, versioned
-from quarry.sources.traffic_log import parse_lines, read_log_files, with_event_reason
+from quarry.sources.traffic_log import event_time, parse_lines, read_log_files, with_device_fields, with_event_reason
 
 TOTAL_COLUMNS = ["phone", "upload", "download", "total"]
 
@@ -139,3 +139,39 @@ def traffic_top_hosts(spark: SparkSession, input_dir: str, k: int = 5) -> DataFr
 
 def traffic_quota_crossings(spark: SparkSession, input_dir: str, quota: int = 1_000_000) -> DataFrame:
     return T.quota_crossings(event_lines(spark, input_dir), quota)
+
+
+def traffic_sessions(spark: SparkSession, input_dir: str, gap_ms: int = 30 * 60_000) -> DataFrame:
+    return T.sessions(event_lines(spark, input_dir), gap_ms)
+
+
+WAREHOUSE_SCHEMA = ("event_time timestamp, file_name string, phone string, device string, ip string, host string, category string, "
+                    "up_packets bigint, down_packets bigint, upload bigint, download bigint, status int, line_digest binary, day date")
+QUARANTINE_SCHEMA = "file_name string, line string, reason string, line_digest binary"
+
+
+def load_warehouse(lines: DataFrame, warehouse_path: str, quarantine_path: str) -> DataFrame:
+    """Add log lines to a typed table partitioned by event day; unusable lines go to a quarantine table.
+
+    Both tables hold a line of a file once and keep its digest, so loading a
+    file again, or running a load again that broke off, adds only what is
+    missing. Only the days of the new lines are read for that. One load may
+    write to a table at a time.
+    """
+    spark = lines.sparkSession
+    digest = F.unhex(F.sha2("line", 256)).alias("line_digest")
+    parsed = with_event_reason(parse_lines(lines.select("file_name", "line")))
+    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason", digest)
+    sinks.append_missing(bad.distinct(), quarantine_path, QUARANTINE_SCHEMA, ["file_name", "line_digest"])
+    typed = with_device_fields(T.valid_only(parsed)).select(
+        event_time().alias("event_time"), "file_name", "phone", "device", "ip", "host", "category", "up_packets", "down_packets",
+        "upload", "download", "status", digest, T.event_day().alias("day"))
+    sinks.append_missing(typed.distinct(), warehouse_path, WAREHOUSE_SCHEMA, ["day", "file_name", "line_digest"], partition_by="day")
+    return spark.read.schema(WAREHOUSE_SCHEMA).parquet(warehouse_path).select(
+        "day", "event_time", "file_name", "phone", "device", "ip", "host", "category", "up_packets", "down_packets",
+        "upload", "download", "status")
+
+
+def traffic_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
+    out = work_dir(spark, "traffic_warehouse")
+    return load_warehouse(flow_log(spark, input_dir), f"{out}/lines", f"{out}/quarantine")

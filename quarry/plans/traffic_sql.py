@@ -79,3 +79,23 @@ FROM (SELECT *, sum(upload + download) OVER (PARTITION BY phone, month ORDER BY
              sum(upload + download) OVER (PARTITION BY phone, month) AS month_bytes
       FROM (SELECT *, CAST(date_trunc('month', epoch_ms(event_ms)) AS DATE) AS month FROM {_EVENT_VALID}))
 WHERE used > 1000000 GROUP BY phone, month"""
+
+TRAFFIC_SESSIONS_SQL = f"""
+WITH lines AS (SELECT phone, event_ms, upload, download, string_split(line, chr(9))[5] AS host FROM {_EVENT_VALID}),
+steps AS (SELECT *, event_ms - lag(event_ms) OVER (PARTITION BY phone ORDER BY event_ms) > 1800000 AS apart FROM lines),
+numbered AS (SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY phone ORDER BY event_ms) AS session FROM steps)
+SELECT phone, epoch_ms(min(event_ms)) AS session_start, epoch_ms(max(event_ms)) AS session_end, count(*) AS lines,
+       CAST(sum(upload) AS BIGINT) AS upload, CAST(sum(download) AS BIGINT) AS download, count(DISTINCT host) AS hosts
+FROM numbered GROUP BY phone, session"""
+
+
+def _plain(expr: str, sql_type: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN TRY_CAST({expr} AS {sql_type}) END"
+
+
+TRAFFIC_WAREHOUSE_SQL = f"""
+SELECT CAST(epoch_ms(event_ms) AS DATE) AS day, epoch_ms(event_ms) AS event_time, file_name, phone, f[3] AS device, f[4] AS ip,
+       f[5] AS host, category, {_plain('f[7]', 'BIGINT')} AS up_packets, {_plain('f[8]', 'BIGINT')} AS down_packets,
+       upload, download, {_plain('f[11]', 'INTEGER')} AS status
+FROM (SELECT DISTINCT file_name, line, phone, category, event_ms, upload, download, string_split(line, chr(9)) AS f
+      FROM {_EVENT_VALID})"""

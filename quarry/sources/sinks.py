@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources import versioned
+
 
 def write_tsv(df: DataFrame, path: str, columns: list[str]) -> None:
     """Headerless tab-separated text; an existing folder is an error.
@@ -36,3 +38,20 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     """Overwrite only the partitions present in ``df``; other partitions stay as they are."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def append_missing(df: DataFrame, path: str, schema: str, keys: list[str], partition_by: str | None = None) -> None:
+    """Append the rows whose ``keys`` the Parquet table at ``path`` doesn't hold yet; the table is made if it is missing.
+
+    With ``partition_by``, one of the keys, only partitions that ``df`` has rows
+    for are compared, and rows are written in ranges of the keys: few files for
+    each partition, while a large one is still written by several tasks.
+    """
+    if versioned.exists(df.sparkSession, path):
+        stored = df.sparkSession.read.schema(schema).parquet(path)
+        if partition_by:
+            stored = stored.join(df.select(partition_by).distinct(), partition_by, "left_semi")
+        df = df.join(stored.select(*keys), keys, "left_anti")
+    if partition_by:
+        df = df.repartitionByRange(*keys)
+    write_table(df, path, [partition_by] if partition_by else None, mode="append")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import strict_long
+from quarry.functions.numbers import lenient_int, strict_long
 from quarry.functions.text import plain_path
 
 MIN_FIELDS = 10
@@ -19,7 +19,7 @@ MIN_FIELDS = 10
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_UPLOAD = "bad_upload"
 BAD_DOWNLOAD = "bad_download"
-BAD_EVENT_TIME = "bad_event_time"
+BAD_EVENT_TIME = "bad_time"
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -74,6 +74,22 @@ def with_event_reason(parsed: DataFrame) -> DataFrame:
     )
 
 
+def with_device_fields(parsed: DataFrame, line_col: str = "line") -> DataFrame:
+    """Also add device (field 2), ip (3), up_packets (6), down_packets (7) and status (10).
+
+    The last three are NULL unless they are plain integers of their type; they don't make a line invalid.
+    """
+    fields = F.split(F.col(line_col), "\t", -1)
+    return parsed.select(
+        "*",
+        F.get(fields, 2).alias("device"),
+        F.get(fields, 3).alias("ip"),
+        lenient_int(F.get(fields, 6), "bigint").alias("up_packets"),
+        lenient_int(F.get(fields, 7), "bigint").alias("down_packets"),
+        lenient_int(F.get(fields, 10), "int").alias("status"),
+    )
+
+
 def read_log_files(spark, root: str):
     """Raw log files under ``root`` (subfolders included) as ``(file_name, arrived_at, line)`` rows.
 

@@ -1,6 +1,7 @@
 """Cell table operators against a dictionary model of the rules."""
 
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -259,3 +260,26 @@ def test_deleted_rows_take_later_puts_and_dropped_families_leave_other_files(spa
     assert sorted(r["row_key"] for r in store.cells(spark, name).collect()) == ["r", "t"]
     store.create_table(spark, name, fams, J.work_dir(spark, "delete_test"))
     assert not os.path.exists(root.removeprefix("file:")) and store.cells(spark, name).count() == 0
+
+
+def test_history_gives_the_table_at_every_time(spark):
+    # Made-up log over several hours: one row has most puts; values repeat, deletes fall on and between versions.
+    r = random.Random(4)
+    times = [h * 3_600_000 + m for h in range(6) for m in (0, 1, 2, 3_599_999)]
+    log = [{"op": "put", "row_key": r.choice(["busy", "busy", "r1", "r2"]), "family": r.choice(["info", "notes", "none"]),
+            "qualifier": r.choice("ab"), "value": r.choice(["", "x", "y", None]), "version": r.choice(times)} for _ in range(250)]
+    log += [{"op": "delete_row", "row_key": r.choice(["busy", "r1", "r9"]), "family": None, "qualifier": None, "value": None,
+             "version": r.choice(times)} for _ in range(12)]
+    families = [{"family": "info", "max_versions": 1}, {"family": "notes", "max_versions": 3}]
+    df = spark.createDataFrame([(i, *m.values()) for i, m in enumerate(log)],
+                               "mutation_id bigint, op string, row_key string, family string, qualifier string, value string, version bigint")
+    rows = C.history(df, [C.Family(f["family"], f["max_versions"], "SNAPPY") for f in families]).collect()
+    for t in [-1, *times, times[-1] + 1]:
+        newest = _newest(model([m for m in log if m["version"] <= t], families))
+        want = {cell: value for cell, (_, value) in newest.items()}
+        at = [((x["row_key"], x["family"], x["qualifier"]), x["value"]) for x in rows
+              if x["valid_from"] <= t and (x["valid_to"] is None or x["valid_to"] > t)]
+        assert dict(at) == want and len(at) == len(want)
+    # Periods are as long as they can be: none starts where one with the same value ends.
+    ends = {(x["row_key"], x["family"], x["qualifier"], x["value"], x["valid_to"]) for x in rows}
+    assert not any((x["row_key"], x["family"], x["qualifier"], x["value"], x["valid_from"]) in ends for x in rows)

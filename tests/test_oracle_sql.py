@@ -74,6 +74,9 @@ CASES = [
     ("index_ranked_search", X.index_ranked_search, XS.INDEX_RANKED_SEARCH_SQL),
     ("cells_changes_between", K.cells_changes_between, KS.CELLS_CHANGES_BETWEEN_SQL),
     ("class_score_report", K.class_score_report, KS.CLASS_SCORE_REPORT_SQL),
+    ("traffic_sessions", T.traffic_sessions, TS.TRAFFIC_SESSIONS_SQL),
+    ("traffic_warehouse", T.traffic_warehouse, TS.TRAFFIC_WAREHOUSE_SQL),
+    ("cells_history", K.cells_history, KS.CELLS_HISTORY_SQL),
 ]
 
 

@@ -256,3 +256,46 @@ def test_quota_of_a_busy_phone(spark):
     got = {(x["phone"], str(x["month"])): (x["ms"], x["used_bytes"], x["month_bytes"])
            for x in T.quota_crossings(df, 300).withColumn("ms", F.unix_millis("crossed_at")).collect()}
     assert got == {k: (*v, total[k]) for k, v in first.items()} and len(got) > 10
+
+
+def test_sessions_of_a_busy_phone(spark):
+    # Made-up lines: one phone has a third of them; sessions cross hours, stand exactly a gap apart or share an instant.
+    r = random.Random(8)
+    gap = 1_800_000
+    times = [i * 600_000 + r.choice([0, 0, 1]) for i in range(400) if i % 50 < 30] + [10 ** 10, 10 ** 10 + gap, 10 ** 10 + 2 * gap + 1, -5, 5]
+    lines = [("busy" if i % 3 == 0 else f"p{i % 60}", r.choice(times), r.choice(["", "a", "b", "A"]), i, -1) for i in range(2500)]
+    df = spark.createDataFrame(lines, "phone string, event_ms bigint, host string, upload bigint, download bigint")
+    want = []
+    last = {}
+    for phone, ms, host, up, down in sorted(lines, key=lambda x: x[:2]):
+        s = last.get(phone)
+        if s is None or ms - s["end"] > gap:
+            s = last[phone] = {"phone": phone, "start": ms, "lines": 0, "up": 0, "down": 0, "hosts": set()}
+            want.append(s)
+        s["end"] = ms
+        s["lines"] += 1
+        s["up"] += up
+        s["down"] += down
+        s["hosts"].add(host)
+    got = T.sessions(df, gap).select("phone", F.unix_millis("session_start"), F.unix_millis("session_end"), "lines", "upload", "download", "hosts")
+    assert sorted(tuple(x) for x in got.collect()) == sorted(
+        (s["phone"], s["start"], s["end"], s["lines"], s["up"], s["down"], len(s["hosts"])) for s in want)
+    assert len(want) > 100 and T.sessions(df.limit(0)).count() == 0
+
+
+def test_loading_log_files_again_adds_only_what_is_missing(spark, tmp_root):
+    # Made-up log lines: a repeated one, equal fields written differently, the same line in two files, unusable ones.
+    line = lambda ms, status="200", up="5": "\t".join([str(ms), "1", "dev", "ip", "", "news", "3", "x", up, "7", status])
+    day = 86_400_000
+    first = [("a", line(1)), ("a", line(1)), ("a", line(1, up="+5")), ("b", line(1)), ("b", line(day, "200\r")), ("b", line("soon")), ("b", "short")]
+    more = [("b", line(1)), ("b", line("soon")), ("c", line(1)), ("c", line(3 * day)), ("c", line(2, up="many"))]
+    load = lambda rows: J.load_warehouse(spark.createDataFrame(rows, "file_name string, line string"), f"{tmp_root}/lines", f"{tmp_root}/bad")
+    view = lambda df: sorted((str(x["day"]), x["file_name"], x["up_packets"], x["down_packets"], x["upload"], x["status"]) for x in df.collect())
+    want = [("1970-01-01", "a", 3, None, 5, 200)] * 2 + [("1970-01-01", "b", 3, None, 5, 200), ("1970-01-02", "b", 3, None, 5, None)]
+    assert view(load(first)) == want
+    assert view(load(first)) == want
+    want += [("1970-01-01", "c", 3, None, 5, 200), ("1970-01-04", "c", 3, None, 5, 200)]
+    assert view(load(more)) == sorted(want)
+    assert view(load([])) == sorted(want)
+    assert sorted((x["file_name"], x["reason"]) for x in spark.read.parquet(f"{tmp_root}/bad").collect()) == [
+        ("b", "bad_time"), ("b", "too_few_fields"), ("c", "bad_upload")]
