@@ -52,6 +52,47 @@ def test_repetition_counts(docs):
         assert want == (got[i]["n_words"], got[i]["word_chars"], got[i]["n_dup_lines"], got[i]["n_repeat_words"])
 
 
+def _repetitive_texts():
+    """Made-up texts that repeat passages, lines and symbols to different degrees."""
+    r = random.Random(12)
+    fresh = lambda n: [f"{r.choice('aeiou')}{r.randrange(10 ** r.randint(3, 6))}" for _ in range(n)]
+    out = []
+    for i in range(150):
+        passage, line = fresh(r.randint(5, 14)), " ".join(fresh(r.randint(1, 2)))
+        parts = [" ".join(fresh(r.randint(5, 40))) + r.choice([" ", "\n"]) for _ in range(6)]
+        parts += [" ".join(passage) + " "] * (i % 4) + [f"\n{line}\n"] * r.choice([0, 0, 2, 40]) + ["# $ | "] * r.choice([0, 0, 0, 20])
+        out.append("".join(r.sample(parts, len(parts))))
+    return out
+
+
+def _plain_verdict(text):
+    words, seen_lines, line_chars = _words(text), set(), 0
+    whole = sum(map(len, words))
+    threes = Counter(tuple(words[j:j + 3]) for j in range(len(words) - 2))
+    inside = {k for j in range(len(words) - 2) if threes[tuple(words[j:j + 3])] > 1 for k in (j, j + 1, j + 2)}
+    for line in text.split("\n"):
+        line_chars += sum(map(len, _words(line))) * (line in seen_lines)
+        seen_lines.add(line)
+    over = False
+    for n, share in {5: 0.25, 6: 0.24, 7: 0.23, 8: 0.22, 9: 0.21, 10: 0.20}.items():
+        seen, again = set(), set()
+        for j in range(len(words) - n + 1):
+            if tuple(words[j:j + n]) in seen:
+                again |= set(range(j, j + n))
+            seen.add(tuple(words[j:j + n]))
+        over |= sum(len(words[k]) for k in again) > share * whole
+    symbols = len(re.findall(r"[#*$%&|<>]", text))
+    return not (len(words) < 50 or 2 * len(inside) > len(words) or over or line_chars > 0.3 * whole or symbols > 0.05 * whole)
+
+
+def test_repetition_verdict(spark):
+    texts = _repetitive_texts()
+    got = {r["doc_id"]: r for r in repetition.repetition_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert {i: r["kept"] for i, r in got.items()} == {i: _plain_verdict(t) for i, t in enumerate(texts)}
+    # Some texts pass the basic rules and fail by their longer repeats only.
+    assert sum(r["kept"] for r in got.values()) > 20 and sum(not r["kept"] and not r["base_failed"] for r in got.values()) > 20
+
+
 @pytest.mark.parametrize("length", [5, 35])
 def test_repeated_passages_go(docs, length):
     texts = [_words(t) for t in _texts()]
@@ -243,6 +284,42 @@ def test_every_stretch_with_enough_equal_words_counts(spark):
     assert [x["item_id"] for x in decontaminate.benchmark_overlaps(docs, bench).collect()] == [7]
 
 
+def _plain_kneser_ney(texts):
+    """Probability of a byte after two others, by the rules of interpolated modified Kneser-Ney smoothing."""
+    three = Counter(data[i - 2:i + 1] for data in (b"\n\n" + t for t in texts) for i in range(2, len(data)))
+    two = Counter(gram[1:] for gram in three)
+    levels = {3: three, 2: two, 1: Counter(gram[1:] for gram in two)}
+    discounts = {}
+    for length, counts in levels.items():
+        n = [max(1, sum(c == i for c in counts.values())) for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        discounts[length] = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3)]
+
+    def probability(gram):
+        if not gram:
+            return 1 / 256
+        cut = lambda c: discounts[len(gram)][min(c, 3) - 1] if c else 0
+        same = {g: c for g, c in levels[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not same:
+            return probability(gram[1:])
+        own = same.get(gram, 0)
+        return (own - cut(own) + sum(map(cut, same.values())) * probability(gram[1:])) / sum(same.values())
+    return three, probability
+
+
+def test_classifier_model_equals_plain_kneser_ney():
+    texts = [t.encode() for t in _texts() if t]
+    three, probability = _plain_kneser_ney(texts)
+    code = lambda gram: int.from_bytes(gram, "big")
+    seen = sorted(three, key=code)
+    model = perplexity.kneser_ney(np.array([code(g) for g in seen]), np.array([three[g] for g in seen]))
+    unseen = [b"abz", b"zza", b"zzz", b"\n\n\x00", b"\xff a", b"a\xffb"]
+    for gram in [*seen[::7], *unseen]:
+        assert np.exp(model.logs(np.array([code(gram)]))[0]) == pytest.approx(probability(gram), rel=1e-4)
+    for context in (b"ab", b"zz", b"\n\n"):
+        assert np.exp(model.logs(np.array([code(context + bytes([b])) for b in range(256)]))).sum() == pytest.approx(1, rel=1e-4)
+
+
 def test_classifier_keeps_held_out_good_text(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scores = perplexity.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
