@@ -8,6 +8,7 @@ prediction is ``mu + b_u + b_i + <user factors, movie factors>``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,11 +111,33 @@ class FactorModel:
         return p.withColumn("prediction", pred).drop("b_u", "b_i", "uf", "mf")
 
 
+def shrinkage(ratings: DataFrame, key: str) -> float:
+    """How many ratings at the overall mean to add to each ``key``, so that its mean predicts new ratings best.
+
+    This is the variance of ratings within a key over that of the keys' own means
+    (one-way analysis of variance). It is infinite where the means differ by no
+    more than chance explains: then the key says nothing about a new rating.
+    """
+    n, total, squares = F.count("rate").alias("n"), F.sum("rate").alias("total"), F.sum(F.col("rate") ** 2).alias("squares")
+    s = ratings.groupBy(key).agg(n, total, squares).agg(
+        F.count(F.lit(1)).alias("keys"), F.sum("n").alias("n"), F.sum("total").alias("total"),
+        F.sum(F.col("n") * F.col("n")).alias("n_squares"), F.sum("squares").alias("squares"),
+        F.sum(F.col("total") ** 2 / F.col("n")).alias("explained")).first()
+    if s["n"] is None or s["n"] == s["keys"] or s["keys"] < 2:  # no repeated key, or nothing to compare
+        return math.inf
+    within = (s["squares"] - s["explained"]) / (s["n"] - s["keys"])
+    between = (s["explained"] - s["total"] ** 2 / s["n"] - (s["keys"] - 1) * within) / (s["n"] - s["n_squares"] / s["n"])
+    return max(within, 0.0) / between if between > 1e-12 else math.inf
+
+
 def fit_factor_model(ratings: DataFrame, rank: int = 8, max_iter: int = 5, reg: float = 0.5,
                      baseline_passes: int = 5, seed: int = 7) -> FactorModel:
-    """Baselines, then ALS on the residuals. ALS needs int ids, so users are numbered with ``dense_index``."""
+    """Baselines as strong as the ratings justify (see ``shrinkage``), then ALS on the residuals.
+
+    ALS needs int ids, so users are numbered with ``dense_index``.
+    """
     r = materialize(complete_ratings(ratings), "complete_ratings")
-    mu, _, movie_bias, user_bias = fit_baselines(r, baseline_passes)
+    mu, _, movie_bias, user_bias = fit_baselines(r, baseline_passes, shrinkage(r, "movie_id"), shrinkage(r, "user_id"))
     users = materialize(user_bias.select("user_id", "b_u").join(dense_index(user_bias, "user_id", "u"), "user_id"),
                         "numbered_users")
     movies = movie_bias.select("movie_id", "b_i")

@@ -54,6 +54,34 @@ def test_lowrank_beats_bar(spark, request, which):
     assert rmse <= 1.02 * base
 
 
+def test_shrinkage_follows_the_signal(spark):
+    # Made-up ratings: movies differ by up to 3 stars, users only by a pattern that evens out over movies.
+    rows = [(u, m, 1.0 + m % 4 + 0.5 * ((u + m // 4) % 3 - 1)) for u in range(30) for m in range(12)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id int, rate double")
+    groups = defaultdict(list)
+    for _, m, rate in rows:
+        groups[m].append(rate)
+    mean = {m: sum(g) / len(g) for m, g in groups.items()}
+    within = sum((rate - mean[m]) ** 2 for _, m, rate in rows) / (len(rows) - len(groups))
+    overall = sum(mean.values()) / len(mean)
+    between = sum((x - overall) ** 2 for x in mean.values()) / (len(mean) - 1) - within / 30
+    assert ref.close(M.shrinkage(ratings, "movie_id"), within / between, 1e-9)
+    assert M.shrinkage(ratings, "user_id") == float("inf")
+    assert M.shrinkage(ratings.limit(0), "user_id") == float("inf")
+
+
+def test_model_learns_what_there_is_to_learn(spark):
+    # Made-up ratings: a movie's and a user's own level plus noise that no model can predict.
+    rows = [(u, m, 3.0 + (m % 3 - 1) * 0.8 + (u % 5 - 2) * 0.3 + ((u * 31 + m * 17) % 7 - 3) * 0.1)
+            for u in range(40) for m in range(30)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id int, rate double")
+    held = (F.col("user_id") + F.col("movie_id")) % 10 == 0
+    got = M.fit_factor_model(ratings.where(~held)).predict(ratings.where(held)).collect()
+    error = (sum((r["prediction"] - r["rate"]) ** 2 for r in got) / len(got)) ** 0.5
+    spread = (sum((3.0 - r["rate"]) ** 2 for r in got) / len(got)) ** 0.5
+    assert error < 0.35 * spread
+
+
 def test_recommendations_rules(spark, odd_dir):
     k = 5
     got = recommend_jobs.user_top_recommendations(spark, odd_dir, k).collect()
