@@ -19,6 +19,7 @@ Repeated rows are copies of each other. Other columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ from quarry.llm.bitmap import broadcast_bitmap, contains
 from quarry.session import read_table
 
 LENGTH = 35
+#: Bytes of text for each task that compares phrases. It needs about 20 bytes for a phrase, and a phrase starts at each word.
+COMPARED = 128 << 20
 _SENT_FOR_SEVERAL = np.uint32(1 << 31)
 _ASKED = "part int, slice bigint, hashes binary, places binary, texts binary, known binary"
 _ANSWERED = "slice bigint, places binary, texts binary"
@@ -175,7 +178,8 @@ def _with_hash(docs: DataFrame) -> DataFrame:
 def duplicate_factors(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per text with any, the word ranges ``[start, end)`` whose phrases of ``length`` words occur elsewhere too."""
     marks = broadcast_bitmap(_repeated_marks(docs, length), "mark")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / COMPARED))
     asked = _with_hash(docs).mapInArrow(_ask(marks, length, parts), _ASKED)
     answered = asked.repartitionById(parts, "part").mapInArrow(_answer, _ANSWERED)
     return answered.groupBy("slice").applyInArrow(_parse(length), FACTORS)

@@ -93,8 +93,9 @@ def test_repetition_verdict(spark):
     assert sum(r["kept"] for r in got.values()) > 20 and sum(not r["kept"] and not r["base_failed"] for r in got.values()) > 20
 
 
-@pytest.mark.parametrize("length", [5, 35])
-def test_repeated_passages_go(docs, length):
+@pytest.mark.parametrize("length, compared", [(5, repeats.COMPARED), (35, repeats.COMPARED), (5, 700)])
+def test_repeated_passages_go(docs, monkeypatch, length, compared):
+    monkeypatch.setattr(repeats, "COMPARED", compared)
     texts = [_words(t) for t in _texts()]
     seen = Counter(tuple(w[j:j + length]) for w in texts for j in range(len(w) - length + 1))
     for r in repeats.remove_repeats(docs, length).collect():
