@@ -2,8 +2,9 @@
 
 Baselines (global mean mu, movie bias b_i, user bias b_u) are fitted by
 alternating passes, each pass two grouped aggregations. The factor model takes
-the baselines' strength from the ratings themselves and adds Spark ML's ALS fitted to what the baselines leave unexplained, so a
-prediction is ``mu + b_u + b_i + <user factors, movie factors>``.
+the baselines' strength from the ratings themselves and adds Spark ML's ALS
+fitted to what the baselines leave unexplained, so a prediction is
+``mu + b_u + b_i + <user factors, movie factors>``.
 """
 
 from __future__ import annotations
