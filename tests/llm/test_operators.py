@@ -339,6 +339,18 @@ def test_scores_of_texts(docs):
         assert got[i]["score"] < 0 and got[i]["n_known"] == sum(counts[w] > 0 for w in text)
 
 
+def test_quality_learns_from_every_label(spark):
+    """A rare language has enough trusted documents for its own limit only if none of many is left out."""
+    # Made-up texts.
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.expr("CASE WHEN id % 1000 = 0 THEN 'zzyzx' ELSE 'abc' END").alias("text"),
+                                      F.expr("CASE WHEN id % 1000 = 0 THEN 'xx' ELSE 'en' END").alias("lang"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    limits = {r["lang"]: r for r in perplexity.quality_scores(docs, labels).groupBy("lang").agg(
+        F.max("limit").alias("limit"), F.max("perplexity").alias("perplexity")).collect()}
+    assert limits["xx"]["limit"] == pytest.approx(limits["xx"]["perplexity"] * perplexity.SLACK)
+    assert limits["xx"]["limit"] > limits["en"]["limit"]
+
+
 def test_classifier_rejects_toxic_text_without_a_label(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
