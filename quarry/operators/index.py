@@ -1,8 +1,8 @@
 """Inverted index operators.
 
-The flat table ``(term, doc_id, tf)`` is the index: it is built with one
-``Generate`` (explode of the token array) and one partial-plus-final hash
-aggregate, so the shuffle carries per-partition counts, not tokens. Nested and
+The flat table ``(term, doc_id, tf)`` is the index. The texts are shuffled by
+document, in parts of limited size, and each part is tokenized and counted where it
+is, so neither tokens nor counts are shuffled. Nested and
 formatted outputs regroup it by term; those rows hold one entry per document
 of the term, so they grow with the corpus for common terms, and everything
 that can be answered from the flat table is answered from it.
@@ -10,6 +10,7 @@ that can be answered from the flat table is answered from it.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -32,9 +33,20 @@ def tokens(docs: DataFrame, mode: str = LINE_MODE) -> DataFrame:
     return docs.select("doc_id", F.explode(arr).alias("term"))
 
 
+#: Bytes of text counted by one task; the counts take up to a hundred times as much memory.
+TASK_TEXT = 4 << 20
+
+
+def _by_document(docs: DataFrame) -> DataFrame:
+    """The files of each document in one task, and as many tasks as the texts need."""
+    size = docs.agg(F.sum(F.octet_length("content").cast("bigint"))).first()[0] or 0
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_TEXT))
+    return docs.repartition(parts, "doc_id")
+
+
 def term_frequency(docs: DataFrame, mode: str = LINE_MODE) -> DataFrame:
     """Occurrences of each term in each document, summed over the document's files."""
-    return tokens(docs, mode).groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
+    return tokens(_by_document(docs), mode).groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def term_frequency_from_lines(lines: DataFrame) -> DataFrame:
@@ -117,11 +129,9 @@ def tfidf(tf: DataFrame, n_docs) -> DataFrame:
     term otherwise.
     """
     n = F.lit(n_docs) if isinstance(n_docs, (int, float)) else n_docs
-    # Counting postings through their tf value (every tf is at least 1) keeps
-    # both branches on the same tf aggregate, so its shuffle is computed once
-    # and reused; a plain row count would let the optimizer prune the counts
-    # and tokenize the corpus a second time.
-    df = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
+    # Both branches read the stored counts; otherwise each would tokenize the corpus.
+    tf = materialize(tf, "term_frequency")
+    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     out = tf.join(df, "term")
     return out.select("term", "doc_id", "tf", "df", (F.col("tf") * F.log(n / F.col("df"))).alias("weight"))
 

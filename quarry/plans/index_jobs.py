@@ -20,7 +20,8 @@ def docs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def term_frequency(spark: SparkSession, input_dir: str) -> DataFrame:
-    return I.term_frequency(docs(spark, input_dir))
+    # Not spread over the cores: the texts are shuffled by document anyway.
+    return I.term_frequency(corpus.documents(read_table(spark, input_dir, "corpus_files")))
 
 
 def write_formatted_index(files: DataFrame, out_dir: str, mode: str) -> DataFrame:

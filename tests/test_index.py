@@ -149,6 +149,15 @@ def test_exchanges_do_not_grow_with_files(spark):
     assert exchanges(3) == exchanges(40)
 
 
+def test_tasks_that_count_terms_grow_with_the_text(spark, monkeypatch):
+    monkeypatch.setattr(I, "TASK_TEXT", 100)
+    docs = _docs(spark, [(f"/c/{i}.txt", f"w{i} common common") for i in range(200)])
+    tf = I.term_frequency(docs)
+    assert tf.rdd.getNumPartitions() >= 30
+    assert {(r["term"], r["doc_id"], r["tf"]) for r in tf.collect()} == {
+        x for i in range(200) for x in ((f"w{i}", str(i), 1), ("common", str(i), 2))}
+
+
 def test_phrases_run_across_lines(spark):
     docs = _docs(spark, [("/c/a.txt", "xi xi\n\n xi  so\r\nxi"), ("/c/a.v2.txt", "so xi xi"), ("/c/b.txt", "so"), ("/c/d.txt", " \n")])
     got = {(r["phrase"], r["doc_id"]): r["hits"] for r in I.phrase_search(docs, ["xi xi", "xi so xi", "so", " so ", "xi xi xi xi xi", "none"]).collect()}
