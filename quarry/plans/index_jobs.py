@@ -33,7 +33,7 @@ def write_formatted_index(files: DataFrame, out_dir: str, mode: str) -> DataFram
 
 def inverted_index_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     out = work_dir(spark, "inverted_index_lines")
-    write_formatted_index(corpus_files(spark, input_dir), out, I.LINE_MODE)
+    write_formatted_index(read_table(spark, input_dir, "corpus_files"), out, I.LINE_MODE)
     return _read_back(spark, out)
 
 
