@@ -39,7 +39,7 @@ def inverted_index_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def inverted_index_whole_files(spark: SparkSession, input_dir: str) -> DataFrame:
     out = work_dir(spark, "inverted_index_whole_files")
-    write_formatted_index(corpus_files(spark, input_dir), out, I.WHOLE_FILE_MODE)
+    write_formatted_index(read_table(spark, input_dir, "corpus_files"), out, I.WHOLE_FILE_MODE)
     return _read_back(spark, out)
 
 
