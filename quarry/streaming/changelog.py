@@ -17,6 +17,7 @@ what they read doesn't grow with the number of batches ever run.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from quarry.sources import versioned
 
 BATCH_COL = "batch_id"
+#: Rows summed by one task.
+TASK_ROWS = 1_000_000
 #: Batches between two merged tables.
 MERGE_EVERY = 50
 
@@ -67,8 +70,11 @@ def newest(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
 
 
 def added(keys: list[str], sums: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """Merge a partial table: per key, the sum of every batch's partials."""
-    return lambda df: df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    """Merge a partial table: per key, the sum of every batch's partials, with as many tasks as the rows need."""
+    def merge(df: DataFrame) -> DataFrame:
+        parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / TASK_ROWS))
+        return df.repartition(parts, *keys).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    return merge
 
 
 def read_updates(spark: SparkSession, table: str, keys: list[str], schema: str | None = None) -> DataFrame:

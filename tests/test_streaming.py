@@ -178,3 +178,13 @@ def test_tables_are_merged_now_and_then(spark, tmp_root, monkeypatch):
     assert read(changelog.read_updates(spark, latest, ["k"])) == [("a", 6), ("b0", 60), ("b1", 50)]
     merged = spark.read.parquet(changelog.versioned.version_path(f"{sums}_merged", 6))
     assert read(merged) == [("a", 15), ("b0", 60), ("b1", 90)] and changelog.stored_rows(spark, sums).count() == 5
+
+
+def test_tasks_that_sum_partials_grow_with_the_rows(spark, tmp_root, monkeypatch):
+    changelog = index_stream.changelog
+    monkeypatch.setattr(changelog, "TASK_ROWS", 10)
+    for i in range(2):
+        changelog.write_batch(spark.range(200).selectExpr("id AS k", "1L AS n"), f"{tmp_root}/sums", i)
+    sums = changelog.read_partials(spark, f"{tmp_root}/sums", ["k"], ["n"])
+    assert sums.rdd.getNumPartitions() >= 40
+    assert sorted((r["k"], r["n"]) for r in sums.collect()) == [(k, 2) for k in range(200)]
