@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import traffic as T
-from quarry.session import table_path, work_dir
+from quarry.session import discard, materialize, table_path, work_dir
 from quarry.sources.traffic_log import parse_lines, with_event_reason
 from quarry.streaming import changelog
 from quarry.streaming.runner import file_stream, run_available
@@ -30,9 +30,11 @@ LATE_CUTOFF_MS = 48 * T.MS_PER_HOUR
 def _add_batches(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, parse, partial_sums,
                  merge, max_files_per_trigger: int | None) -> None:
     def sink(lines: DataFrame, batch_id: int) -> None:
-        parsed = parse(lines)
+        # Parsed once, by all cores: a file with one row group would be parsed by one task.
+        parsed = materialize(parse(lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)), "parsed_lines")
         changelog.write_batch(partial_sums(T.valid_only(parsed)), table, batch_id, merge)
         changelog.write_batch(T.bad_lines(parsed), quarantine, batch_id)
+        discard(parsed)
 
     lines = file_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     run_available(lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

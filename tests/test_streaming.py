@@ -188,3 +188,12 @@ def test_tasks_that_sum_partials_grow_with_the_rows(spark, tmp_root, monkeypatch
     sums = changelog.read_partials(spark, f"{tmp_root}/sums", ["k"], ["n"])
     assert sums.rdd.getNumPartitions() >= 40
     assert sorted((r["k"], r["n"]) for r in sums.collect()) == [(k, 2) for k in range(200)]
+
+
+def test_one_log_file_is_parsed_by_several_tasks(spark, tmp_root):
+    # Made-up broken lines.
+    lines = spark.range(100).selectExpr("'a.log' AS file_name", "timestamp'2020-01-01' AS arrived_at", "concat('broken ', id) AS line")
+    lines.coalesce(1).write.parquet(f"{tmp_root}/logs")
+    traffic_stream.run_hourly_stream(spark, f"{tmp_root}/logs", f"{tmp_root}/hourly", f"{tmp_root}/bad", f"{tmp_root}/ckpt")
+    assert spark.read.parquet(f"{tmp_root}/bad").count() == 100
+    assert len([f for f in os.listdir(f"{tmp_root}/bad/batch_id=0") if f.endswith(".parquet")]) > 1
