@@ -9,9 +9,13 @@ Limits are deterministic: every ordering ends in a key that breaks ties.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def rater_pairs(ratings: DataFrame, users: DataFrame, user_cols: tuple[str, ...] = ("sex", "age"),
                 broadcast_users: bool = False) -> DataFrame:
@@ -209,28 +213,35 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-#: Ratings of one user that meet all of that user's ratings under one key of the pair join.
-PAIR_SPLIT = 256
+#: Movies of one group; the pairs between two groups are summed in one task.
+PAIR_SPLIT = 512
 
 
 def co_rating_sums(rates: DataFrame) -> DataFrame:
-    """Sums over the users who rated both movies, for every pair of movies with low < high.
+    """Sums over the users who rated both movies, for every pair of movies, once and in either order.
 
-    ``rates`` holds one non-NULL rate per user and movie. A user with n ratings
-    gives up to n * n / 2 pairs. These are dealt by the lower movie over
-    ceil(n / PAIR_SPLIT) keys, so no task has to build all pairs of one user. Sums
-    are combined before they are shuffled.
+    ``rates`` holds one non-NULL rate per user and movie. Movies are dealt into
+    groups, and each user's rates of two groups go to the task of these groups. It
+    sums their pairs to the end, so no sums are shuffled, and no task has to build
+    all pairs of one user. There are at least two such tasks per core.
     """
-    per_user = rates.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / PAIR_SPLIT).cast("int").alias("parts"))
-    dealt = rates.join(per_user, "user_id")
-    low = dealt.select("user_id", F.pmod(F.hash("movie_id"), "parts").alias("part"),
-                       F.col("movie_id").alias("low"), F.col("rate").cast("bigint").alias("x"))
-    high = dealt.select("user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                        F.col("movie_id").alias("high"), F.col("rate").cast("bigint").alias("y"))
-    pairs = low.join(high, ["user_id", "part"]).where("low < high")
-    return pairs.groupBy("low", "high").agg(
+    movies = rates.agg(F.count_distinct("movie_id")).first()[0]
+    cores = rates.sparkSession.sparkContext.defaultParallelism
+    groups = max(math.ceil(movies / PAIR_SPLIT), math.ceil(math.sqrt(4 * cores)))
+    of_group = rates.groupBy("user_id", F.pmod(F.xxhash64("movie_id"), F.lit(groups)).cast("int").alias("group")).agg(
+        F.collect_list(F.struct("movie_id", "rate")).alias("rates"))
+    of_user = of_group.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("group", "rates"))).alias("lists"))
+    # The tasks of groups i <= j are numbered row by row: 0, 1 2, 3 4 5, ...
+    meet = F.expr("""inline(flatten(transform(lists, (b, n) -> transform(slice(lists, 1, n + 1), a ->
+        struct(b.group * (b.group + 1) DIV 2 + a.group AS task, a.group = b.group AS same, a.rates AS first, b.rates AS second)))))""")
+    # More partitions than tasks, so that few tasks fall together.
+    dealt = of_user.select(meet).repartition(2 * groups * (groups + 1), "task")
+    pairs = dealt.select("task", "same", "second", F.explode("first").alias("a")).select("task", "same", "a", F.explode("second").alias("b"))
+    pairs = pairs.where("NOT same OR a.movie_id < b.movie_id").selectExpr(
+        "task", "a.movie_id AS movie", "b.movie_id AS other", "CAST(a.rate AS BIGINT) AS x", "CAST(b.rate AS BIGINT) AS y")
+    return pairs.groupBy("task", "movie", "other").agg(
         F.count(F.lit(1)).alias("common"), *[F.sum(F.expr(e)).alias(name) for name, e in
-                                             (("sx", "x"), ("sy", "y"), ("sxx", "x * x"), ("syy", "y * y"), ("sxy", "x * y"))])
+                                             (("sx", "x"), ("sy", "y"), ("sxx", "x * x"), ("syy", "y * y"), ("sxy", "x * y"))]).drop("task")
 
 
 def movie_neighbours(latest: DataFrame, min_common: int = 20, k: int = 10) -> DataFrame:
@@ -241,15 +252,16 @@ def movie_neighbours(latest: DataFrame, min_common: int = 20, k: int = 10) -> Da
     which either movie has equal rates only, have no similarity. Movies with
     fewer than ``min_common`` rates are left out before pairs are built.
     """
-    rated = latest.where("rate IS NOT NULL").select("user_id", "movie_id", "rate")
+    # Stored, as the rates are read several times.
+    rated = materialize(latest.where("rate IS NOT NULL AND user_id IS NOT NULL").select("user_id", "movie_id", "rate"), "latest_rates")
     enough = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_common)
     sums = co_rating_sums(rated.join(enough, "movie_id", "left_semi")).where(F.col("common") >= min_common)
     spread_x, spread_y = F.expr("common * sxx - sx * sx"), F.expr("common * syy - sy * sy")
     alike = sums.where((spread_x > 0) & (spread_y > 0)).select(
-        "low", "high", "common",
+        "movie", "other", "common",
         F.round(F.expr("common * sxy - sx * sy") / (F.sqrt(spread_x) * F.sqrt(spread_y)), 9).alias("similarity"))
-    both_ways = F.explode(F.array(F.struct(F.col("low").alias("movie_id"), F.col("high").alias("neighbour_id")),
-                                  F.struct(F.col("high").alias("movie_id"), F.col("low").alias("neighbour_id"))))
+    both_ways = F.explode(F.array(F.struct(F.col("movie").alias("movie_id"), F.col("other").alias("neighbour_id")),
+                                  F.struct(F.col("other").alias("movie_id"), F.col("movie").alias("neighbour_id"))))
     rows = alike.select(both_ways.alias("pair"), "similarity", "common").select("pair.*", "similarity", "common")
     best = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), F.desc("common"), "neighbour_id")
     ranked = rows.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

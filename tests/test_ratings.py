@@ -272,3 +272,11 @@ def test_neighbours_when_every_user_is_split(spark, monkeypatch):
                 want[a].append((-round(statistics.correlation(x, y), 9), -len(both), b))
     want = {(a, n + 1, b, -s, -c) for a, found in want.items() for n, (s, c, b) in enumerate(sorted(found)[:4])}
     assert {tuple(x) for x in R.movie_neighbours(df, 10, 4).collect()} == want
+
+
+def test_sums_of_movie_pairs_are_not_shuffled(spark):
+    rates = spark.range(200).selectExpr("id % 20 AS user_id", "CAST(id DIV 20 AS INT) AS movie_id", "CAST(id % 5 AS INT) AS rate")
+    sums = R.co_rating_sums(rates)
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("HashAggregate") < plan.index("Generate explode") < plan.index("Exchange")
+    assert sums.count() == 45 and {r["common"] for r in sums.collect()} == {20}
