@@ -33,20 +33,22 @@ def tokens(docs: DataFrame, mode: str = LINE_MODE) -> DataFrame:
     return docs.select("doc_id", F.explode(arr).alias("term"))
 
 
-#: Bytes of text counted by one task; the counts take up to a hundred times as much memory.
+#: Bytes of text that one task counts, or whose postings it groups; both take up to a hundred times as much memory.
 TASK_TEXT = 4 << 20
 
 
-def _by_document(docs: DataFrame) -> DataFrame:
-    """The files of each document in one task, and as many tasks as the texts need."""
-    size = docs.agg(F.sum(F.octet_length("content").cast("bigint"))).first()[0] or 0
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_TEXT))
-    return docs.repartition(parts, "doc_id")
+def text_tasks(texts: DataFrame, column: str = "content") -> int:
+    """As many tasks as the texts in ``column`` need."""
+    size = texts.agg(F.sum(F.octet_length(column).cast("bigint"))).first()[0] or 0
+    return max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_TEXT))
 
 
-def term_frequency(docs: DataFrame, mode: str = LINE_MODE) -> DataFrame:
-    """Occurrences of each term in each document, summed over the document's files."""
-    return tokens(_by_document(docs), mode).groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
+def term_frequency(docs: DataFrame, mode: str = LINE_MODE, tasks: int | None = None) -> DataFrame:
+    """Occurrences of each term in each document, summed over the document's files.
+
+    The files of a document are counted in one task; ``tasks`` is found from the texts if it isn't given.
+    """
+    return tokens(docs.repartition(tasks or text_tasks(docs), "doc_id"), mode).groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def term_frequency_from_lines(lines: DataFrame) -> DataFrame:
@@ -59,20 +61,24 @@ def term_frequency_from_lines(lines: DataFrame) -> DataFrame:
 # the doc_id. Chunk keys sort like the doc_ids they hold (a prefix order is
 # consistent with the full byte order), so chunks are sorted in parallel and
 # then concatenated in key order; a term found in most documents is not sorted
-# in one task.
+# in one task. Callers that know the texts give the number of tasks, so that the
+# postings of a task don't grow with the corpus.
 CHUNK_PREFIX = 2
 
 
-def _chunked(tf: DataFrame, element, prefix: int) -> DataFrame:
-    chunk = F.substring("doc_id", 1, prefix)
-    parts = tf.groupBy("term", chunk.alias("_chunk")).agg(F.array_sort(F.collect_list(element)).alias("_part"))
-    whole = parts.groupBy("term").agg(F.array_sort(F.collect_list(F.struct("_chunk", "_part"))).alias("_parts"))
+def _chunked(tf: DataFrame, element, prefix: int, tasks: int | None) -> DataFrame:
+    def dealt(df: DataFrame, *keys: str) -> DataFrame:
+        return df.repartition(tasks, *keys) if tasks else df
+
+    keyed = dealt(tf.withColumn("_chunk", F.substring("doc_id", 1, prefix)), "term", "_chunk")
+    parts = keyed.groupBy("term", "_chunk").agg(F.array_sort(F.collect_list(element)).alias("_part"))
+    whole = dealt(parts, "term").groupBy("term").agg(F.array_sort(F.collect_list(F.struct("_chunk", "_part"))).alias("_parts"))
     return whole.select("term", F.flatten(F.transform("_parts", lambda x: x["_part"])).alias("_all"))
 
 
-def nested_postings(tf: DataFrame, prefix: int = CHUNK_PREFIX) -> DataFrame:
+def nested_postings(tf: DataFrame, prefix: int = CHUNK_PREFIX, tasks: int | None = None) -> DataFrame:
     """One row per term with its ``(doc_id, tf)`` postings ordered by doc_id in byte order."""
-    return _chunked(tf, F.struct("doc_id", "tf"), prefix).withColumnRenamed("_all", "postings")
+    return _chunked(tf, F.struct("doc_id", "tf"), prefix, tasks).withColumnRenamed("_all", "postings")
 
 
 def format_postings(nested: DataFrame) -> DataFrame:
@@ -83,9 +89,9 @@ def format_postings(nested: DataFrame) -> DataFrame:
     return nested.select("term", line.alias("line"))
 
 
-def doc_sets(tf: DataFrame, prefix: int = CHUNK_PREFIX) -> DataFrame:
+def doc_sets(tf: DataFrame, prefix: int = CHUNK_PREFIX, tasks: int | None = None) -> DataFrame:
     """One row per term with the sorted documents that contain it."""
-    return _chunked(tf, F.col("doc_id"), prefix).withColumnRenamed("_all", "doc_ids")
+    return _chunked(tf, F.col("doc_id"), prefix, tasks).withColumnRenamed("_all", "doc_ids")
 
 
 def doc_id_collisions(docs: DataFrame) -> DataFrame:

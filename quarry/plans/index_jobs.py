@@ -26,7 +26,9 @@ def term_frequency(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def write_formatted_index(files: DataFrame, out_dir: str, mode: str) -> DataFrame:
     """Formatted index lines written as text part files with a success marker; an existing folder fails."""
-    lines = I.format_postings(I.nested_postings(I.term_frequency(corpus.documents(files), mode)))
+    texts = corpus.documents(files)
+    tasks = I.text_tasks(texts)
+    lines = I.format_postings(I.nested_postings(I.term_frequency(texts, mode, tasks), tasks=tasks))
     sinks.write_text(lines, out_dir)
     return lines
 
@@ -51,11 +53,15 @@ def _read_back(spark: SparkSession, out: str) -> DataFrame:
 
 
 def inverted_index_docsets(spark: SparkSession, input_dir: str) -> DataFrame:
-    return I.doc_sets(term_frequency(spark, input_dir))
+    texts = corpus.documents(read_table(spark, input_dir, "corpus_files"))
+    tasks = I.text_tasks(texts)
+    return I.doc_sets(I.term_frequency(texts, tasks=tasks), tasks=tasks)
 
 
 def inverted_index_nested(spark: SparkSession, input_dir: str) -> DataFrame:
-    return I.nested_postings(term_frequency(spark, input_dir))
+    texts = corpus.documents(read_table(spark, input_dir, "corpus_files"))
+    tasks = I.text_tasks(texts)
+    return I.nested_postings(I.term_frequency(texts, tasks=tasks), tasks=tasks)
 
 
 def doc_id_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -123,9 +129,12 @@ def index_text_folder(spark: SparkSession, root: str, out_dir: str, mode: str =
     """
     if mode == I.LINE_MODE:
         lines = corpus.read_file_lines(spark, root).select(doc_id("path").alias("doc_id"), "line")
+        tasks = I.text_tasks(lines, "line")
         tf = I.term_frequency_from_lines(lines)
     else:
-        tf = I.term_frequency(corpus.documents(corpus.read_whole_files(spark, root)), mode)
-    formatted = I.format_postings(I.nested_postings(tf))
+        texts = corpus.documents(corpus.read_whole_files(spark, root))
+        tasks = I.text_tasks(texts)
+        tf = I.term_frequency(texts, mode, tasks)
+    formatted = I.format_postings(I.nested_postings(tf, tasks=tasks))
     sinks.write_text(formatted, out_dir)
     return spark.read.text(out_dir, lineSep="\n")

@@ -158,6 +158,17 @@ def test_tasks_that_count_terms_grow_with_the_text(spark, monkeypatch):
         x for i in range(200) for x in ((f"w{i}", str(i), 1), ("common", str(i), 2))}
 
 
+@pytest.mark.parametrize("job", [J.inverted_index_nested, J.inverted_index_docsets])
+def test_tasks_that_group_postings_grow_with_the_text(spark, monkeypatch, tmp_path, job):
+    monkeypatch.setattr(I, "TASK_TEXT", 100)
+    files = spark.range(200).selectExpr("concat('/c/', id, '.txt') AS path", "concat('w', id, ' common common') AS content")
+    files.write.parquet(str(tmp_path / "corpus_files.parquet"))
+    index = job(spark, str(tmp_path))
+    assert index.rdd.getNumPartitions() >= 30
+    found = {r[0]: [d if isinstance(d, str) else d["doc_id"] for d in r[1]] for r in index.collect()}
+    assert found == {f"w{i}": [str(i)] for i in range(200)} | {"common": sorted(map(str, range(200)))}
+
+
 def test_phrases_run_across_lines(spark):
     docs = _docs(spark, [("/c/a.txt", "xi xi\n\n xi  so\r\nxi"), ("/c/a.v2.txt", "so xi xi"), ("/c/b.txt", "so"), ("/c/d.txt", " \n")])
     got = {(r["phrase"], r["doc_id"]): r["hits"] for r in I.phrase_search(docs, ["xi xi", "xi so xi", "so", " so ", "xi xi xi xi xi", "none"]).collect()}
